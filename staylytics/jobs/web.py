@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylytics.plans import web as P
+from staylytics.plans import web_audit as A
 from staylytics.sources.partitions import scan_date_range
 from staylytics.sources.tables import read_table
 
@@ -210,3 +211,196 @@ SELECT 'hotel' AS grain, partition_date, date, hour, hotel_code, count(*) AS ses
 FROM hsess WHERE partition_date BETWEEN '2024-06-03' AND '2024-06-10'
 GROUP BY partition_date, date, hour, hotel_code, device, country, known_user, revenue, medium, campaign, source, checkin_bucket, checkout_bucket
 """
+
+
+# --- audits and funnel views -------------------------------------------------
+
+
+def campaign_tag_rewrite(spark: SparkSession, root: str) -> DataFrame:
+    """How the rewrite rules map each campaign (medium, source) pair seen in the hits."""
+    return A.campaign_tag_rewrite(_hits(spark, root), _rules(spark, root))
+
+
+def hotel_star_category(spark: SparkSession, root: str) -> DataFrame:
+    """Category label per distinct (explicit label, raw stars) pair."""
+    return A.hotel_star_category(_hits(spark, root))
+
+
+def paid_search_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Paid-search parameter, forced medium and source per distinct URL."""
+    return A.paid_search_attribution(_hits(spark, root))
+
+
+def daily_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Exact daily hits, visitors, known customers and sessions by hit date."""
+    return A.daily_unique_visitors(_hits(spark, root))
+
+
+def approx_daily_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct visitor cookies per hit date and hotel."""
+    return A.approx_daily_unique_visitors(_hits(spark, root))
+
+
+def approx_top_searched_hotels(spark: SparkSession, root: str) -> DataFrame:
+    """Top 20 hotels by rate-search hits."""
+    return A.approx_top_searched_hotels(_hits(spark, root))
+
+
+def session_activity_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag session and partition: hits, pages, hotels, first and last hit, duration."""
+    return A.session_activity_stats(_hits(spark, root))
+
+
+def session_page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Page-type transitions between consecutive hits within tag sessions."""
+    return A.session_page_transitions(_hits(spark, root))
+
+
+def cookie_gap_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions rebuilt from cookies by a 30-minute inactivity gap."""
+    return A.cookie_gap_sessions(_hits(spark, root))
+
+
+def late_hit_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per daily partition: hits of that day, earlier days and later days."""
+    return A.late_hit_audit(_hits(spark, root))
+
+
+def repeated_hit_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per daily partition: exact repeated hit rows (double-fired tags)."""
+    return A.repeated_hit_audit(_hits(spark, root))
+
+
+def hotel_funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Search and order sessions, conversion rate and revenue per hotel and day."""
+    return A.hotel_funnel_conversion(web_sessions_by_hotel(spark, root))
+
+
+def channel_revenue_by_medium(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, orders and revenue per attributed medium and source."""
+    return A.channel_revenue_by_medium(web_sessions(spark, root))
+
+
+def rewrite_rule_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicated or conflicting campaign rewrite rules."""
+    return A.rewrite_rule_conflicts(_rules(spark, root))
+
+
+CAMPAIGN_TAG_REWRITE_SQL = """
+WITH pairs AS (SELECT utm_medium, utm_source, count(*) AS hits FROM web_hits GROUP BY ALL),
+m AS (SELECT DISTINCT search_string, replace_string FROM rewrite_rules WHERE field = 'CAMPAIGN_MEDIUM'),
+s AS (SELECT DISTINCT search_string, replace_string FROM rewrite_rules WHERE field = 'CAMPAIGN_SOURCE')
+SELECT DISTINCT p.utm_medium, p.utm_source, coalesce(m.replace_string, p.utm_medium) AS medium,
+  coalesce(s.replace_string, p.utm_source) AS source, p.hits
+FROM pairs p LEFT JOIN m ON p.utm_medium = m.search_string LEFT JOIN s ON p.utm_source = s.search_string
+"""
+
+HOTEL_STAR_CATEGORY_SQL = """
+SELECT hotel_category_label, hotel_category_raw,
+  CASE WHEN coalesce(hotel_category_label, '') <> '' THEN hotel_category_label
+       WHEN coalesce(hotel_category_raw, '') = '' THEN ''
+       WHEN length(hotel_category_raw) - length(replace(hotel_category_raw, '*', '')) = 5
+            AND hotel_category_raw LIKE '%gran_lujo%' THEN 'Cinco_estrellas_gran_lujo'
+       WHEN length(hotel_category_raw) - length(replace(hotel_category_raw, '*', '')) = 5 THEN 'Cinco_estrellas'
+       WHEN length(hotel_category_raw) - length(replace(hotel_category_raw, '*', '')) = 4 THEN 'Cuatro_estrellas'
+       WHEN length(hotel_category_raw) - length(replace(hotel_category_raw, '*', '')) = 3 THEN 'Tres_estrellas'
+       WHEN length(hotel_category_raw) - length(replace(hotel_category_raw, '*', '')) = 2 THEN 'Dos_estrellas'
+       WHEN length(hotel_category_raw) - length(replace(hotel_category_raw, '*', '')) = 1 THEN 'Una_estrella'
+  END AS category,
+  count(*) AS hits
+FROM web_hits GROUP BY hotel_category_label, hotel_category_raw
+"""
+
+PAID_SEARCH_ATTRIBUTION_SQL = r"""
+WITH u AS (SELECT url, count(*) AS hits FROM web_hits WHERE url IS NOT NULL GROUP BY url),
+p AS (
+  SELECT url, hits,
+    CASE WHEN regexp_matches(url, '[ |]') THEN NULL
+         WHEN regexp_matches(regexp_extract(url, '^[^#]*\?([^#]*)', 1), '(^|&)esl-k=')
+           THEN regexp_extract(regexp_extract(url, '^[^#]*\?([^#]*)', 1), '(^|&)esl-k=([^&]*)', 2)
+    END AS esl_k
+  FROM u)
+SELECT url, esl_k, CASE WHEN coalesce(esl_k, '') <> '' THEN 1 ELSE 0 END AS is_paid,
+  CASE WHEN coalesce(esl_k, '') <> '' THEN substr(esl_k, 1, 10) END AS paid_source, hits
+FROM p
+"""
+
+DAILY_UNIQUE_VISITORS_SQL = """
+SELECT strftime(hit_time, '%Y-%m-%d') AS date, count(*) AS hits, count(DISTINCT cookie) AS visitors,
+  count(DISTINCT CASE WHEN customer_ref <> '' THEN customer_ref END) AS customers,
+  count(DISTINCT CASE WHEN session_id <> '' THEN session_id END) AS sessions
+FROM web_hits GROUP BY 1
+"""
+
+SESSION_ACTIVITY_STATS_SQL = """
+SELECT partition_date, session_id, count(*) AS hits, count(DISTINCT page_type) AS pages,
+  min(hit_time) AS first_hit, max(hit_time) AS last_hit,
+  date_diff('second', min(hit_time), max(hit_time)) AS duration_seconds,
+  count(DISTINCT hotel_code) AS hotels
+FROM web_hits WHERE session_id <> '' GROUP BY partition_date, session_id
+"""
+
+SESSION_PAGE_TRANSITIONS_SQL = """
+WITH seq AS (
+  SELECT partition_date, session_id, page_type AS to_page,
+    lag(page_type) OVER w AS from_page, row_number() OVER w AS rn
+  FROM web_hits WHERE session_id <> ''
+  WINDOW w AS (PARTITION BY partition_date, session_id ORDER BY hit_time ASC, page_type ASC NULLS FIRST)
+)
+SELECT from_page, to_page, count(*) AS transitions, count(DISTINCT (partition_date, session_id)) AS sessions
+FROM seq WHERE rn > 1 GROUP BY from_page, to_page
+"""
+
+COOKIE_GAP_SESSIONS_SQL = """
+WITH m AS (
+  SELECT cookie, hit_time, session_id,
+    CASE WHEN lag(hit_time) OVER (PARTITION BY cookie ORDER BY hit_time) IS NULL
+           OR hit_time - lag(hit_time) OVER (PARTITION BY cookie ORDER BY hit_time) > INTERVAL 30 MINUTE
+         THEN 1 ELSE 0 END AS st
+  FROM web_hits WHERE cookie IS NOT NULL
+), n AS (
+  SELECT *, sum(st) OVER (PARTITION BY cookie ORDER BY hit_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sno FROM m
+)
+SELECT cookie, min(hit_time) AS session_start, max(hit_time) AS session_end, count(*) AS hits,
+  count(DISTINCT CASE WHEN session_id <> '' THEN session_id END) AS tag_sessions
+FROM n GROUP BY cookie, sno
+"""
+
+LATE_HIT_AUDIT_SQL = """
+SELECT partition_date, count(*) AS hits,
+  count(CASE WHEN CAST(hit_time AS DATE) = pd THEN 1 END) AS same_day,
+  count(CASE WHEN CAST(hit_time AS DATE) < pd THEN 1 END) AS earlier_day,
+  count(CASE WHEN CAST(hit_time AS DATE) > pd THEN 1 END) AS later_day
+FROM (SELECT *, CASE WHEN regexp_full_match(partition_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     THEN TRY_CAST(partition_date AS DATE) END AS pd FROM web_hits)
+GROUP BY partition_date
+"""
+
+REPEATED_HIT_AUDIT_SQL = """
+SELECT partition_date, sum(c)::BIGINT AS rows, count(*) AS distinct_rows, (sum(c) - count(*))::BIGINT AS repeats,
+  count(CASE WHEN c > 1 THEN 1 END) AS repeated_groups
+FROM (SELECT *, count(*) AS c FROM web_hits GROUP BY ALL) GROUP BY partition_date
+"""
+
+HOTEL_FUNNEL_CONVERSION_SQL = "WITH " + HIT_FACTS_CTES + """
+SELECT partition_date, hotel_code, count(*) AS sessions,
+  count(CASE WHEN search_hotel = 1 THEN 1 END) AS search_sessions,
+  count(CASE WHEN order_hotel = 1 THEN 1 END) AS order_sessions,
+  CASE WHEN count(CASE WHEN search_hotel = 1 THEN 1 END) > 0
+       THEN count(CASE WHEN order_hotel = 1 THEN 1 END) / count(CASE WHEN search_hotel = 1 THEN 1 END) END AS conversion_rate,
+  coalesce(sum(revenue), 0) AS revenue
+FROM hsess GROUP BY partition_date, hotel_code
+"""
+
+CHANNEL_REVENUE_BY_MEDIUM_SQL = "WITH " + HIT_FACTS_CTES + """
+SELECT medium, source, count(*) AS sessions, sum(order_hotel) AS orders, coalesce(sum(revenue), 0) AS revenue,
+  CAST(coalesce(sum(revenue), 0) AS DOUBLE) / count(*) AS revenue_per_session
+FROM sess GROUP BY medium, source
+"""
+
+REWRITE_RULE_CONFLICTS_SQL = """
+SELECT field, search_string, count(*) AS rules,
+  count(DISTINCT replace_string) + max(CASE WHEN replace_string IS NULL THEN 1 ELSE 0 END) AS replacements,
+  count(DISTINCT replace_string) + max(CASE WHEN replace_string IS NULL THEN 1 ELSE 0 END) > 1 AS conflict
+FROM rewrite_rules GROUP BY field, search_string HAVING count(*) > 1
+"""

@@ -22,3 +22,57 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+AUDITS = [
+    ("campaign_tag_rewrite", J.campaign_tag_rewrite, J.CAMPAIGN_TAG_REWRITE_SQL),
+    ("hotel_star_category", J.hotel_star_category, J.HOTEL_STAR_CATEGORY_SQL),
+    ("paid_search_attribution", J.paid_search_attribution, J.PAID_SEARCH_ATTRIBUTION_SQL),
+    ("daily_unique_visitors", J.daily_unique_visitors, J.DAILY_UNIQUE_VISITORS_SQL),
+    ("session_activity_stats", J.session_activity_stats, J.SESSION_ACTIVITY_STATS_SQL),
+    ("session_page_transitions", J.session_page_transitions, J.SESSION_PAGE_TRANSITIONS_SQL),
+    ("cookie_gap_sessions", J.cookie_gap_sessions, J.COOKIE_GAP_SESSIONS_SQL),
+    ("late_hit_audit", J.late_hit_audit, J.LATE_HIT_AUDIT_SQL),
+    ("repeated_hit_audit", J.repeated_hit_audit, J.REPEATED_HIT_AUDIT_SQL),
+    ("hotel_funnel_conversion", J.hotel_funnel_conversion, J.HOTEL_FUNNEL_CONVERSION_SQL),
+    ("channel_revenue_by_medium", J.channel_revenue_by_medium, J.CHANNEL_REVENUE_BY_MEDIUM_SQL),
+    ("rewrite_rule_conflicts", J.rewrite_rule_conflicts, J.REWRITE_RULE_CONFLICTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", AUDITS, ids=[c[0] for c in AUDITS])
+def test_audit_matches_reference_sql(spark, sf001, name, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_approx_visitors_within_bound(spark, sf001):
+    from pyspark.sql import functions as F
+
+    approx = J.approx_daily_unique_visitors(spark, sf001)
+    hits = spark.read.parquet(f"{sf001}/web_hits.parquet").where(F.col("hotel_code").isNotNull())
+    exact = hits.groupBy(F.to_date("hit_time").cast("string").alias("date"), "hotel_code").agg(
+        F.countDistinct("cookie").alias("exact"), F.count(F.lit(1)).alias("n"))
+    j = approx.join(exact, ["date", "hotel_code"], "full_outer").collect()
+    assert j
+    for r in j:
+        assert r["hits"] == r["n"]
+        assert abs(r["approx_visitors"] - r["exact"]) <= 0.05 * r["exact"] + 2
+
+
+def test_top_searched_hotels_bound(spark, sf001):
+    from pyspark.sql import functions as F
+
+    top = J.approx_top_searched_hotels(spark, sf001).orderBy("rank").collect()
+    hits = spark.read.parquet(f"{sf001}/web_hits.parquet")
+    counts = dict(hits.where((F.col("page_type") == "reserva | funnel-tarifas") & (F.col("hotel_code") != ""))
+                  .groupBy("hotel_code").count().collect())
+    n = sum(counts.values())
+    c20 = sorted(counts.values(), reverse=True)[min(19, len(counts) - 1)]
+    assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
+    returned = {r["hotel_code"] for r in top}
+    for r in top:
+        assert abs(r["approx_hits"] - counts[r["hotel_code"]]) <= 0.01 * n
+        assert counts[r["hotel_code"]] >= c20 - 0.02 * n
+    for h, c in counts.items():
+        if c >= c20 + 0.02 * n:
+            assert h in returned
