@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staylytics.functions import web as W
 from staylytics.functions.text import not_blank, to_iso_date
 from staylytics.operators.relational import rule_slice, sized_broadcast
+from staylytics.operators.sequences import consecutive_pairs, gap_sessions
 from staylytics.plans.web import MEDIUM_RULE, SOURCE_RULE
 
 # Inactivity that closes a cookie session, in seconds (strictly more closes it).
@@ -115,19 +116,12 @@ def session_activity_stats(hits: DataFrame) -> DataFrame:
 
 def session_page_transitions(hits: DataFrame) -> DataFrame:
     """Counts of page-type transitions between consecutive hits of a tag session
-    (ordered by time, ties by page type with NULL first)."""
-    w = Window.partitionBy("partition_date", "session_id").orderBy(
-        F.col("hit_time").asc(), F.col("page_type").asc_nulls_first())
-    seq = hits.where(F.col("session_id") != F.lit("")).select(
-        "partition_date", "session_id",
-        F.col("page_type").alias("to_page"),
-        F.lag("page_type").over(w).alias("from_page"),
-        (F.row_number().over(w) > 1).alias("_has_prev"),
-    ).where("_has_prev")
-    # Pre-aggregate per session before counting sessions per pair.
-    per_session = seq.groupBy("from_page", "to_page", "partition_date", "session_id").agg(
-        F.count(F.lit(1)).alias("_n"))
-    return per_session.groupBy("from_page", "to_page").agg(
+    (ordered by time, ties by page type with NULL first); a huge session is
+    ordered one hour bucket at a time."""
+    pairs = consecutive_pairs(hits.where(F.col("session_id") != F.lit("")), ["partition_date", "session_id"],
+                              "hit_time", "page_type")
+    per_session = pairs.groupBy("from_value", "to_value", "partition_date", "session_id").agg(F.sum("n").alias("_n"))
+    return per_session.groupBy(F.col("from_value").alias("from_page"), F.col("to_value").alias("to_page")).agg(
         F.sum("_n").alias("transitions"), F.count(F.lit(1)).alias("sessions"))
 
 
@@ -135,22 +129,17 @@ def cookie_gap_sessions(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     """Sessions rebuilt per cookie by an inactivity gap, across partitions.
 
     A hit more than ``gap_seconds`` after the cookie's previous hit starts a
-    new session; repeated rows share an instant and never split one."""
-    w = Window.partitionBy("cookie").orderBy("hit_time")
-    marked = hits.where(F.col("cookie").isNotNull()).select(
-        "cookie", "hit_time", "session_id",
-        F.when(
-            F.lag("hit_time").over(w).isNull()
-            | (F.timestamp_diff("MICROSECOND", F.lag("hit_time").over(w), F.col("hit_time")) > gap_seconds * 1_000_000),
-            1).otherwise(0).alias("_start"),
-    )
-    numbered = marked.withColumn("_sno", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return numbered.groupBy("cookie", "_sno").agg(
+    new session; repeated rows share an instant and never split one.  The
+    ordering runs per (cookie, gap-sized time bucket), so a hot cookie is
+    spread over many tasks."""
+    labelled = gap_sessions(hits.where(F.col("cookie").isNotNull()).select("cookie", "hit_time", "session_id"),
+                            "cookie", "hit_time", gap_seconds)
+    return labelled.groupBy("cookie", "_session_start").agg(
         F.min("hit_time").alias("session_start"),
         F.max("hit_time").alias("session_end"),
         F.count(F.lit(1)).alias("hits"),
         F.countDistinct(F.when(not_blank("session_id"), F.col("session_id"))).alias("tag_sessions"),
-    ).drop("_sno")
+    ).drop("_session_start")
 
 
 def late_hit_audit(hits: DataFrame) -> DataFrame:

@@ -76,3 +76,34 @@ def test_top_searched_hotels_bound(spark, sf001):
     for h, c in counts.items():
         if c >= c20 + 0.02 * n:
             assert h in returned
+
+
+def test_sequences_match_plain_windows_on_odd_rows(spark, data_dir):
+    """The bucketed sequence operators equal a plain per-key window on the
+    table with nulls, repeated rows and repeated keys."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from staylytics.plans import web_audit as A
+
+    hits = spark.read.parquet(f"{data_dir}/odd/web_hits.parquet")
+    w = Window.partitionBy("cookie").orderBy("hit_time")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("hit_time").over(w), F.col("hit_time"))
+    plain = hits.where(F.col("cookie").isNotNull()).withColumn(
+        "_s", F.when(F.lag("hit_time").over(w).isNull() | (gap > 1800 * 1_000_000), 1).otherwise(0)) \
+        .withColumn("_n", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
+        .groupBy("cookie", "_n").agg(F.min("hit_time").alias("session_start"), F.max("hit_time").alias("session_end"),
+                                     F.count(F.lit(1)).alias("hits"),
+                                     F.countDistinct(F.when(F.col("session_id") != "", F.col("session_id"))).alias("tag_sessions")) \
+        .drop("_n")
+    got = A.cookie_gap_sessions(hits)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.select(*got.columns).collect()))
+
+    ws = Window.partitionBy("partition_date", "session_id").orderBy(F.col("hit_time"), F.col("page_type").asc_nulls_first())
+    seq = hits.where(F.col("session_id") != "").select(
+        "partition_date", "session_id", F.lag("page_type").over(ws).alias("from_page"),
+        F.col("page_type").alias("to_page"), F.row_number().over(ws).alias("rn")).where("rn > 1")
+    plain_t = seq.groupBy("from_page", "to_page").agg(
+        F.count(F.lit(1)).alias("transitions"), F.countDistinct("partition_date", "session_id").alias("sessions"))
+    got_t = A.session_page_transitions(hits)
+    assert sorted(map(tuple, got_t.collect()), key=str) == sorted(map(tuple, plain_t.select(*got_t.columns).collect()), key=str)
