@@ -162,3 +162,10 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], values:
 def blank_to_null(c: Column | str) -> Column:
     c = col_(c)
     return F.when(not_blank(c), c)
+
+
+def derive_fields(df: DataFrame, expressions: Mapping[str, Column | str]) -> DataFrame:
+    """Add named derived columns from a table of Column objects or SQL
+    expression text; a NULL input propagates, so a missing input leaves its
+    output NULL rather than failing the row."""
+    return df.withColumns({k: F.expr(v) if isinstance(v, str) else v for k, v in expressions.items()})

@@ -50,3 +50,24 @@ def run_agent_load(spark: SparkSession, landing: str, schema, state: str, checkp
 
     run_until_done(landing_stream(spark, landing, schema, files_per_batch), checkpoint, handle)
     return agent_daily_load(spark.read.parquet(state))
+
+
+def run_call_ingest(spark: SparkSession, landing: str, schema, target: str, checkpoint: str,
+                    files_per_batch: int = 50) -> None:
+    """Load call files as they land into the time-partitioned segment table,
+    insert-if-absent.  Keys are compared NULL-safely, so a batch replayed
+    after a failure adds nothing it already stored; late rows go to the
+    partition of their own segment time; no row is dropped for lateness."""
+    from pyspark.errors import AnalysisException
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        try:
+            stored = P.read_segment_table(spark, target)
+            stored.schema  # resolves the path now
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            stored = None
+        P.ingest_calls(df, target, stored, null_safe=True)
+
+    run_until_done(landing_stream(spark, landing, schema, files_per_batch), checkpoint, handle)
