@@ -99,3 +99,13 @@ SELECT CAST(row_number() OVER (ORDER BY published_at DESC, review_id ASC, fetch_
   fetch_id, review_id, published_at, rating
 FROM rec ORDER BY published_at DESC, review_id ASC, fetch_id ASC LIMIT 5
 """
+
+AD_CAMPAIGN_DAILY_METRICS_SQL = "WITH " + REPORT_ROWS_CTE + """,
+t AS (SELECT report_id, report_date, row_index, """ + ", ".join(_report_cell(c) for c in P.REPORT_COLUMNS) + """ FROM e),
+once AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY report_id, row_index) AS rn FROM t) WHERE rn = 1)
+SELECT date, campaign, sum(TRY_CAST(impressions AS BIGINT)) AS impressions, sum(TRY_CAST(clicks AS BIGINT)) AS clicks,
+  sum(TRY_CAST(cost AS DECIMAL(18,2))) AS cost, sum(TRY_CAST(conversions AS BIGINT)) AS conversions,
+  CASE WHEN sum(TRY_CAST(impressions AS BIGINT)) <> 0
+       THEN sum(TRY_CAST(clicks AS BIGINT)) / sum(TRY_CAST(impressions AS BIGINT)) END AS ctr
+FROM once GROUP BY date, campaign
+"""

@@ -22,6 +22,7 @@ CASES = [
     ("review_period_filter", J.review_period_filter, J.REVIEW_PERIOD_FILTER_SQL),
     ("review_rating_by_property", J.review_rating_by_property, J.REVIEW_RATING_BY_PROPERTY_SQL),
     ("review_preview", J.review_preview, J.REVIEW_PREVIEW_SQL),
+    ("ad_campaign_daily_metrics", J.ad_campaign_daily_metrics, J.AD_CAMPAIGN_DAILY_METRICS_SQL),
 ]
 
 
