@@ -1,8 +1,8 @@
 """Bilingual code dictionaries from code-per-language rows.
 
 Spanish and English rows of a code are paired by an inner equi-join on the
-code: a code missing a language disappears and duplicate texts multiply, as
-the dictionary's contract requires.  The dictionary itself is fixed-width:
+code: a code missing a language disappears and duplicate texts multiply, which
+is how the dictionary is defined.  It is fixed-width:
 codes keep 10 characters and texts 100, trailing spaces removed.
 """
 
