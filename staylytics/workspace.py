@@ -3,11 +3,13 @@
 Jobs that must cut lineage, keep stream checkpoints or store a merged table
 write below the shared folder the cluster names in ``spark.checkpoint.dir``.
 A machine-local temporary folder would vanish with the executor that wrote it,
-so the setting is required rather than guessed.
+so on a cluster the setting is required rather than guessed; only a local
+master, where one machine runs every task, gets a fresh folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +23,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
         root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # One machine runs every task, so a folder of its own is shared by all of them.
+        root = tempfile.mkdtemp(prefix="staylytics-checkpoints-")
+        spark.conf.set(CHECKPOINT_KEY, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
