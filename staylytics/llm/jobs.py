@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.llm import decontamination, exact_dedup, language_id, packing, sharding, simhash
+from staylytics.llm import decontamination, exact_dedup, language_id, language_model, main_text, packing, sharding, simhash, warc
+from staylytics.workspace import run_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,3 +67,26 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     dealt = sharding.shard_by_bytes(_table(spark, root, "documents"), shards=8)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_pages(_table(spark, root, "pages"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as web archives to the shared folder, read them back and list their records."""
+    folder = run_folder(spark, "archives")
+    warc.write_archives(_table(spark, root, "pages"), folder)
+    page_number = r"<urn:page:(\d+)>"
+    return warc.salvage(spark, folder).where("record_type IS NOT NULL").select(
+        F.regexp_extract("record_id", page_number, 1).try_cast("long").alias("page_id"),
+        "payload_bytes", "payload_digest", "record_type",
+        F.regexp_extract("refers_to", page_number, 1).try_cast("long").alias("refers_to"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a model of six sevenths of them."""
+    docs = _table(spark, root, "documents")
+    scores = language_model.fit_and_score(docs.where(~_held_out(7)), docs)
+    return scores.select("doc_id", _held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
