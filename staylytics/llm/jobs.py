@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.llm import decontamination, exact_dedup, language_id, language_model, main_text, packing, sharding, simhash, warc
+from staylytics.llm import decontamination, exact_dedup, language_id, language_model, main_text, packing, repeated_text, sharding, simhash, warc
 from staylytics.workspace import run_folder
 
 
@@ -90,3 +90,8 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     scores = language_model.fit_and_score(docs.where(~_held_out(7)), docs)
     return scores.select("doc_id", _held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that stand earlier in the corpus."""
+    return repeated_text.remove_repeats(_table(spark, root, "documents"))

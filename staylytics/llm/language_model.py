@@ -40,6 +40,8 @@ BATCH = 1024
 LEAST_STEPS = 300
 RATE = 0.3
 COUNTED_WORDS = 300_000
+#: Texts read at once.
+TEXTS = 100
 #: Stands for the end of a text; no word is empty.
 END = b""
 
@@ -71,16 +73,25 @@ class Model:
         """Context number of what precedes a text."""
         return self.context.shape[1] - 1
 
-    def read(self, text: str | None) -> tuple[list[bytes], np.ndarray]:
-        words = tokens(text)
+    def read(self, texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Words of all texts, each followed by its end; the words' rows; where each text starts."""
+        words: list[bytes] = []
+        starts = []
+        for text in texts:
+            starts.append(len(words))
+            words += tokens(text)
+            words.append(END)
         get, unlisted = self.words.get, len(self.words)
         rows = np.fromiter((get(w, unlisted) for w in words), np.int64, len(words))
-        return words, np.append(rows, self.words.get(END, unlisted))
+        return words, rows, np.array(starts, np.int64)
 
-    def pairs(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Context numbers of the last and the second last word before each token of a text."""
-        before = np.concatenate([[self.start, self.start], self.contexts[rows]])
-        return before[1:-1], before[:-2]
+    def pairs(self, rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Context numbers of the last and the second last word before each token, within its text."""
+        last = np.roll(self.contexts[rows], 1)
+        last[starts] = self.start
+        second = np.roll(last, 1)
+        second[starts] = self.start
+        return last, second
 
 
 def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -123,54 +134,64 @@ def untrained(counts: DataFrame) -> Model:
     )
 
 
+def _summed(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """Sum of the value vectors that fall on each of ``count`` rows."""
+    width = values.shape[1]
+    cells = (rows[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, values.ravel(), count * width).reshape(count, width).astype(np.float32)
+
+
 class _Trainer:
-    """Noise-contrastive estimation with the noise words of a batch in common, so that its scores are one product."""
+    """Noise-contrastive estimation with the noise words of a batch in common, so that its scores are one product.
+
+    A bias is kept as one more column of its word's vector, which the state meets with a one."""
 
     def __init__(self, model: Model):
-        self.noise = np.exp(model.bias.astype(float))
-        self.noise /= self.noise.sum()
-        self.log_noise = (np.log(self.noise) + np.log(NOISE)).astype(np.float32)
-        self.parameters = [model.target.copy(), model.context.copy(), model.bias.copy()]
-        self.squares = [np.full_like(p, 1e-3) for p in self.parameters]
+        noise = np.exp(model.bias.astype(float))
+        self.drawn_below = np.cumsum(noise / noise.sum())
+        self.log_noise = np.log(noise / noise.sum() * NOISE).astype(np.float32)
+        self.words = np.column_stack([model.target, model.bias])
+        self.last, self.second = (np.column_stack([c, np.full(len(c), 0.5, np.float32)]) for c in model.context)
+        self.squares = [np.full_like(p, 1e-3) for p in (self.words, self.last, self.second)]
         self.rng = np.random.default_rng(5)
         self.steps = 0
 
     def step(self, target: np.ndarray, last: np.ndarray, second: np.ndarray) -> None:
-        words, context, bias = self.parameters
-        drawn = self.rng.choice(len(bias), NOISE, p=self.noise)
-        state = context[0, last] + context[1, second]
-        true = words[target]
-        right = 1 / (1 + np.exp((state * true).sum(axis=1) + bias[target] - self.log_noise[target]))
-        wrong = -1 / (1 + np.exp(self.log_noise[drawn] - bias[drawn] - state @ words[drawn].T))
-        back = right[:, None] * true + wrong @ words[drawn]
-        changes = [np.zeros_like(p) for p in self.parameters]
-        np.add.at(changes[0], target, right[:, None] * state)
-        np.add.at(changes[0], drawn, wrong.T @ state)
-        np.add.at(changes[1][0], last, back)
-        np.add.at(changes[1][1], second, back)
-        np.add.at(changes[2], target, right)
-        np.add.at(changes[2], drawn, wrong.sum(axis=0))
-        for parameter, square, change in zip(self.parameters, self.squares, changes):
+        drawn = np.minimum(np.searchsorted(self.drawn_below, self.rng.random(NOISE)), len(self.words) - 1)
+        state = self.last[last] + self.second[second]
+        true, noise = self.words[target], self.words[drawn]
+        right = 1 / (1 + np.exp(np.einsum("ij,ij->i", state, true) - self.log_noise[target]))
+        wrong = -1 / (1 + np.exp(self.log_noise[drawn] - state @ noise.T))
+        back = right[:, None] * true + wrong @ noise
+        back[:, -1] = 0
+        to_words = _summed(target, right[:, None] * state, len(self.words))
+        np.add.at(to_words, drawn, wrong.T @ state)
+        changes = to_words, _summed(last, back, len(self.last)), _summed(second, back, len(self.second))
+        for parameter, square, change in zip((self.words, self.last, self.second), self.squares, changes):
             change /= len(target)
             square += change * change
             parameter += RATE * change / np.sqrt(square)
         self.steps += 1
 
+    def parameters(self) -> np.ndarray:
+        """Target vectors, context vectors and biases in one row."""
+        parts = self.words[:, :-1], self.last[:, :-1], self.second[:, :-1], self.words[:, -1]
+        return np.concatenate([p.ravel() for p in parts]).astype(float)
+
 
-def _training_rows(model: Model, texts: Iterator[str | None]) -> Iterator[np.ndarray]:
-    """(class, last, second last) of all tokens, in batches."""
-    parts, size = [], 0
-    for text in texts:
-        _, rows = model.read(text)
-        parts.append(np.stack([model.classes[rows], *model.pairs(rows)]))
-        size += len(rows)
-        if size >= BATCH:
-            joined = np.concatenate(parts, axis=1)
-            whole = size - size % BATCH
-            yield from np.split(joined[:, :whole], whole // BATCH, axis=1)
-            parts, size = [joined[:, whole:]], size - whole
-    if size:
-        yield np.concatenate(parts, axis=1)
+def _training_rows(model: Model, frames: Iterator[list[str | None]]) -> Iterator[np.ndarray]:
+    """(class, last, second last) of all tokens, in batches; only the last one may be short."""
+    left = np.zeros((3, 0), np.int64)
+    for texts in frames:
+        for at in range(0, len(texts), TEXTS):
+            _, rows, starts = model.read(texts[at : at + TEXTS])
+            left = np.concatenate([left, np.stack([model.classes[rows], *model.pairs(rows, starts)])], axis=1)
+            whole = left.shape[1] - left.shape[1] % BATCH
+            for cut in range(0, whole, BATCH):
+                yield left[:, cut : cut + BATCH]
+            left = left[:, whole:]
+    if left.shape[1]:
+        yield left
 
 
 def train(docs: DataFrame, model: Model, text_column: str = "text") -> Model:
@@ -181,14 +202,14 @@ def train(docs: DataFrame, model: Model, text_column: str = "text") -> Model:
 
     def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trainer, seen, recent = _Trainer(model), 0, []
-        for batch in _training_rows(model, (t for frame in frames for t in frame["text"])):
+        for batch in _training_rows(model, (frame["text"].tolist() for frame in frames)):
             trainer.step(*batch)
             seen += batch.shape[1]
             recent = [*recent, batch] if trainer.steps < LEAST_STEPS else []
         while recent and trainer.steps < LEAST_STEPS:
             trainer.step(*recent[trainer.steps % len(recent)])
         if seen:
-            flat = np.concatenate([p.ravel() for p in trainer.parameters]).astype(float)
+            flat = trainer.parameters()
             yield pd.DataFrame({"at": np.arange(len(flat)), "value": flat * seen, "weight": seen})
 
     parts = docs.select(F.col(text_column).alias("text")).mapInPandas(fit, "at int, value double, weight long")
@@ -221,10 +242,10 @@ class Scorer:
             self.normalisers[new] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
         return self.normalisers[pair]
 
-    def class_scores(self, rows: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token's class after the tokens before it."""
+    def class_scores(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Log10 probability of each token's class after the tokens before it in its text."""
         m, classes = self.model, self.model.classes[rows]
-        last, second = m.pairs(rows)
+        last, second = m.pairs(rows, starts)
         state = m.context[0, last] + m.context[1, second]
         scores = np.einsum("ij,ij->i", state, m.target[classes]) + m.bias[classes]
         return (scores - self.normaliser(last, second)) / np.log(10)
@@ -239,36 +260,38 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_column: str = "do
     as there is only one kind of token.
 
     Returns (doc_id, n_tokens, n_known, train_tokens, base_score, score)."""
-    slots = model.total + model.distinct + 1
-    own = len(model.bias) - 1
+    slots, own = np.log10(model.total + model.distinct + 1), len(model.bias) - 1
+    columns = ["key", "doc_id", "word", "n_tokens", "n_known", "base_score", "score"]
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer, task, number = Scorer(model), TaskContext.get().partitionId() << 40, 0
+        scorer, number = Scorer(model), TaskContext.get().partitionId() << 40
         log_count = np.log10(model.counts + 1.0)
         for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"].astype("Int64").astype(object).where(frame["doc_id"].notna(), None), frame["text"]):
-                words, at = model.read(text)
-                listed = at < len(model.words)
-                logs, inner = log_count[at], model.classes[at] == own
-                key, number = task + number, number + 1
-                totals = (len(at), int(listed.sum()), float(logs.sum() - len(at) * np.log10(slots)),
-                          float(scorer.class_scores(at).sum() + logs[inner].sum() - inner.sum() * np.log10(model.rest)))
+            for at in range(0, len(frame), TEXTS):
+                part = frame.iloc[at : at + TEXTS]
+                words, rows, starts = model.read(part["text"].tolist())
+                keys = number + np.arange(len(part))
+                number += len(part)
+                listed, logs = rows < len(model.words), log_count[rows]
+                inner = model.classes[rows] == own
+                full = scorer.class_scores(rows, starts) + inner * (logs - np.log10(model.rest))
+                sums = [np.add.reduceat(x, starts) for x in (np.ones(len(rows), np.int64), listed.astype(np.int64), logs - slots, full)]
+                ids = part["doc_id"].astype("Int64").array
                 # A word never holds a space, so this key meets no count and each text its own.
-                rows.append((key, doc_id, b" %d" % key, 1, *totals))
-                unlisted = Counter(words[i] for i in np.flatnonzero(~listed[:-1]).tolist())
-                rows.extend((key, doc_id, w, n, 0, 0, 0.0, 0.0) for w, n in unlisted.items())
-            out = pd.DataFrame(rows, columns=["key", "doc_id", "word", "times", "n_tokens", "n_known", "base_score", "score"])
-            yield out.astype({"doc_id": "Int64"})
+                yield pd.DataFrame(dict(zip(columns, (keys, ids, [b" %d" % k for k in keys.tolist()], *sums))))
+                rare = np.flatnonzero(~listed)
+                text = np.searchsorted(starts, rare, side="right") - 1
+                if len(rare):
+                    yield pd.DataFrame(dict(zip(columns, (keys[text], ids[text], [words[i] for i in rare.tolist()], 0, 0, 0.0, 0.0))))
 
     slim = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     parts = slim.mapInPandas(
-        read, "key long, doc_id long, word binary, times long, n_tokens long, n_known long, base_score double, score double")
+        read, "key long, doc_id long, word binary, n_tokens long, n_known long, base_score double, score double")
     # What a listed word has in full, an unlisted one gets here: the log of its count.
     rarest = int(model.counts[:-1].min()) if model.words else 0
     unlisted = counts.where(F.col("n") <= rarest)
-    more = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)
-    known = F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)
+    more = F.log10(F.coalesce("n", F.lit(0)) + 1)
+    known = F.col("n").isNotNull().cast("long")
     return parts.join(unlisted, "word", "left").groupBy("key", "doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + known).alias("n_known"),
