@@ -18,7 +18,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from staylytics.workspace import checkpoint_root
 
 CAPACITY = 2048
 END_ID = 1
-CACHED_PIECES = 300_000
+CACHED_WORDS = 400_000
 
 #: Split pattern of the byte-level vocabularies.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -42,26 +41,32 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 class TokenBytes(dict):
-    """Token ids of a split-off piece of text as little-endian unsigned 32-bit integers."""
+    """Token ids as little-endian unsigned 32-bit integers, kept for every word seen after a space."""
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         parsed = json.loads(tokenizer_json)
         letters, special = _byte_of_letter(), {t["content"] for t in parsed["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
-        self.encoding = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.split = regex.compile(SPLIT).findall
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
-        if len(self) >= CACHED_PIECES:
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._ids(f" {word}")
+        if len(self) >= CACHED_WORDS:
             self.clear()
-        if len(piece) < 64:
-            self[piece] = ids
+        if len(word) < 64:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join([self[piece] for piece in self.split(text)])
+        """The vocabulary keeps a space with the word after it, so texts fall apart at single spaces."""
+        if "  " in text or text.endswith(" "):
+            return self._ids(text)
+        first, *words = text.split(" ")
+        return self._ids(first) + b"".join([self[word] for word in words])
 
 
 def cut_pieces(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text",
