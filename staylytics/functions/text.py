@@ -103,3 +103,14 @@ def shortest_double_text(c: Column | str) -> Column:
     )
     out = F.when(mant == "", s).otherwise(F.concat(neg, respelled))
     return F.when(c.isNull(), F.lit(None).cast("string")).when(F.isnan(c), F.lit("nan")).otherwise(out)
+
+
+def json_object(text: Column | str) -> tuple[Column, Column]:
+    """The parsed value of a text, and whether the text is one JSON object and nothing else.
+
+    Read as the only element of an array, a text can't carry anything after its first value."""
+    c = F.col(text) if isinstance(text, str) else text
+    values = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    alone = F.try_variant_get(values, "$[1]", "variant").isNull()
+    is_object = F.coalesce(c.rlike(r"^\s*\{") & values.isNotNull() & alone, F.lit(False))
+    return F.try_variant_get(values, "$[0]", "variant"), is_object

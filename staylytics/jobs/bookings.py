@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylytics.plans import bookings as P
 from staylytics.plans import delivery as D
 from staylytics.sources.tables import read_table
+from staylytics.workspace import run_folder
 
 # Base address of the conversion API requests.
 CONVERSION_API = "https://conversions.example.test/api"
@@ -31,6 +32,13 @@ def booking_required_check(spark: SparkSession, root: str) -> DataFrame:
     return _checked(spark, root).select(*P.POSITION, "locator", "missing", "is_valid")
 
 
+def booking_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Store the lines of the booking feed that cannot be sent on, and return the stored table."""
+    folder = run_folder(spark, "booking-rejects")
+    P.rejects(P.required_check(P.parse_booking_docs(_docs(spark, root), keep_doc=True))).write.parquet(folder)
+    return spark.read.parquet(folder).select(*P.POSITION, "doc", "missing")
+
+
 def booking_landing_hour_scan(spark: SparkSession, root: str, run_id: str = "2024-06-05_13") -> DataFrame:
     """Every booking line landed in one hour; an hour with no lines is empty."""
     from staylytics.sources.landing import landed_rows

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylytics.sinks.csv import read_daily_csv, write_daily_csv
+from staylytics.workspace import run_folder
 from staylytics.plans import web as P
 from staylytics.plans import web_audit as A
 from staylytics.sources.partitions import scan_date_range
@@ -68,6 +70,19 @@ def web_traffic_backfill(spark: SparkSession, root: str, start: str = "2024-06-1
     return P.tag_grains(all_report, hotel_report)
 
 
+def web_traffic_report_write(spark: SparkSession, root: str, rerun_day: str = "2024-06-10") -> DataFrame:
+    """Write both daily reports of all days as CSV folders, run one day again and read everything back."""
+    folder = run_folder(spark, "traffic-reports")
+    hits, rules = _hits(spark, root), _rules(spark, root)
+    days = [r[0] for r in hits.select("partition_date").distinct().collect()]
+    for run in (days, [rerun_day]):
+        reports = P.traffic_reports(hits.where(F.col("partition_date").isin(run)), rules)
+        for grain, report in zip(("all", "hotel"), reports):
+            write_daily_csv(report, f"{folder}/{grain}", run)
+    written = [read_daily_csv(spark, f"{folder}/{grain}", report.schema) for grain, report in zip(("all", "hotel"), reports)]
+    return P.tag_grains(*written)
+
+
 # --- reference SQL -----------------------------------------------------------
 
 # Normalized hits, hit facts and both session grains as DuckDB common table
@@ -93,19 +108,14 @@ norm AS (
     coalesce(nullif(h.hotel_country_en, ''), h.hotel_country) AS hotel_country,
     CASE WHEN coalesce(h.hotel_category_label, '') <> '' THEN h.hotel_category_label
          WHEN coalesce(h.hotel_category_raw, '') = '' THEN ''
-         WHEN length(h.hotel_category_raw) - length(replace(h.hotel_category_raw, '*', '')) = 5
-              AND h.hotel_category_raw LIKE '%gran_lujo%' THEN 'Cinco_estrellas_gran_lujo'
-         WHEN length(h.hotel_category_raw) - length(replace(h.hotel_category_raw, '*', '')) = 5 THEN 'Cinco_estrellas'
-         WHEN length(h.hotel_category_raw) - length(replace(h.hotel_category_raw, '*', '')) = 4 THEN 'Cuatro_estrellas'
-         WHEN length(h.hotel_category_raw) - length(replace(h.hotel_category_raw, '*', '')) = 3 THEN 'Tres_estrellas'
-         WHEN length(h.hotel_category_raw) - length(replace(h.hotel_category_raw, '*', '')) = 2 THEN 'Dos_estrellas'
-         WHEN length(h.hotel_category_raw) - length(replace(h.hotel_category_raw, '*', '')) = 1 THEN 'Una_estrella'
+         ELSE list_extract(['Una_estrella', 'Dos_estrellas', 'Tres_estrellas', 'Cuatro_estrellas', 'Cinco_estrellas'], h.stars)
+              || if(h.stars = 5 AND h.hotel_category_raw LIKE '%gran_lujo%', '_gran_lujo', '')
     END AS hotel_category,
     h.conversion_id,
     coalesce(m.replace_string, h.utm_medium) AS medium,
     coalesce(s.replace_string, h.utm_source) AS source,
     h.utm_campaign AS campaign, h.utm_content AS content
-  FROM web_hits h
+  FROM (SELECT *, length(regexp_replace(hotel_category_raw, '[^*]', '', 'g')) AS stars FROM web_hits) h
   LEFT JOIN rules_m m ON h.utm_medium = m.search_string
   LEFT JOIN rules_s s ON h.utm_source = s.search_string
 ),
@@ -299,16 +309,12 @@ HOTEL_STAR_CATEGORY_SQL = """
 SELECT hotel_category_label, hotel_category_raw,
   CASE WHEN coalesce(hotel_category_label, '') <> '' THEN hotel_category_label
        WHEN coalesce(hotel_category_raw, '') = '' THEN ''
-       WHEN length(hotel_category_raw) - length(replace(hotel_category_raw, '*', '')) = 5
-            AND hotel_category_raw LIKE '%gran_lujo%' THEN 'Cinco_estrellas_gran_lujo'
-       WHEN length(hotel_category_raw) - length(replace(hotel_category_raw, '*', '')) = 5 THEN 'Cinco_estrellas'
-       WHEN length(hotel_category_raw) - length(replace(hotel_category_raw, '*', '')) = 4 THEN 'Cuatro_estrellas'
-       WHEN length(hotel_category_raw) - length(replace(hotel_category_raw, '*', '')) = 3 THEN 'Tres_estrellas'
-       WHEN length(hotel_category_raw) - length(replace(hotel_category_raw, '*', '')) = 2 THEN 'Dos_estrellas'
-       WHEN length(hotel_category_raw) - length(replace(hotel_category_raw, '*', '')) = 1 THEN 'Una_estrella'
+       ELSE list_extract(['Una_estrella', 'Dos_estrellas', 'Tres_estrellas', 'Cuatro_estrellas', 'Cinco_estrellas'], stars)
+            || if(stars = 5 AND hotel_category_raw LIKE '%gran_lujo%', '_gran_lujo', '')
   END AS category,
   count(*) AS hits
-FROM web_hits GROUP BY hotel_category_label, hotel_category_raw
+FROM (SELECT *, length(regexp_replace(hotel_category_raw, '[^*]', '', 'g')) AS stars FROM web_hits)
+GROUP BY hotel_category_label, hotel_category_raw, stars
 """
 
 PAID_SEARCH_ATTRIBUTION_SQL = r"""

@@ -107,27 +107,19 @@ def consent_join(df: DataFrame, allowed: DataFrame, key: str, dedupe: bool = Fal
     joined = df.join(counts, key, "inner")
     if dedupe:
         return joined.drop("_copies")
-    return repeat_rows(joined, "_copies", key).select(*df.columns)
-
-
-# Copies of one row generated by a single task; more are spread over tasks.
-COPIES_PER_TASK = 10_000
-
-
-def repeat_rows(df: DataFrame, count_col: str, key: str, chunk: int = COPIES_PER_TASK) -> DataFrame:
-    """Each row repeated ``count_col`` times.  Rows with few copies repeat in
-    place; a row with more than ``chunk`` copies is first split into chunks
-    that are shuffled apart, so one heavily repeated key never makes all its
-    copies in one task."""
-    n = F.col(count_col)
-    few = df.where(n <= chunk).withColumn("_copy", F.explode(F.sequence(F.lit(1), n)))
-    many = (df.where(n > chunk)
-            .withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((n - 1) / F.lit(chunk)).cast("long").cast("int"))))
-            .repartition(key, "_chunk")
-            .withColumn("_copy", F.explode(F.sequence(
-                F.lit(1), F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk).cast("int"))))
-            .drop("_chunk"))
-    return few.unionByName(many).drop("_copy", count_col)
+    return repeat_rows(joined, "_copies").select(*df.columns)
+
+
+# Copies of a row are made in lists of this length, so a task holds one list at a time.
+COPIES_AT_ONCE = 10_000
+
+
+def repeat_rows(df: DataFrame, count_col: str, at_once: int = COPIES_AT_ONCE) -> DataFrame:
+    """Each row repeated ``count_col`` times, in place."""
+    n, size = F.col(count_col), F.lit(at_once).cast("long")
+    lists = df.withColumn("_list", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / size))))
+    copies = F.sequence(F.lit(1).cast("long"), F.least(size, n - F.col("_list") * size))
+    return lists.withColumn("_copy", F.explode(copies)).drop("_copy", "_list", count_col)
 
 
 def new_rows(batch: DataFrame, target_keys: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:

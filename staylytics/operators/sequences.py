@@ -16,13 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylytics.functions.time import micros_between
+
 EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp (zone-free)."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), c.cast("timestamp_ntz"))
+    return micros_between(F.lit(EPOCH_TEXT), c)
 
 
 def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:

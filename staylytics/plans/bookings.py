@@ -5,7 +5,7 @@ request URLs, audit payloads and stay, revenue, rate and tax views.
 Documents are parsed once into Spark's VARIANT type; fields are read from it
 with ``try_variant_get``, so a scalar of any JSON type comes back as its text
 and a malformed line becomes a row with only ``corrupt`` set.  Per-locator
-state is one hash aggregation with ``max_by`` over the landing position.
+state is one sorted aggregation, combined before the shuffle, with ``max_by`` over the landing position.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylytics.functions.text import (
-    DECIMAL_TEXT, form_encode, not_blank, shortest_double_text, to_int_strict, to_iso_date,
+    DECIMAL_TEXT, form_encode, json_object, not_blank, shortest_double_text, to_int_strict, to_iso_date,
 )
+from staylytics.functions.time import micros_between
 
 POSITION = ["landing_hour", "file_name", "line_no"]
 MONEY = "decimal(18,2)"
@@ -66,11 +67,11 @@ VALID_PATH = "/valid.json"
 CANCEL_PATH = "/cancel.json"
 
 
-def parse_booking_docs(docs: DataFrame) -> DataFrame:
+def parse_booking_docs(docs: DataFrame, keep_doc: bool = False) -> DataFrame:
     """One row per non-blank line; members as text, rate and tax lists as
-    structs, and ``corrupt`` holding the line when it is not one JSON object."""
-    v = F.try_parse_json(F.col("doc"))
-    is_obj = v.isNotNull() & F.ltrim(F.col("doc")).startswith("{")
+    structs, and ``corrupt`` holding the line when it is not one JSON object.
+    With ``keep_doc`` the line itself stays as ``doc``."""
+    v, is_obj = json_object("doc")
     src = docs.where(~F.col("doc").rlike(r"^\s*$")).select(*POSITION, "doc", v.alias("_v"), is_obj.alias("_ok"))
 
     def member(path: str, dtype: str) -> Column:
@@ -82,6 +83,7 @@ def parse_booking_docs(docs: DataFrame) -> DataFrame:
         member("grupoValoracionDiaria", DAILY_RATES_TYPE).alias("daily_rates"),
         member("grupoTasas", TAXES_TYPE).alias("taxes"),
         F.when(~F.col("_ok"), F.col("doc")).alias("corrupt"),
+        *["doc"] * keep_doc,
     )
 
 
@@ -96,7 +98,14 @@ def required_check(parsed: DataFrame) -> DataFrame:
     }
     missing = F.when(F.col("corrupt").isNotNull(), F.array(F.lit(CORRUPT_REASON))).otherwise(
         F.array_compact(F.array(*[F.when(bad[c], F.lit(name)) for name, c in REQUIRED])))
-    return parsed.withColumn("missing", missing).withColumn("is_valid", F.size("missing") == 0)
+    checked = parsed.withColumn("missing", missing).withColumn("is_valid", F.size("missing") == 0)
+    # A filter on the verdict must not move below the parse, where every column it needs is parsed again.
+    return checked.select(F.inline(F.array(F.struct("*"))))
+
+
+def rejects(checked: DataFrame) -> DataFrame:
+    """Every line that cannot be sent on, with what it misses and the line itself, for correction."""
+    return checked.where(~F.col("is_valid")).select(*POSITION, "missing", "doc")
 
 
 def epoch_seconds(iso: Column | str) -> Column:
@@ -116,8 +125,7 @@ def days_in_advance(checkin: Column | str, created: Column | str) -> Column:
     same-day booking gives -1)."""
     start = wall_clock(created)
     stay = to_iso_date(checkin).cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", start, stay)
-    return F.floor(micros / F.lit(86_400_000_000)).cast("long")
+    return F.floor(micros_between(start, stay) / F.lit(86_400_000_000)).cast("long")
 
 
 def current_versions(checked: DataFrame, fields: Sequence[str]) -> DataFrame:

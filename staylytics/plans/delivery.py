@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylytics.functions.text import json_object
+
 OK = "ok"
 HTTP_ERROR = "http_error"
 API_ERROR = "api_error"
@@ -64,8 +66,7 @@ def _truthy(v) -> F.Column:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Outcome ('ok', 'http_error', 'api_error') and message of each reply."""
-    body = F.try_parse_json("body")
-    is_obj = body.isNotNull() & F.ltrim("body").startswith("{")
+    body, is_obj = json_object("body")
     err = F.try_variant_get(body, "$.error", "variant")
     api_err = is_obj & F.coalesce(_truthy(err), F.lit(False))
     outcome = (F.when(F.col("status_code") != 200, F.lit(HTTP_ERROR))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylytics.functions import web as W
+from staylytics.functions.time import micros_between
 from staylytics.functions.text import not_blank, to_iso_date
 from staylytics.operators.relational import rule_slice, sized_broadcast
 from staylytics.operators.sequences import consecutive_pairs, gap_sessions
@@ -111,7 +112,7 @@ def session_activity_stats(hits: DataFrame) -> DataFrame:
         F.countDistinct("hotel_code").alias("hotels"),
     )
     return g.select("partition_date", "session_id", "hits", "pages", "first_hit", "last_hit",
-                    F.timestamp_diff("SECOND", "first_hit", "last_hit").alias("duration_seconds"), "hotels")
+                    F.floor(micros_between(F.col("first_hit"), F.col("last_hit")) / 1_000_000).cast("long").alias("duration_seconds"), "hotels")
 
 
 def session_page_transitions(hits: DataFrame) -> DataFrame:

@@ -5,8 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+#: Text comes back as it was written, '' apart from NULL.
+DAILY = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_daily_csv(df: DataFrame, root: str, days: Iterable[str], column: str = "partition_date") -> None:
@@ -15,17 +20,23 @@ def write_daily_csv(df: DataFrame, root: str, days: Iterable[str], column: str =
     Days with rows are replaced by one write with dynamic partition
     overwrite; days of the run that produced no rows are replaced by an empty
     folder, so a rerun never leaves a stale report behind.  Other days are
-    untouched."""
+    untouched.  The write itself counts the rows of each day."""
     days = sorted(set(days))
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .option("header", True).partitionBy(column).csv(root))
-    present = {r[0] for r in df.select(column).distinct().collect()}
-    empty_schema = df.drop(column).schema
-    spark = df.sparkSession
+    if not days:
+        return
+    rows = Observation()
+    counts = [F.count(F.when(F.col(column) == day, 1)).alias(day) for day in days]
+    (df.observe(rows, *counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .options(**DAILY).partitionBy(column).csv(root))
+    empty = df.sparkSession.createDataFrame([], df.drop(column).schema)
     for day in days:
-        if day not in present:
-            (spark.createDataFrame([], empty_schema).write.mode("overwrite")
-             .option("header", True).csv(f"{root.rstrip('/')}/{column}={day}"))
+        if not rows.get[day]:
+            empty.write.mode("overwrite").options(**DAILY).csv(f"{root.rstrip('/')}/{column}={day}")
+
+
+def read_daily_csv(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All days written by ``write_daily_csv``."""
+    return spark.read.schema(schema).options(**DAILY, multiLine=True).csv(root).select(schema.names)
 
 
 def write_export_csv(df: DataFrame, path: str) -> None:

@@ -17,11 +17,9 @@ from staylytics.streaming.runner import landing_stream, read_latest, run_until_d
 
 def conversion_batch(lines: DataFrame, base_url: str) -> tuple[DataFrame, DataFrame]:
     """(outbox rows, reject rows) of a batch of landed booking lines."""
-    checked = P.required_check(P.parse_booking_docs(lines))
+    checked = P.required_check(P.parse_booking_docs(lines, keep_doc=True))
     outbox = P.replay_requests(P.conversions(checked), base_url)
-    docs = lines.select(*P.POSITION, "doc")
-    rejects = checked.where(~F.col("is_valid")).select(*P.POSITION, "missing").join(docs, P.POSITION, "left")
-    return outbox, rejects
+    return outbox, P.rejects(checked)
 
 
 def run_conversion_stream(spark: SparkSession, landing: str, schema, outbox: str, rejects: str, checkpoint: str,

@@ -17,12 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
+ANY_AGE = "36500d"
 
 
 def landing_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 50) -> DataFrame:
-    """New Parquet files under ``landing`` as a stream, oldest first."""
+    """New Parquet files under ``landing`` as a stream, oldest first.
+
+    By default Spark passes over files a week older than the newest it has seen;
+    here a file delivered late counts whatever its age."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false").parquet(landing))
+            .option("latestFirst", "false").option("maxFileAge", ANY_AGE).parquet(landing))
 
 
 def batch_path(root: str, batch_id: int) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylytics.functions.time import hour_of
 from staylytics.functions.web import CONFIRMATION_PAGE
 from staylytics.streaming.runner import landing_stream, read_latest, run_until_done, write_batch
 
@@ -20,7 +21,7 @@ def hourly_hits(hits: DataFrame) -> DataFrame:
     """Hits, confirmations and confirmation revenue per hour of hit time."""
     conf = F.col("page_type") == F.lit(CONFIRMATION_PAGE)
     price = F.coalesce(F.col("price_eur").try_cast(MONEY), F.lit(0).cast(MONEY))
-    return hits.groupBy(F.date_trunc("hour", "hit_time").cast("timestamp_ntz").alias("hour_start")).agg(
+    return hits.groupBy(hour_of("hit_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("hits"),
         F.count(F.when(conf, 1)).alias("confirmations"),
         F.sum(F.when(conf, price).otherwise(F.lit(0).cast(MONEY))).alias("revenue"),

@@ -101,9 +101,9 @@ def test_identity_graph_counts(spark, sf0001):
             assert int(r["node_id"]) >= r["group_id"]
 
 
-def test_heavily_repeated_consent_id_spreads_copies(spark):
+def test_repeated_consent_ids_give_their_copies(spark):
     from staylytics.operators.relational import repeat_rows
 
     df = spark.createDataFrame([(1, 5), (2, 23), (3, 1)], "k long, c long")
-    got = repeat_rows(df, "c", "k", chunk=4).groupBy("k").count().collect()
+    got = repeat_rows(df, "c", at_once=4).groupBy("k").count().collect()
     assert dict((r["k"], r["count"]) for r in got) == {1: 5, 2: 23, 3: 1}
