@@ -30,6 +30,8 @@ LENGTH = 100
 GRAM = 32
 #: Bytes parsed at once; places within them fit in the low bits of a sort key.
 SEGMENT = 1 << 23
+#: Comes before all ids.
+NO_ID = -(1 << 63)
 _PLACE = np.uint64((1 << 24) - 1)
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -69,9 +71,9 @@ def parse(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.
         trigger = (lowest & _PLACE).astype(np.int64)
         starts = np.flatnonzero(np.concatenate(([True], trigger[1:] != trigger[:-1])))
         counts = np.diff(np.append(starts, len(trigger)))
-        digest = xxhash.xxh3_64_intdigest
+        digest = xxhash.xxh32_intdigest  # beside the 64 bits of the trigger
         phrases = [digest(data[a : a + n + LENGTH - 1]) for a, n in zip(starts.tolist(), counts.tolist())]
-        yield hashes[trigger[starts]].view(np.int64), np.array(phrases, np.uint64).view(np.int64), starts + at, counts
+        yield hashes[trigger[starts]].view(np.int64), np.array(phrases, np.uint32).view(np.int32), starts + at, counts
 
 
 def _phrases(docs: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def _phrases(docs: DataFrame) -> DataFrame:
                 doc_id = np.repeat([p[0] for p in parts], [len(p[1]) for p in parts])
                 yield pd.DataFrame({"trigger": trigger, "phrase": phrase, "doc_id": doc_id, "start": start, "strings": strings})
 
-    return docs.mapInPandas(cut, "trigger long, phrase long, doc_id long, start long, strings int")
+    return docs.mapInPandas(cut, "trigger long, phrase int, doc_id long, start long, strings int")
 
 
 def _repeated_suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,7 +139,8 @@ def _kept(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
             rows.append((len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept))
         result = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-        yield pd.concat([frame["doc_id"].astype("Int64").reset_index(drop=True), result], axis=1)
+        doc_id = frame["doc_id"].astype("Int64").mask(frame["doc_id"] == NO_ID)
+        yield pd.concat([doc_id.reset_index(drop=True), result], axis=1)
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", with_text: bool = False) -> DataFrame:
@@ -152,10 +155,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Returns (doc_id, n_bytes, n_removed, n_spans, kept_sha256) and, if asked for,
     the remaining bytes as ``kept``."""
     checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col(id_column).cast("long").alias("original_id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    texts = texts.withColumn("doc_id", F.coalesce("original_id", F.lit(-(1 << 63))))
+    texts = docs.select(
+        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     # One exchange by trigger serves both questions; rows of equal place are copies of one row.
-    judged = _phrases(texts.select("doc_id", "text")).repartition("trigger").selectExpr(
+    judged = _phrases(texts).repartition("trigger").selectExpr(
         "*", "rank() OVER (PARTITION BY trigger, phrase ORDER BY doc_id, start) > 1 AS again",
         "min(phrase) OVER (PARTITION BY trigger) != max(phrase) OVER (PARTITION BY trigger) AS shared",
     ).where("again OR shared").drop("phrase").checkpoint()
@@ -173,12 +176,13 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                             for p in phrases if p["start"] + p["strings"] + LENGTH - 1 <= len(data))
             yield pd.DataFrame(rows, columns=["trigger", "doc_id", "start", "strings", "text"])
 
-    entries = texts.select("doc_id", "text").join(open_phrases, "doc_id").mapInPandas(
+    entries = texts.join(open_phrases, "doc_id").mapInPandas(
         dictionary, "trigger long, doc_id long, start long, strings int, text binary")
     partly = entries.repartition("trigger").sortWithinPartitions("trigger", "doc_id", "start").mapInPandas(
         _repeated_suffixes, "doc_id long, start long, strings long")
-    runs = whole.unionByName(partly).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs")).checkpoint()
-    kept = texts.join(runs, "doc_id", "left").select(F.col("original_id").alias("doc_id"), "text", "runs")
+    runs = whole.unionByName(partly).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
+    # Both joins read the texts from one exchange by id.
+    kept = texts.join(runs, "doc_id", "left")
     shape = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
     if with_text:
