@@ -32,6 +32,8 @@ AGREEMENT = 0.4
 HASHES_PER_WALK = 6
 ITEMS_PER_BLOCK = 20_000
 CACHED_WORDS = 300_000
+#: Texts searched at once.
+TEXTS = 500
 LEAKS = "array<struct<item_id: long, start_word: int, edits: int, item_words: int>>"
 
 _NOT_WORD = re.compile(r"[\W_]+")
@@ -50,7 +52,7 @@ class _WordNumbers(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, raw: str) -> int:
-        word = _NOT_WORD.sub("", raw)
+        word = raw if raw.isalnum() else _NOT_WORD.sub("", raw)
         number = self.vocabulary.get(word, 0) if word else -1
         if len(self) >= CACHED_WORDS:
             self.clear()
@@ -58,16 +60,20 @@ class _WordNumbers(dict):
         return number
 
 
-def edits_within(item: np.ndarray, window: np.ndarray) -> int:
-    """Least word edits that turn ``item`` into some beginning of ``window``."""
-    across = np.arange(len(window) + 1)
-    row = across.copy()
-    for i, word in enumerate(item, 1):
-        new = np.empty_like(row)
-        new[0] = i
-        np.minimum(row[1:] + 1, row[:-1] + (window != word), out=new[1:])
-        row = np.minimum.accumulate(new - across) + across
-    return int(row.min())
+def edits_within(items: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Per row, the least word edits that turn the item into some beginning of the window.
+
+    Items are padded beyond their length; windows with a number no item has."""
+    across = np.arange(windows.shape[1] + 1)
+    row = np.tile(across, (len(items), 1))
+    least = np.zeros(len(items), np.int64)
+    for i in range(int(lengths.max(initial=0))):
+        new = np.full_like(row, i + 1)
+        np.minimum(row[:, 1:] + 1, row[:, :-1] + (windows != items[:, i : i + 1]), out=new[:, 1:])
+        row = np.minimum.accumulate(new - across, axis=1) + across
+        done = lengths == i + 1
+        least[done] = row[done].min(axis=1)
+    return least
 
 
 class LeakIndex:
@@ -104,59 +110,69 @@ class LeakIndex:
         longest = max(len(self.items[i][1]) for i in members)
         size = (shortest, longest, int(self.max_edits * longest), known, picks)
         tables: list[dict[int, list[int]]] = []
-        padded = [np.concatenate([self.items[i][1], np.zeros(steps, np.int32)]) for i in members]
-        keys = [self._keys(p, np.zeros(1, np.int64), picks) for p in padded]
+        closed = np.concatenate([np.append(self.items[i][1], np.int32(0)) for i in members])
+        ends = np.cumsum([len(self.items[i][1]) + 1 for i in members]) - 1
+        keys = self._keys(closed, np.append(0, ends[:-1] + 1), ends, picks)
         for h in range(self.walks * HASHES_PER_WALK):
             table = defaultdict(list)
-            for i, key in zip(members, keys):
-                table[int(key[h, 0])].append(i)
+            for i, key in zip(members, keys[h].tolist()):
+                table[key].append(i)
             tables.append(dict(table))
         return *size, tables, [np.array(sorted(t), np.int64) for t in tables]
 
-    def _keys(self, text: np.ndarray, starts: np.ndarray, picks: np.ndarray) -> np.ndarray:
-        """One LSH key per hash (rows) and start (columns) from the walks over ``text``."""
+    def _keys(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, picks: np.ndarray) -> np.ndarray:
+        """One LSH key per hash (rows) and start (columns) from the walks over texts that end at ``ends``."""
         keys = np.zeros((self.walks * HASHES_PER_WALK, len(starts)), np.int64)
         for walk in range(self.walks):
             at = starts.copy()
             for step in range(int(picks[walk].max()) + 1):
-                word = text[at]
+                word = words[at]
                 for h in np.flatnonzero((picks[walk] == step).any(axis=1)).tolist():
                     row = keys[walk * HASHES_PER_WALK + h]
                     row *= 1_000_003
                     row += word
                 at += (self.bits[walk, step // 60, word] >> (step % 60)) & 1
+                np.minimum(at, ends, out=at)
         return keys
 
-    def search(self, text: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """(item_id, start word, edits, item words) of every item found, at its best place."""
-        best: dict[int, tuple[int, int]] = {}
-        padded = np.concatenate([text, np.zeros(160, np.int32)])
-        for shortest, longest, edits, known, picks, tables, sorted_keys in self.classes:
-            if len(text) < shortest - edits:
-                continue
-            inside = np.concatenate([[0], np.cumsum(known[text])])
-            ends = np.minimum(np.arange(len(text)) + shortest, len(text))
-            starts = np.flatnonzero(inside[ends] - inside[:-1] >= shortest - edits)
+    def search(self, texts: list[np.ndarray]) -> list[list[tuple[int, int, int, int]]]:
+        """Per text, (item_id, start word, edits, item words) of every item found, at its best place.
+
+        The texts lie one after another, each closed by a word no item has."""
+        words = np.concatenate([x for t in texts for x in (t, np.zeros(1, np.int32))])
+        ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        for shortest, _, edits, known, picks, tables, sorted_keys in self.classes:
+            inside = np.concatenate([[0], np.cumsum(known[words]), np.zeros(shortest, np.int64)])
+            inside[len(words) + 1 :] = inside[len(words)]
+            starts = np.flatnonzero(inside[shortest : shortest + len(words)] - inside[: len(words)] >= shortest - edits)
             if not len(starts):
                 continue
-            keys = self._keys(padded, starts, picks)
+            text = np.searchsorted(ends, starts)
+            keys = self._keys(words, starts, ends[text], picks)
             tried = set()
             for h, (table, there) in enumerate(zip(tables, sorted_keys)):
                 spot = np.minimum(np.searchsorted(there, keys[h]), len(there) - 1)
                 for j in np.flatnonzero(there[spot] == keys[h]).tolist():
-                    for i in table[int(keys[h, j])]:
-                        tried.add((i, int(starts[j])))
-            for i, start in sorted(tried):
-                words = self.items[i][1]
-                allowed = int(self.max_edits * len(words))
-                if i in best and best[i][0] == 0:
-                    continue
-                window = text[start : start + len(words) + allowed]
-                exact = len(window) >= len(words) and np.array_equal(window[: len(words)], words)
-                found = 0 if exact else edits_within(words, window)
-                if found <= allowed:
-                    best[i] = min(best.get(i, (found, start)), (found, start))
-        return [(self.items[i][0], start, found, len(self.items[i][1])) for i, (found, start) in sorted(best.items())]
+                    tried.update((i, j) for i in table[int(keys[h, j])])
+            if not tried:
+                continue
+            item, at = np.array(sorted(tried), np.int64).T
+            sizes = np.array([len(self.items[i][1]) for i in item])
+            padded = np.full((len(item), int(sizes.max())), -1)
+            for row, i in zip(padded, item.tolist()):
+                row[: len(self.items[i][1])] = self.items[i][1]
+            places = starts[at][:, None] + np.arange(padded.shape[1] + edits)
+            last = ends[text[at]][:, None]
+            found = edits_within(padded, sizes, np.where(places < last, words[np.minimum(places, last)], 0))
+            for k in np.flatnonzero(found <= (self.max_edits * sizes).astype(int)).tolist():
+                place, hit = (int(text[at[k]]), int(item[k])), (int(found[k]), int(starts[at[k]]))
+                best[place] = min(best.get(place, hit), hit)
+        begins = ends - [len(t) for t in texts]
+        result: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
+        for (t, i), (found, start) in sorted(best.items()):
+            result[t].append((self.items[i][0], start - int(begins[t]), found, len(self.items[i][1])))
+        return result
 
 
 def leaks_in(text: Column, items: DataFrame, id_column: str = "item_id", text_column: str = "text",
@@ -183,10 +199,9 @@ def _search(text: Column, block: list[tuple[int, str]], max_edits: float, recall
         numbers = _WordNumbers(index.vocabulary)
         for batch in batches:
             found = []
-            for t in batch:
-                text = np.array([numbers[w] for w in (t or "").lower().split()], np.int32)
-                hits = index.search(text[text >= 0])
-                found.append([dict(zip(("item_id", "start_word", "edits", "item_words"), h)) for h in hits])
-            yield pd.Series(found)
+            for at in range(0, len(batch), TEXTS):
+                texts = [np.array([numbers[w] for w in (t or "").lower().split()], np.int32) for t in batch[at : at + TEXTS]]
+                found += index.search([t[t >= 0] for t in texts])
+            yield pd.Series([[dict(zip(("item_id", "start_word", "edits", "item_words"), h)) for h in hits] for hits in found])
 
     return search(text)
