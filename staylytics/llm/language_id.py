@@ -74,22 +74,16 @@ def _grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"lang": lang, "term": list(grams), "n": list(grams.values())})
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The most frequent terms over all languages, at most ``limit``, with their count in each language."""
-    totals = counts.groupBy("term").agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("counts"))
-    return totals.orderBy(F.desc("total"), "term").limit(limit)
-
-
-def _scores(rows: list, languages: list[str], totals: dict[str, int]) -> tuple[dict[str, int], np.ndarray]:
-    """Log10 relative frequencies; a language without the term gets a tenth of one occurrence."""
-    at = {lang: i for i, lang in enumerate(languages)}
-    counts = np.full((len(rows), len(languages)), 0.1)
-    for i, row in enumerate(rows):
-        for lang, n in row["counts"]:
-            counts[i, at[lang]] = n
+def _scores(counts: DataFrame, languages: list[str], totals: dict[str, int], limit: int) -> tuple[dict[str, int], np.ndarray]:
+    """Log10 relative frequencies, per language, of the ``limit`` most frequent terms over all languages.
+
+    A language without the term gets a tenth of one occurrence."""
+    in_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
+    most = counts.groupBy("term").agg(F.sum("n").alias("total"), *in_language).orderBy(F.desc("total"), "term").limit(limit)
+    table = most.toArrow()
+    found = np.column_stack([table[f"n{i}"].to_numpy() for i in range(len(languages))]).astype(float)
     every = np.array([max(1, totals.get(lang, 0)) for lang in languages], dtype=float)
-    return {row["term"]: i for i, row in enumerate(rows)}, np.log10(counts / every)
+    return {term: i for i, term in enumerate(table["term"].to_pylist())}, np.log10(np.maximum(found, 0.1) / every)
 
 
 def train(docs: DataFrame, text_column: str = "text", language_column: str = "lang",
@@ -116,8 +110,8 @@ def train(docs: DataFrame, text_column: str = "text", language_column: str = "la
     totals = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     lengths = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(
         F.sum(F.col("n") * (F.length("term") + 2)).alias("n")).collect()}
-    known = _scores(_most_frequent(words, MODEL_WORDS).collect(), languages, totals)
-    parts = _scores(_most_frequent(grams, MODEL_GRAMS).collect(), languages, lengths)
+    known = _scores(words, languages, totals, MODEL_WORDS)
+    parts = _scores(grams, languages, lengths, MODEL_GRAMS)
     words.unpersist()
     return LanguageModel(languages, *known, *parts)
 

@@ -116,18 +116,19 @@ def count_words(docs: DataFrame, text_column: str = "text") -> DataFrame:
 def untrained(counts: DataFrame) -> Model:
     """The model that gives every class its share of the corpus, whatever comes before."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    listed = counts.orderBy(F.desc("n"), "word").limit(LOCAL_WORDS).collect()
-    own = min(SHORTLIST, len(listed))
-    n = np.array([r["n"] for r in listed] + [0], np.int64)
+    listed = counts.orderBy(F.desc("n"), "word").limit(LOCAL_WORDS).toArrow()
+    words = listed["word"].to_pylist()
+    own = min(SHORTLIST, len(words))
+    n = np.append(listed["n"].to_numpy(), 0).astype(np.int64)
     classes = np.minimum(np.arange(len(n)), own)
     # As context, a word outside the shortlist is known by its ending.
-    endings = [zlib.crc32(bytes(r["word"]).strip(b".,;:!?\"'()")[-3:]) % ENDINGS for r in listed[own:]]
+    endings = [zlib.crc32(w.strip(b".,;:!?\"'()")[-3:]) % ENDINGS for w in words[own:]]
     contexts = np.concatenate([np.arange(own), own + np.array([*endings, ENDINGS], np.int64)])
     rest = int(total - n[:own].sum() + distinct - own + 1)
     share = np.append(n[:own] + 1, rest).astype(float)
     rng = np.random.default_rng(11)
     return Model(
-        {bytes(r["word"]): i for i, r in enumerate(listed)}, n, classes, contexts, int(total), int(distinct), rest,
+        {w: i for i, w in enumerate(words)}, n, classes, contexts, int(total), int(distinct), rest,
         rng.normal(0, 0.1, (own + 1, WIDTH)).astype(np.float32),
         rng.normal(0, 0.1, (2, own + ENDINGS + 2, WIDTH)).astype(np.float32),
         np.log(share / share.sum()).astype(np.float32),
@@ -213,10 +214,10 @@ def train(docs: DataFrame, model: Model, text_column: str = "text") -> Model:
             yield pd.DataFrame({"at": np.arange(len(flat)), "value": flat * seen, "weight": seen})
 
     parts = docs.select(F.col(text_column).alias("text")).mapInPandas(fit, "at int, value double, weight long")
-    means = parts.groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).toPandas()
-    if means.empty:
+    means = parts.groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).toArrow()
+    if not len(means):
         return model
-    flat = means.sort_values("at")["value"].to_numpy(np.float32)
+    flat = means.sort_by("at")["value"].to_numpy().astype(np.float32)
     cuts = np.cumsum([model.target.size, model.context.size])
     target, context, bias = np.split(flat, cuts)
     return replace(model, target=target.reshape(model.target.shape), context=context.reshape(model.context.shape), bias=bias)
