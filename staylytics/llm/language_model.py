@@ -11,9 +11,8 @@ Training is distributed too: every task trains on all texts of its partition,
 starting from the same parameters, and the results are averaged by their
 number of tokens.
 
-Scores are exact: the normaliser of a pair of context words is a matrix product
-over all classes, computed in batches when the pair first occurs and kept, since
-a bounded vocabulary has a bounded number of pairs.
+Scores are exact.  The contexts are few, and each of the two words adds its own
+part to a class's score, so the normalisers of all pairs are one matrix product.
 """
 
 from __future__ import annotations
@@ -82,7 +81,7 @@ class Model:
             words += tokens(text)
             words.append(END)
         get, unlisted = self.words.get, len(self.words)
-        rows = np.fromiter((get(w, unlisted) for w in words), np.int64, len(words))
+        rows = np.array([get(w, unlisted) for w in words], np.int64)
         return words, rows, np.array(starts, np.int64)
 
     def pairs(self, rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,10 +119,11 @@ def untrained(counts: DataFrame) -> Model:
     words = listed["word"].to_pylist()
     own = min(SHORTLIST, len(words))
     n = np.append(listed["n"].to_numpy(), 0).astype(np.int64)
-    classes = np.minimum(np.arange(len(n)), own)
+    # Two bytes a number: such rows are sorted fastest.
+    classes = np.minimum(np.arange(len(n)), own).astype(np.int16)
     # As context, a word outside the shortlist is known by its ending.
     endings = [zlib.crc32(w.strip(b".,;:!?\"'()")[-3:]) % ENDINGS for w in words[own:]]
-    contexts = np.concatenate([np.arange(own), own + np.array([*endings, ENDINGS], np.int64)])
+    contexts = np.concatenate([np.arange(own), own + np.array([*endings, ENDINGS], np.int64)]).astype(np.int16)
     rest = int(total - n[:own].sum() + distinct - own + 1)
     share = np.append(n[:own] + 1, rest).astype(float)
     rng = np.random.default_rng(11)
@@ -137,9 +137,12 @@ def untrained(counts: DataFrame) -> Model:
 
 def _summed(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """Sum of the value vectors that fall on each of ``count`` rows."""
-    width = values.shape[1]
-    cells = (rows[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(cells, values.ravel(), count * width).reshape(count, width).astype(np.float32)
+    order = rows.argsort(kind="stable")
+    ordered = rows[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    sums = np.zeros((count, values.shape[1]), np.float32)
+    sums[ordered[first]] = np.add.reduceat(values.take(order, axis=0), first, axis=0)
+    return sums
 
 
 class _Trainer:
@@ -159,8 +162,8 @@ class _Trainer:
 
     def step(self, target: np.ndarray, last: np.ndarray, second: np.ndarray) -> None:
         drawn = np.minimum(np.searchsorted(self.drawn_below, self.rng.random(NOISE)), len(self.words) - 1)
-        state = self.last[last] + self.second[second]
-        true, noise = self.words[target], self.words[drawn]
+        state = self.last.take(last, axis=0) + self.second.take(second, axis=0)
+        true, noise = self.words.take(target, axis=0), self.words[drawn]
         right = 1 / (1 + np.exp(np.einsum("ij,ij->i", state, true) - self.log_noise[target]))
         wrong = -1 / (1 + np.exp(self.log_noise[drawn] - state @ noise.T))
         back = right[:, None] * true + wrong @ noise
@@ -182,7 +185,7 @@ class _Trainer:
 
 def _training_rows(model: Model, frames: Iterator[list[str | None]]) -> Iterator[np.ndarray]:
     """(class, last, second last) of all tokens, in batches; only the last one may be short."""
-    left = np.zeros((3, 0), np.int64)
+    left = np.zeros((3, 0), np.int16)
     for texts in frames:
         for at in range(0, len(texts), TEXTS):
             _, rows, starts = model.read(texts[at : at + TEXTS])
@@ -224,32 +227,24 @@ def train(docs: DataFrame, model: Model, text_column: str = "text") -> Model:
 
 
 class Scorer:
-    """Normalised log10 probabilities of tokens."""
+    """Normalised log10 probabilities of tokens.
+
+    ``last`` and ``second`` hold what each context adds to the score of each class,
+    ``normalisers`` the log of the summed scores of all classes for every pair of contexts."""
 
     def __init__(self, model: Model):
         self.model = model
-        width = model.context.shape[1]
-        self.normalisers = np.full(width * width, np.nan, np.float32)
-
-    def normaliser(self, last: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Natural log of the summed scores of all classes after a pair of words."""
-        m, width = self.model, self.model.context.shape[1]
-        pair = last * width + second
-        missing = np.unique(pair[np.isnan(self.normalisers[pair])])
-        for at in range(0, len(missing), BATCH):
-            new = missing[at : at + BATCH]
-            scores = (m.context[0, new // width] + m.context[1, new % width]) @ m.target.T + m.bias
-            top = scores.max(axis=1)
-            self.normalisers[new] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
-        return self.normalisers[pair]
+        self.last = model.context[0] @ model.target.T + model.bias
+        self.second = model.context[1] @ model.target.T
+        tops = [scores.max(axis=1, keepdims=True).astype(float) for scores in (self.last, self.second)]
+        sums = np.exp(self.last - tops[0]) @ np.exp(self.second - tops[1]).T
+        self.normalisers = (np.log(sums) + tops[0] + tops[1].T).astype(np.float32)
 
     def class_scores(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Log10 probability of each token's class after the tokens before it in its text."""
-        m, classes = self.model, self.model.classes[rows]
-        last, second = m.pairs(rows, starts)
-        state = m.context[0, last] + m.context[1, second]
-        scores = np.einsum("ij,ij->i", state, m.target[classes]) + m.bias[classes]
-        return (scores - self.normaliser(last, second)) / np.log(10)
+        classes = self.model.classes[rows]
+        last, second = self.model.pairs(rows, starts)
+        return (self.last[last, classes] + self.second[second, classes] - self.normalisers[last, second]) / np.log(10)
 
 
 def score(docs: DataFrame, model: Model, counts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -263,9 +258,10 @@ def score(docs: DataFrame, model: Model, counts: DataFrame, id_column: str = "do
     Returns (doc_id, n_tokens, n_known, train_tokens, base_score, score)."""
     slots, own = np.log10(model.total + model.distinct + 1), len(model.bias) - 1
     columns = ["key", "doc_id", "word", "n_tokens", "n_known", "base_score", "score"]
+    scorer = Scorer(model)
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer, number = Scorer(model), TaskContext.get().partitionId() << 40
+        number = TaskContext.get().partitionId() << 40
         log_count = np.log10(model.counts + 1.0)
         for frame in frames:
             for at in range(0, len(frame), TEXTS):

@@ -172,10 +172,8 @@ def test_word_probabilities_sum_to_one(docs, texts, monkeypatch):
     counts = language_model.count_words(docs).persist()
     model = language_model.train(docs, language_model.untrained(counts))
     scorer = language_model.Scorer(model)
-    every = np.arange(51)
-    last, second = np.full(51, 3), np.full(51, 7)
     state = model.context[0, 3] + model.context[1, 7]
-    classes = np.exp(model.target @ state + model.bias - scorer.normaliser(last, second)[every])
+    classes = np.exp(model.target @ state + model.bias - scorer.normalisers[3, 7])
     assert classes.sum() == pytest.approx(1, abs=1e-4)
     own = counts.orderBy(F.desc("n"), "word").collect()[50:]
     assert sum(r["n"] + 1 for r in own) + 1 == model.rest
