@@ -51,6 +51,13 @@ def booking_current_state(spark: SparkSession, root: str) -> DataFrame:
     return P.current_state(_checked(spark, root))
 
 
+def booking_state_load(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every landing hour into a stored booking table and return the current state it holds."""
+    folder = run_folder(spark, "booking-state")
+    P.store_versions(_checked(spark, root), folder)
+    return P.stored_state(spark.read.parquet(folder))
+
+
 def _current(spark: SparkSession, root: str, fields: list[str]) -> DataFrame:
     return P.current_versions(_checked(spark, root), fields)
 

@@ -8,6 +8,7 @@ from staylytics.functions.calls import CALL_FIELDS
 from staylytics.jobs.bookings import booking_current_state
 from staylytics.plans import calls as P
 from staylytics.sources.tables import read_table
+from staylytics.workspace import run_folder
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -68,6 +69,15 @@ def call_new_segments(spark: SparkSession, root: str, run_id: str = "2024-06-10_
     return P.new_segments(call_line_parse(spark, root), run_id)
 
 
+def call_segment_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all landed call lines into a segment table partitioned by hour of the call, and return the table.
+
+    A segment that an earlier landing hour delivered is not inserted again."""
+    folder = run_folder(spark, "call-segments")
+    P.ingest_calls(_lines(spark, root), folder)
+    return P.read_segment_table(spark, folder)
+
+
 def call_booking_link(spark: SparkSession, root: str) -> DataFrame:
     """Call segments linked to bookings by the locator in the call's user data."""
     return P.booking_link(_segments(spark, root, ["asai_uui", "talktime"]), booking_current_state(spark, root))

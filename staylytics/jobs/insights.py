@@ -11,6 +11,7 @@ from staylytics.jobs import web as W
 from staylytics.plans import bookings as PB
 from staylytics.plans import feeds as PF
 from staylytics.plans import models as M
+from staylytics.workspace import run_folder
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -42,16 +43,21 @@ def hotel_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
         F.sum("r").cast("long").alias("reviews"), F.avg("rating").alias("avg_rating"))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written once, so that the stages of a model fit don't compute it again."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def booking_cancel_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Cancellation probability per current booking from its first valid version."""
     checked = PB.required_check(B.booking_doc_parse(spark, root))
-    scores = M.cancel_propensity(checked)
-    current = PB.current_state(checked).select("locator")
-    return scores.join(current, "locator", "left_semi")
+    return M.cancel_propensity(_stored(M.booking_features(checked), "booking-features"))
 
 
 def review_score_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted rating of every rated distinct review from its text."""
-    return M.review_rating_model(PF.distinct_reviews(R.review_records(spark, root)))
+    return M.review_rating_model(_stored(PF.distinct_reviews(R.review_records(spark, root)), "reviews"))
 
 

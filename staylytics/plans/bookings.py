@@ -142,46 +142,42 @@ def current_versions(checked: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 STATE_FIELDS = ["status", "hotel_id", "check_in", "check_out", "customer_id", "fare_code", "net_amount", "created_date"]
-STATE_COLUMNS = ["locator", "versions", "first_landing", "status", "hotel_id", "check_in", "check_out",
-                 "customer_id", "fare_code", "net_amount", "created_epoch"]
 
 
-def current_state(checked: DataFrame) -> DataFrame:
-    """One row per locator: the latest landed valid version wins."""
-    cur = current_versions(checked, STATE_FIELDS)
-    return cur.select(
+def _state_columns(versions: DataFrame) -> DataFrame:
+    return versions.select(
         "locator", "versions", "first_landing", "status", "hotel_id", "check_in", "check_out", "customer_id",
         "fare_code", F.col("net_amount").try_cast(MONEY).alias("net_amount"),
         epoch_seconds("created_date").alias("created_epoch"),
     )
 
 
-def merge_current_state(stored: DataFrame | None, checked_hour: DataFrame) -> DataFrame:
-    """Upsert one landing hour's checked rows into a stored state table.
-
-    The stored table keeps, per locator, the count of versions, the first
-    landing hour, the current version's position and its fields.  Merging
-    combines both by locator: counts add, the smaller first hour stays, and
-    the greater position wins, so an older version landing late never
-    overwrites a newer one.  Callers skip hours already merged."""
-    fields = [*POSITION, *STATE_FIELDS]
-    batch = current_versions(checked_hour, fields)
-    if stored is None:
-        return batch
-    both = stored.select(*batch.columns).unionByName(batch)
-    pick = F.max_by(F.struct(*[F.col(f) for f in fields]), F.struct(*[F.col(p) for p in POSITION]))
-    g = both.groupBy("locator").agg(F.sum("versions").alias("versions"), F.min("first_landing").alias("first_landing"),
-                                    pick.alias("_v"))
-    return g.select("locator", "versions", "first_landing", *[F.col(f"_v.{f}").alias(f) for f in fields])
-
-
-def state_view(merged: DataFrame) -> DataFrame:
-    """The public columns of a merged state table."""
-    return merged.select(
-        "locator", "versions", "first_landing", "status", "hotel_id", "check_in", "check_out", "customer_id",
-        "fare_code", F.col("net_amount").try_cast(MONEY).alias("net_amount"),
-        epoch_seconds("created_date").alias("created_epoch"),
-    )
+def current_state(checked: DataFrame) -> DataFrame:
+    """One row per locator: the latest landed valid version wins."""
+    return _state_columns(current_versions(checked, STATE_FIELDS))
+
+
+def store_versions(checked: DataFrame, path: str, stored: DataFrame | None = None) -> None:
+    """Merge checked rows of any landing hours into the booking table at ``path``, read as ``stored`` if it exists.
+
+    The table holds, per landed file and locator, the count of valid versions
+    and the last of them.  A file that is already merged is skipped, so merging
+    an hour again changes nothing, while a file that joins its hour late is
+    still merged.  Hours may come in any order.  One writer at a time is assumed."""
+    file = ["landing_hour", "file_name"]
+    if stored is not None:
+        checked = checked.join(stored.select(*file).distinct(), file, "left_anti")
+    last = F.max_by(F.struct(*STATE_FIELDS), "line_no").alias("last")
+    merged = checked.where("is_valid").groupBy(*file, "locator").agg(F.count(F.lit(1)).alias("versions"), last)
+    merged.select(*file, "locator", "versions", "last.*").write.mode("append").parquet(path)
+
+
+def stored_state(stored: DataFrame) -> DataFrame:
+    """Current state per locator of a table kept by ``store_versions``."""
+    last = F.max_by(F.struct(*STATE_FIELDS), F.struct("landing_hour", "file_name")).alias("last")
+    return _state_columns(stored.groupBy("locator").agg(
+        F.sum("versions").alias("versions"), F.min("landing_hour").alias("first_landing"), last,
+    ).select("locator", "versions", "first_landing", "last.*"))
 
 
 def conversions(checked: DataFrame) -> DataFrame:

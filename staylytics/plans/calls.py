@@ -154,26 +154,31 @@ def booking_link(seg: DataFrame, current_bookings: DataFrame) -> DataFrame:
                     F.coalesce("_found", F.lit(0)).alias("booking_found"), "hotel_id")
 
 
+def first_landings(parsed: DataFrame) -> DataFrame:
+    """The rows that stay when several landing hours are inserted one after another.
+
+    A key's copies of its first hour all stay, later ones do not; a NULL key
+    part never matches, so such rows stay too."""
+    first = parsed.groupBy(*[F.col(k).alias(f"_first_{k}") for k in KEY]).agg(F.min("landing_hour").alias("_first_hour"))
+    same_key = [F.col(k) == F.col(f"_first_{k}") for k in KEY]
+    return parsed.join(first, [*same_key, F.col("landing_hour") > F.col("_first_hour")], "left_anti")
+
+
 def ingest_calls(lines: DataFrame, target_path: str, target: DataFrame | None = None, null_safe: bool = False) -> None:
-    """Insert-if-absent of one landed batch into the segment table at ``target_path``.
+    """Insert-if-absent of landed lines into the segment table at ``target_path``.
 
-    The batch is parsed and given its year/month/day/hour partitions from the
+    The lines may span any number of landing hours; see ``first_landings``.
+    They are parsed and given their year/month/day/hour partitions from the
     UTC segment start.  Partitions are a function of the key, so only the
-    batch's own partitions (a handful of hours, listed on the driver) can hold
-    a match: the stored table is read with a partition filter for those hours
-    and anti-joined on the key.  New rows are appended to their partitions.
-    The first load has no target.  One writer at a time is assumed."""
-    parsed = parse_call_lines(lines).drop(*POSITION)
-    batch = parsed.withColumns(time_partitions("segstart_utc"))
+    batch's own partitions can hold a match: the stored keys are first reduced
+    to those partitions by a join, then anti-joined.  New rows are appended to
+    their partitions.  The first load has no target.  One writer at a time is
+    assumed."""
+    batch = first_landings(parse_call_lines(lines)).drop(*POSITION).withColumns(time_partitions("segstart_utc"))
     if target is not None:
-        hours = batch.select(*PARTITIONS).distinct().collect()
-        cond = F.lit(False)
-        for h in hours:
-            one = F.lit(True)
-            for p in PARTITIONS:
-                one = one & (F.col(p).isNull() if h[p] is None else F.col(p) == F.lit(h[p]))
-            cond = cond | one
-        stored = target.where(cond).select(*KEY)
+        hours = batch.select(*[F.col(p).alias(f"_{p}") for p in PARTITIONS]).distinct()
+        same_hour = [F.col(p).eqNullSafe(F.col(f"_{p}")) for p in PARTITIONS]
+        stored = target.select(*KEY, *PARTITIONS).join(hours, same_hour, "left_semi").select(*KEY)
         batch = new_rows(batch, stored, KEY, null_safe=null_safe)
     append_partitioned(batch, target_path, PARTITIONS)
 

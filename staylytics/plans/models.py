@@ -53,11 +53,12 @@ def booking_features(checked: DataFrame) -> DataFrame:
     )
 
 
-def cancel_propensity(checked: DataFrame) -> DataFrame:
-    """Probability of cancellation per locator from its first valid version,
-    a logistic regression trained on locators that are not held out."""
-    feats = booking_features(checked)
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in BOOKING_CATEGORIES]
+def cancel_propensity(feats: DataFrame) -> DataFrame:
+    """Probability of cancellation per locator from its ``booking_features``,
+    a logistic regression trained on locators that are not held out.
+
+    Every stage of the fit reads the features, so pass a stored table."""
+    idx = StringIndexer(inputCols=BOOKING_CATEGORIES, outputCols=[f"{c}_i" for c in BOOKING_CATEGORIES], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in BOOKING_CATEGORIES],
                         outputCols=[f"{c}_v" for c in BOOKING_CATEGORIES], handleInvalid="keep")
     imp = Imputer(inputCols=BOOKING_NUMBERS, outputCols=[f"{c}_f" for c in BOOKING_NUMBERS], strategy="median")
@@ -65,7 +66,7 @@ def cancel_propensity(checked: DataFrame) -> DataFrame:
                           outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
                             standardization=True, maxIter=100)
-    model = Pipeline(stages=[*idx, enc, imp, vec, lr]).fit(feats.where(~F.col("held_out")))
+    model = Pipeline(stages=[idx, enc, imp, vec, lr]).fit(feats.where(~F.col("held_out")))
     scored = model.transform(feats)
     return scored.select("locator", vector_to_array("probability")[1].alias("score"), "label", "held_out")
 

@@ -85,19 +85,13 @@ def test_amend_request_encoding(spark):
 def test_merge_by_landing_hours_equals_batch(spark, sf001, scratch_dir):
     checked = P.required_check(J.booking_doc_parse(spark, sf001))
     hours = sorted(r[0] for r in checked.select("landing_hour").distinct().collect())
-    # Four groups of hours merged newest first, then one group again, which the
-    # merged-hours guard must skip.
-    groups = [hours[i::4] for i in range(4)][::-1]
-    merged, state = set(), None
+    # Three groups of hours merged newest first, then one of them again.
+    groups = [hours[i::3] for i in range(3)][::-1]
+    path = f"{scratch_dir}/state"
     for n, group in enumerate(groups + groups[:1]):
-        todo = [h for h in group if h not in merged]
-        if not todo:
-            continue
-        step = P.merge_current_state(state, checked.where(F.col("landing_hour").isin(todo)))
-        path = f"{scratch_dir}/state-{n}"
-        step.write.parquet(path)
-        state = spark.read.parquet(path)
-        merged.update(todo)
-    got = sorted(tuple(r) for r in P.state_view(state).collect())
+        stored = spark.read.parquet(path) if n else None
+        P.store_versions(checked.where(F.col("landing_hour").isin(group)), path, stored)
+    state = P.stored_state(spark.read.parquet(path))
+    got = sorted(tuple(r) for r in state.collect())
     want = sorted(tuple(r) for r in P.current_state(checked).collect())
     assert got == want

@@ -68,3 +68,22 @@ def test_rerun_adds_nothing_and_late_rows_land_by_event_time(spark, scratch_dir)
     # Keys already stored add nothing; the NULL-key row is inserted again.
     assert again.count() == 5
     assert again.where(F.col("callid").isNull()).count() == 2
+
+
+def test_one_load_of_many_hours_equals_loading_them_in_order(spark, scratch_dir):
+    lines = spark.createDataFrame(
+        [(f"2024-05-03_0{h}", "f", i, _line(callid, f"2024-05-03 0{at}:00:00"))
+         for i, (h, callid, at) in enumerate([(5, "1", 4), (5, "1", 4), (6, "1", 4), (6, "2", 6), (7, "2", 6), (7, "", 6), (7, "3", 4)])],
+        "landing_hour string, file_name string, line_no int, line string")
+    P.ingest_calls(lines, f"{scratch_dir}/once")
+    for n, hour in enumerate(["2024-05-03_05", "2024-05-03_06", "2024-05-03_07"]):
+        stored = P.read_segment_table(spark, f"{scratch_dir}/hourly") if n else None
+        P.ingest_calls(lines.where(F.col("landing_hour") == hour), f"{scratch_dir}/hourly", stored)
+    once, hourly = (sorted(map(str, P.read_segment_table(spark, f"{scratch_dir}/{t}").collect())) for t in ("once", "hourly"))
+    assert once == hourly and len(once) == 5
+
+
+def test_segment_load_holds_every_key(spark, sf0001):
+    loaded = J.call_segment_load(spark, sf0001)
+    keys = J.call_line_parse(spark, sf0001).select(*P.KEY).distinct()
+    assert loaded.select(*P.KEY).distinct().count() == keys.count()

@@ -28,21 +28,19 @@ def test_kpis_add_up_to_sources(spark, sf001):
     assert tuple(tot) == (sess, book, rev)
 
 
-def test_cancel_propensity_quality(spark, sf001):
-    out = J.booking_cancel_propensity(spark, sf001)
-    rows = out.collect()
-    assert len(rows) == B.booking_current_state(spark, sf001).count()
+def test_cancel_propensity_quality(spark, data_dir):
+    tables = f"{data_dir}/sf0.1"
+    rows = J.booking_cancel_propensity(spark, tables).collect()
+    assert len(rows) == B.booking_current_state(spark, tables).count()
     assert all(0.0 <= r["score"] <= 1.0 for r in rows)
     held = [(r["score"], r["label"]) for r in rows if r["held_out"]]
     assert held and all(r["held_out"] == (r["locator"][-1] in "05") for r in rows)
-    if sum(y for _, y in held) >= 50:
-        assert _auc(held) >= 0.62
+    assert sum(y for _, y in held) >= 50 and _auc(held) >= 0.62
 
 
-def test_review_model_quality(spark, sf001):
-    rows = J.review_score_model(spark, sf001).collect()
+def test_review_model_quality(spark, data_dir):
+    rows = J.review_score_model(spark, f"{data_dir}/sf0.1").collect()
     held = [r for r in rows if r["held_out"]]
     assert all(0.0 <= r["predicted"] <= 10.0 for r in rows)
-    if len(held) >= 200:
-        mae = sum(abs(r["predicted"] - r["rating"]) for r in held) / len(held)
-        assert mae <= 1.5
+    mae = sum(abs(r["predicted"] - r["rating"]) for r in held) / len(held)
+    assert len(held) >= 200 and mae <= 1.5
