@@ -25,7 +25,8 @@ HELD_OUT_SUFFIXES = ["0", "5"]
 BLANK_CATEGORY = "(blank)"
 CANCELLED = "C"
 
-BOOKING_CATEGORIES = ["fare_code", "pos", "card_group", "hotel_id", "payment", "country_code", "room_type"]
+# Hotels are left out: with few cancellations each, they teach the model chance.
+BOOKING_CATEGORIES = ["fare_code", "pos", "card_group", "payment", "country_code", "room_type"]
 BOOKING_NUMBERS = ["lead_days", "nights", "room_nights", "adults", "children", "amount"]
 
 
