@@ -59,8 +59,10 @@ def _with_alarm(rows: DataFrame, bitmaps: DataFrame, bits: int) -> DataFrame:
     return rows.withColumn("_alarm", alarm).drop(*[f"_{n}{i}" for n in ("bucket", "bitmap") for i in range(HASHES)])
 
 
-def _resolved(docs: DataFrame, id_column: str, text_column: str, filter_bits: int) -> DataFrame:
-    """(_row, _id, _key, _keep, _size): every input row with the row that stays for its text."""
+def _resolved(docs: DataFrame, id_column: str, text_column: str, filter_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(_row, _id, _key, _keep, _size): every input row with the id that stays for its text.
+
+    Rows that are alone for certain and possible copies come as two tables."""
     checkpoint_root(docs.sparkSession)
     rows = docs.select(
         F.struct("*").alias("_row"),
@@ -85,7 +87,7 @@ def _resolved(docs: DataFrame, id_column: str, text_column: str, filter_bits: in
     columns = ["_row", "_id", "_key", "_keep", "_size"]
     alone = tested.where(~F.col("_alarm")).withColumns({"_keep": F.col("_id"), "_size": F.lit(1).cast("long")})
     copies = tested.where("_alarm").join(groups, "_key")
-    return alone.select(columns).unionByName(copies.select(columns))
+    return alone.select(columns), copies.select(columns)
 
 
 def copy_report(
@@ -101,7 +103,8 @@ def copy_report(
     columns of the input are ignored.
 
     Returns (doc_id, keep_id, group_size, kept, text_sha256)."""
-    return _resolved(docs, id_column, text_column, filter_bits).select(
+    alone, copies = _resolved(docs, id_column, text_column, filter_bits)
+    return alone.unionByName(copies).select(
         F.col("_id").alias("doc_id"),
         F.col("_keep").alias("keep_id"),
         F.col("_size").alias("group_size"),
@@ -113,9 +116,13 @@ def copy_report(
 def drop_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", filter_bits: int = FILTER_BITS
 ) -> DataFrame:
-    """The documents that stay, with all their columns; rules as in ``copy_report``."""
-    found = _resolved(docs, id_column, text_column, filter_bits)
-    return found.where(F.col("_id").eqNullSafe(F.col("_keep"))).select("_row.*")
+    """One document of each text, with all its columns; rules as in ``copy_report``.
+
+    Of rows that repeat the id that stays, any one with its text is kept."""
+    alone, copies = _resolved(docs, id_column, text_column, filter_bits)
+    # Of most texts a single row is left here; the exchange leaves the join before it free to split a hot text.
+    once = copies.where(F.col("_id").eqNullSafe(F.col("_keep"))).repartition("_key").dropDuplicates(["_key"])
+    return alone.unionByName(once).select("_row.*")
 
 
 #: DuckDB statement of ``copy_report`` over a view ``documents``.

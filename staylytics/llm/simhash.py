@@ -56,15 +56,17 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, print): the fingerprint of every row as a signed long."""
+    """(doc_id, text_hash, print): the fingerprint of every row as a signed long."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             prints = np.array([fingerprint(t, shingle_words) for t in frame["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "print": prints.view(np.int64)})
+            yield pd.DataFrame({
+                "doc_id": frame["doc_id"].astype("Int64"), "text_hash": frame["text_hash"], "print": prints.view(np.int64)})
 
-    slim = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return slim.mapInPandas(batches, "doc_id long, print long")
+    slim = docs.select(
+        F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
+    return slim.mapInPandas(batches, "doc_id long, text_hash long, print long")
 
 
 def _quarters(value: Column) -> list[Column]:
@@ -128,6 +130,20 @@ def linked_fingerprints(prints: DataFrame, radius: int = MAX_DISTANCE) -> DataFr
     return pairs.select("prints_a", "prints").mapInPandas(compare, "a long, b long")
 
 
+def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """(doc_id, text_hash, print, first): every row with the row that names its group, its smallest id."""
+    checkpoint_root(docs.sparkSession)
+    prints = fingerprints(docs, id_column, text_column, shingle_words).checkpoint()
+    joined = connected_components(linked_fingerprints(prints, max_distance), "a", "b")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    members = prints.groupBy("print").agg(F.min(row).alias("smallest"))
+    placed = members.join(joined.withColumnRenamed("node", "print"), "print", "left").select(
+        "print", "smallest", F.coalesce("component", "print").alias("component")
+    ).checkpoint()
+    names = placed.groupBy("component").agg(F.min("smallest").alias("first"))
+    return prints.join(placed.join(names, "component").select("print", "first").checkpoint(), "print")
+
+
 def near_copy_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -145,15 +161,25 @@ def near_copy_groups(
     result; further columns of the input are ignored.
 
     Returns (doc_id, fingerprint as 16 hex digits, component_id)."""
-    checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, id_column, text_column, shingle_words).checkpoint()
-    joined = connected_components(linked_fingerprints(prints, max_distance), "a", "b")
-    members = prints.groupBy("print").agg(F.min("doc_id").alias("smallest"))
-    placed = members.join(joined.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "smallest", F.coalesce("component", "print").alias("component")
-    ).checkpoint()
-    names = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    groups = placed.join(names, "component").select("print", "component_id").checkpoint()
-    return prints.join(groups, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+    return _grouped(docs, id_column, text_column, shingle_words, max_distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
+
+
+def drop_near_copies(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+) -> DataFrame:
+    """One document of each group of near copies, with all its columns: that with the smallest id.
+
+    Groups are those of ``near_copy_groups``.  Documents are told apart by id and
+    text, so rows that share an id or have none are dropped like others; only
+    rows equal in both stay together."""
+    rows = _grouped(docs, id_column, text_column, shingle_words, max_distance)
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    others = rows.where(~is_first).select(F.col("doc_id").alias("_other"), F.col("text_hash").alias("_other_text"))
+    same = docs[id_column].cast("long").eqNullSafe(others["_other"]) & (F.xxhash64(docs[text_column]) == others["_other_text"])
+    return docs.join(others, same, "left_anti")

@@ -52,7 +52,7 @@ def test_copies_match_the_statement(docs, texts):
     assert sorted(map(tuple, found.collect())) == sorted(db.execute(exact_dedup.COPY_REPORT_SQL).fetchall())
     kept = exact_dedup.drop_copies(docs)
     assert kept.columns == docs.columns
-    assert kept.count() == len({re.sub(r"[\x20\x09-\x0d]", "", t or "") for _, t in texts}) + 1  # the repeated row stays twice
+    assert kept.count() == len({re.sub(r"[\x20\x09-\x0d]", "", t or "") for _, t in texts})
 
 
 def test_small_filter_changes_nothing(docs):
@@ -80,6 +80,17 @@ def test_near_copies_match_all_pairs(docs, texts):
     assert Counter(map(tuple, simhash.near_copy_groups(docs).collect())) == want
 
 
+def test_one_document_of_each_group_stays(spark):
+    """Rows without an id and rows that share one are told apart by their text."""
+    rng = random.Random(6)
+    a, b, c = (words(rng, 400) for _ in range(3))
+    rows = [(3, a), (None, a + " "), (None, a.upper()), (7, a + "\n"), (7, b), (9, b + " "), (None, c), (None, c + " "), (3, c + "\t")]
+    docs = spark.createDataFrame([(i, t, t[:5]) for i, t in rows], "doc_id long, text string, _other string")
+    kept = simhash.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([(3, a), (7, b), (3, c + "\t")])
+
+
 def test_dense_fingerprints_keep_their_links(spark):
     rng = np.random.default_rng(0)
     values = np.concatenate([[1 << i for i in range(63)], rng.integers(-(1 << 62), 1 << 62, 200)]).tolist()
@@ -187,7 +198,7 @@ def test_word_probabilities_sum_to_one(docs, texts, monkeypatch):
 
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
-    for operator in (exact_dedup.copy_report, exact_dedup.drop_copies, simhash.near_copy_groups, repeated_text.remove_repeats,
+    for operator in (exact_dedup.copy_report, exact_dedup.drop_copies, simhash.near_copy_groups, simhash.drop_near_copies, repeated_text.remove_repeats,
                      sharding.shard_by_bytes, lambda d: packing.pack(d, tokenizer_file()),
                      lambda d: language_model.fit_and_score(d, d)):
         assert operator(none).count() == 0
