@@ -34,6 +34,7 @@ SEGMENT = 1 << 23
 NO_ID = -(1 << 63)
 _PLACE = np.uint64((1 << 24) - 1)
 _BASE = 0x9E3779B97F4A7C15
+_SPREAD = np.int64(0x1E3779B97F4A7C15)
 _BYTES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -76,16 +77,37 @@ def parse(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.
         yield hashes[trigger[starts]].view(np.int64), np.array(phrases, np.uint32).view(np.int32), starts + at, counts
 
 
+def _not_first(trigger: np.ndarray, phrase: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether the phrase also stands at an earlier place among these."""
+    order = np.lexsort((start, doc_id, phrase, trigger))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(trigger[order]) != 0) | (np.diff(phrase[order]) != 0)
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    later = np.zeros(len(order), bool)
+    later[order] = (doc_id[order] != doc_id[first]) | (start[order] != start[first])
+    return later
+
+
 def _phrases(docs: DataFrame) -> DataFrame:
+    """The phrases of all texts.
+
+    Phrases that repeat within a batch of texts are marked ``known``.  They need
+    no comparison, so they travel under a key of their own place instead of the
+    trigger: a passage in a third of all documents sends one row per batch to
+    the task of its trigger."""
+
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             parts = [(doc_id, *p) for doc_id, text in zip(frame["doc_id"], frame["text"]) for p in parse(text.encode("utf-8", "replace"))]
             if parts:
                 trigger, phrase, start, strings = (np.concatenate([p[i] for p in parts]) for i in range(1, 5))
                 doc_id = np.repeat([p[0] for p in parts], [len(p[1]) for p in parts])
-                yield pd.DataFrame({"trigger": trigger, "phrase": phrase, "doc_id": doc_id, "start": start, "strings": strings})
+                known = _not_first(trigger, phrase, doc_id, start)
+                trigger = np.where(known, (doc_id * _SPREAD + start) * _SPREAD, trigger)
+                yield pd.DataFrame({"trigger": trigger, "phrase": phrase, "doc_id": doc_id, "start": start, "strings": strings,
+                                    "known": known})
 
-    return docs.mapInPandas(cut, "trigger long, phrase int, doc_id long, start long, strings int")
+    return docs.mapInPandas(cut, "trigger long, phrase int, doc_id long, start long, strings int, known boolean")
 
 
 def _repeated_suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,9 +181,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     # One exchange by trigger serves both questions; rows of equal place are copies of one row.
     judged = _phrases(texts).repartition("trigger").selectExpr(
-        "*", "rank() OVER (PARTITION BY trigger, phrase ORDER BY doc_id, start) > 1 AS again",
+        "*", "known OR rank() OVER (PARTITION BY trigger, phrase ORDER BY doc_id, start) > 1 AS again",
         "min(phrase) OVER (PARTITION BY trigger) != max(phrase) OVER (PARTITION BY trigger) AS shared",
-    ).where("again OR shared").drop("phrase").checkpoint()
+    ).where("again OR shared").drop("phrase", "known").checkpoint()
     whole = judged.where("again").select("doc_id", "start", F.col("strings").cast("long").alias("strings"))
 
     open_phrases = judged.where("NOT again").groupBy("doc_id").agg(
