@@ -92,7 +92,7 @@ def _phrases(docs: DataFrame) -> DataFrame:
     """The phrases of all texts.
 
     Phrases that repeat within a batch of texts are marked ``known``.  They need
-    no comparison, so they travel under a key of their own place instead of the
+    no comparison, so they travel under a key of their document instead of the
     trigger: a passage in a third of all documents sends one row per batch to
     the task of its trigger."""
 
@@ -103,7 +103,7 @@ def _phrases(docs: DataFrame) -> DataFrame:
                 trigger, phrase, start, strings = (np.concatenate([p[i] for p in parts]) for i in range(1, 5))
                 doc_id = np.repeat([p[0] for p in parts], [len(p[1]) for p in parts])
                 known = _not_first(trigger, phrase, doc_id, start)
-                trigger = np.where(known, (doc_id * _SPREAD + start) * _SPREAD, trigger)
+                trigger, phrase = np.where(known, doc_id * _SPREAD, trigger), np.where(known, np.int32(0), phrase)
                 yield pd.DataFrame({"trigger": trigger, "phrase": phrase, "doc_id": doc_id, "start": start, "strings": strings,
                                     "known": known})
 
