@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staylytics.operators.components import bipartite_components
 from staylytics.plans import audience as P
+from staylytics.sources.keylist import read_key_list
 from staylytics.sources.tables import read_table
 from staylytics.workspace import run_folder
 
@@ -28,6 +29,12 @@ def audience_export(spark: SparkSession, root: str, date: str = EXPORT_DATE) ->
     return P.audience_export(_snapshot(spark, root), _consent(spark, root), date)
 
 
+def audience_export_for_list(spark: SparkSession, root: str, consent_file: str, date: str = EXPORT_DATE) -> DataFrame:
+    """The audience export for a consent list delivered as a headerless CSV file of customer ids."""
+    snapshot = _snapshot(spark, root)
+    return P.audience_export(snapshot, read_key_list(spark, consent_file, snapshot, P.KEY), date)
+
+
 def audience_export_distinct(spark: SparkSession, root: str, date: str = EXPORT_DATE) -> DataFrame:
     """Consenting customers of one snapshot date, once each, with their consent count."""
     day = _snapshot(spark, root).where(F.col("partition_date") == date)
@@ -69,15 +76,9 @@ def snapshot_changes(spark: SparkSession, root: str, old: str = PREVIOUS_DATE, n
 def customer_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     """Versioned loyalty and consent history built by merging every snapshot
     date in ascending order into a stored history table."""
-    snap = _snapshot(spark, root)
-    dates = sorted(r[0] for r in snap.select("partition_date").distinct().collect())
     folder = run_folder(spark, "snapshot-history")
-    history = None
-    for i, d in enumerate(dates):
-        merged = P.merge_history(history, snap.where(F.col("partition_date") == d), d)
-        merged.write.parquet(f"{folder}/v{i}")
-        history = spark.read.parquet(f"{folder}/v{i}")
-    return history.select(*P.HISTORY_COLUMNS)
+    P.store_snapshots(_snapshot(spark, root), folder)
+    return P.stored_history(spark, folder)
 
 
 def customer_web_activity(spark: SparkSession, root: str, date: str = EXPORT_DATE) -> DataFrame:

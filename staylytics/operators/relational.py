@@ -1,4 +1,4 @@
-"""Relational building blocks: projections, filters, lookups, keyed joins and
+"""Relational building blocks: filters, lookups, keyed joins and
 per-key version selection.
 
 Joins never rely on a side being small without checking it: ``sized_broadcast``
@@ -14,8 +14,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylytics.functions.text import col_, not_blank
-
 # Upper bound on the rows of a lookup table that may be broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -26,31 +24,6 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if n <= max_rows else df
 
 
-def rename_columns(df: DataFrame, mapping: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """One projection: ``keep`` columns as they are, then ``source -> target`` renames."""
-    return df.select(*[F.col(c) for c in keep], *[F.col(a).alias(b) for a, b in mapping.items()])
-
-
-def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Ordered projection from a list of names."""
-    return df.select(*names)
-
-
-def add_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Append literal columns, in the mapping's order."""
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})
-
-
-def filter_nonempty(df: DataFrame, column: str) -> DataFrame:
-    """Keep rows whose value is neither NULL nor ''."""
-    return df.where(F.col(column) != F.lit(""))
-
-
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Keep rows whose value is not NULL ('' is kept)."""
-    return df.where(F.col(column).isNotNull())
-
-
 def filter_equals(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
     """ANDed exact equalities."""
     cond = F.lit(True)
@@ -145,10 +118,6 @@ def pair_translations(df: DataFrame, keys: Sequence[str], lang_col: str, text_co
     return a.join(b, list(keys), "inner")
 
 
-def order_by_key(df: DataFrame, *keys: str) -> DataFrame:
-    return df.orderBy(*keys)
-
-
 def preview(df: DataFrame, order_by: Sequence[Column], n: int = 5, position: str = "position") -> DataFrame:
     """First ``n`` rows in an explicit order, numbered from 1.
 
@@ -171,11 +140,6 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], values:
     return agg.select(*keys, *[F.col(f"_v.{v}").alias(prefix + v) for v in values])
 
 
-def blank_to_null(c: Column | str) -> Column:
-    c = col_(c)
-    return F.when(not_blank(c), c)
-
-
 def derive_fields(df: DataFrame, expressions: Mapping[str, Column | str]) -> DataFrame:
     """Add named derived columns from a table of Column objects or SQL
     expression text; a NULL input propagates, so a missing input leaves its

@@ -9,13 +9,16 @@ is one-to-one on the key and a heavily repeated id cannot skew a task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylytics.functions.text import concat_with_placeholder, not_blank
 from staylytics.operators.relational import consent_join, key_counts
+from staylytics.sources.partitions import scan_date_partition
+from staylytics.sources.tables import read_stored
 
 KEY = "customer_id"
 AFFINITIES = [f"dem_hotel_affinity_{i}" for i in range(1, 6)]
@@ -43,7 +46,7 @@ def audience_export(snapshot: DataFrame, consent: DataFrame, date: str, dedupe:
     """Snapshot rows of ``date`` for consenting customers, packed and stamped.
 
     Without ``dedupe`` an id listed n times in the consent list gives n rows."""
-    day = snapshot.where(F.col("partition_date") == F.lit(date))
+    day = scan_date_partition(snapshot, date)
     joined = consent_join(day, consent, KEY, dedupe=dedupe)
     out = pack_affinities(joined).withColumn("export_date", F.lit(date))
     return out.select(*export_columns(snapshot.columns))
@@ -72,7 +75,7 @@ def consent_unknown_ids(snapshot: DataFrame, consent: DataFrame) -> DataFrame:
 
 
 def segment_counts(snapshot: DataFrame, consent: DataFrame, date: str) -> DataFrame:
-    day = snapshot.where(F.col("partition_date") == F.lit(date))
+    day = scan_date_partition(snapshot, date)
     pop = day.join(consent.select(KEY), KEY, "left_semi")
     return pop.groupBy("rwd_tier", "clc_stage").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -84,7 +87,7 @@ def segment_counts(snapshot: DataFrame, consent: DataFrame, date: str) -> DataFr
 def affinity_hotel_reach(snapshot: DataFrame, consent: DataFrame, date: str) -> DataFrame:
     """Customers naming each hotel among their five affinities, first-choice
     customers and consenting customers."""
-    day = snapshot.where(F.col("partition_date") == F.lit(date))
+    day = scan_date_partition(snapshot, date)
     stacked = day.select(KEY, F.explode(F.array(*[
         F.struct(F.lit(i + 1).alias("pos"), F.col(c).alias("hotel_code")) for i, c in enumerate(AFFINITIES)
     ])).alias("a")).select(KEY, "a.pos", "a.hotel_code").where(not_blank("hotel_code"))
@@ -100,10 +103,11 @@ def affinity_hotel_reach(snapshot: DataFrame, consent: DataFrame, date: str) ->
 
 def snapshot_changes(snapshot: DataFrame, old: str, new: str) -> DataFrame:
     """added / removed / changed / same per customer between two dates, with
-    the number of differing columns (NULL-safe comparison)."""
+    the number of differing columns (NULL-safe; 0.0 and -0.0 differ)."""
     cols = [c for c in snapshot.columns if c not in (KEY, "partition_date")]
-    a = snapshot.where(F.col("partition_date") == F.lit(old)).select(KEY, *[F.col(c).alias(f"o_{c}") for c in cols], F.lit(1).alias("_o"))
-    b = snapshot.where(F.col("partition_date") == F.lit(new)).select(KEY, *[F.col(c).alias(f"n_{c}") for c in cols], F.lit(1).alias("_n"))
+    snapshot = snapshot.withColumns({c: F.col(c).cast("string") for c, t in snapshot.dtypes if c in cols and t in ("double", "float")})
+    a = scan_date_partition(snapshot, old).select(KEY, *[F.col(c).alias(f"o_{c}") for c in cols], F.lit(1).alias("_o"))
+    b = scan_date_partition(snapshot, new).select(KEY, *[F.col(c).alias(f"n_{c}") for c in cols], F.lit(1).alias("_n"))
     j = a.join(b, KEY, "full_outer")
     diffs = sum((F.when(F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}")), 0).otherwise(1) for c in cols), F.lit(0))
     change = (F.when(F.col("_o").isNull(), F.lit("added")).when(F.col("_n").isNull(), F.lit("removed"))
@@ -113,38 +117,61 @@ def snapshot_changes(snapshot: DataFrame, old: str, new: str) -> DataFrame:
 
 
 HISTORY_COLUMNS = ["customer_id", "valid_from", "valid_to", "is_current", *TRACKED]
+_HISTORY_SCHEMA = ("customer_id long, valid_from string, valid_to string, rwd_tier string, rwd_points long, clc_stage string, "
+                   "con_email_optin int, con_phone_optin int, part string, is_current boolean")
 
 
-def merge_history(history: DataFrame | None, snapshot_day: DataFrame, date: str) -> DataFrame:
-    """Merge one snapshot date into a versioned history (dates in ascending order).
-
-    Current versions whose customer is absent on ``date`` or whose tracked
-    values changed are closed with valid_to = ``date``; changed and new
-    customers open a version from ``date``; unchanged ones stay open.  A date
-    not later than the latest merged date changes nothing."""
-    day = snapshot_day.select(KEY, *TRACKED)
-    if history is None:
-        return day.select(KEY, F.lit(date).alias("valid_from"), F.lit(None).cast("string").alias("valid_to"),
-                          F.lit(True).alias("is_current"), *TRACKED)
-    latest = history.agg(F.max(F.greatest("valid_from", F.coalesce("valid_to", "valid_from")))).first()[0]
-    if latest is not None and date <= latest:
-        return history
-    closed = history.where(~F.col("is_current"))
-    cur = history.where(F.col("is_current"))
-    n = day.select(KEY, *[F.col(c).alias(f"n_{c}") for c in TRACKED], F.lit(1).alias("_n"))
-    j = cur.join(n, KEY, "full_outer")
-    same = F.lit(True)
-    for c in TRACKED:
-        same = same & F.col(c).eqNullSafe(F.col(f"n_{c}"))
-    has_old = F.col("valid_from").isNotNull()
-    has_new = F.col("_n").isNotNull()
-    kept = j.where(has_old & has_new & same).select(*HISTORY_COLUMNS)
-    ended = j.where(has_old & ~(has_new & same)).select(
-        KEY, "valid_from", F.lit(date).alias("valid_to"), F.lit(False).alias("is_current"), *TRACKED)
-    opened = j.where(has_new & ~(has_old & same)).select(
-        KEY, F.lit(date).alias("valid_from"), F.lit(None).cast("string").alias("valid_to"), F.lit(True).alias("is_current"),
-        *[F.col(f"n_{c}").alias(c) for c in TRACKED])
-    return closed.select(*HISTORY_COLUMNS).unionByName(kept).unionByName(ended).unionByName(opened)
+def merge_day(current: DataFrame, snapshot_day: DataFrame, date: str) -> DataFrame:
+    """Versions that end on ``date`` and versions open after it.
+
+    A current version ends when its customer is absent on ``date`` or a tracked
+    value changed; changed and new customers open a version from ``date``."""
+    old = current.select(KEY, F.struct("valid_from", *TRACKED).alias("_old"))
+    new = snapshot_day.select(KEY, F.struct(*TRACKED).alias("_new"))
+    same = F.col("_old").isNotNull() & F.struct(*[F.col(f"_old.{c}") for c in TRACKED]).eqNullSafe(F.col("_new"))
+
+    def version(valid_from, valid_to, values: str):
+        return F.struct(valid_from.alias("valid_from"), valid_to.cast("string").alias("valid_to"),
+                        valid_to.isNull().alias("is_current"), *[F.col(f"{values}.{c}").alias(c) for c in TRACKED])
+
+    since = F.col("_old.valid_from")
+    ended = F.when(F.col("_old").isNotNull() & ~same, version(since, F.lit(date), "_old"))
+    opened = F.when(F.col("_new").isNotNull(), version(F.when(same, since).otherwise(F.lit(date)), F.lit(None), "_new"))
+    versions = old.join(new, KEY, "full_outer").select(KEY, F.explode(F.array_compact(F.array(ended, opened))).alias("v"))
+    return versions.select(KEY, "v.*").select(*HISTORY_COLUMNS)
+
+
+def _merged(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """(date, part) of every merge into a stored history, in order."""
+    steps = read_stored(spark, f"{folder}/steps", "date string, part string")
+    return sorted((r["date"], r["part"]) for r in steps.collect()) if steps is not None else []
+
+
+def store_snapshots(snapshot: DataFrame, folder: str) -> None:
+    """Merge every snapshot date later than the last merged one into the history stored in ``folder``.
+
+    A date adds a part with the versions it ends and those open after it; older
+    parts are never written again.  A part counts once its step is noted, so a
+    merge that was stopped is made anew.  One writer at a time is assumed."""
+    spark = snapshot.sparkSession
+    steps = _merged(spark, folder)
+    dates = snapshot.select("partition_date").where("partition_date IS NOT NULL").distinct()
+    for date in sorted(r[0] for r in dates.collect() if not steps or r[0] > steps[-1][0]):
+        current = stored_history(spark, folder).where("is_current")
+        part = uuid.uuid4().hex
+        merge_day(current, scan_date_partition(snapshot, date), date).write.partitionBy("is_current").parquet(
+            f"{folder}/versions/part={part}")
+        spark.range(1).select(F.lit(date).alias("date"), F.lit(part).alias("part")).write.mode("append").parquet(f"{folder}/steps")
+
+
+def stored_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of a history kept by ``store_snapshots``; only the last part's open versions are current."""
+    parts = [part for _, part in _merged(spark, folder)]
+    if not parts:
+        return spark.createDataFrame([], _HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
+    versions = spark.read.schema(_HISTORY_SCHEMA).parquet(f"{folder}/versions")
+    counts = F.col("part").isin(parts) & (~F.col("is_current") | (F.col("part") == parts[-1]))
+    return versions.where(counts).select(*HISTORY_COLUMNS)
 
 
 def customer_web_activity(hits: DataFrame, snapshot: DataFrame, date: str) -> DataFrame:
@@ -160,5 +187,5 @@ def customer_web_activity(hits: DataFrame, snapshot: DataFrame, date: str) -> Da
         F.count(F.when(F.col("page_type") == CONFIRMATION_PAGE, 1)).alias("confirmations"),
         F.max("hit_time").alias("last_hit"),
     )
-    day = snapshot.where(F.col("partition_date") == F.lit(date)).select(KEY, "rwd_tier")
+    day = scan_date_partition(snapshot, date).select(KEY, "rwd_tier")
     return g.join(day, KEY, "inner").select(KEY, "hits", "sessions", "confirmations", "last_hit", "rwd_tier")

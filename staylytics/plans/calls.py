@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staylytics.functions.calls import CALL_FIELDS, hour_of, time_partitions, valid_segment_time
 from staylytics.functions.text import not_blank
-from staylytics.operators.relational import latest_by, new_rows
+from staylytics.operators.relational import latest_by, new_rows, sized_broadcast
 from staylytics.sinks.tables import append_partitioned
 from staylytics.sources.delimited import parse_delimited
 
@@ -135,7 +135,9 @@ def new_segments(parsed: DataFrame, run_id: str) -> DataFrame:
     """Rows landed in ``run_id`` whose key is not among rows landed earlier;
     a NULL key part never matches, and copies inside the hour all stay."""
     batch = parsed.where(F.col("landing_hour") == F.lit(run_id))
-    stored = parsed.where(F.col("landing_hour") < F.lit(run_id)).select(*KEY)
+    landed = sized_broadcast(batch.select(*KEY).distinct())
+    # Earlier rows are first reduced to the hour's keys, so the history is read but not shuffled.
+    stored = parsed.where(F.col("landing_hour") < F.lit(run_id)).select(*KEY).join(landed, KEY, "left_semi")
     return new_rows(batch, stored, KEY).select(*POSITION, "callid", "segstart_utc", "duration", "anslogin")
 
 

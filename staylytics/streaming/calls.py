@@ -4,7 +4,7 @@ redelivered segment twice.
 The set of seen segment keys is the stream's state, kept as a table: each
 micro-batch picks the earliest copy of every key inside the batch, drops keys
 stored by earlier batches (anti-join on the key), and stores the rest under
-its batch id.  A replayed batch overwrites its own folder and only reads the
+its batch id and date.  A replayed batch overwrites its own folder and only reads the
 keys of earlier batches, so a restart never double counts.
 """
 
@@ -15,16 +15,11 @@ from pyspark.sql import functions as F
 
 from staylytics.functions.text import not_blank
 from staylytics.plans import calls as P
+from staylytics.sources.tables import read_stored
 from staylytics.streaming.runner import BATCH, landing_stream, run_until_done, write_batch
 
 SEEN_FIELDS = ["anslogin", "talktime"]
-
-
-def new_segments(batch_lines: DataFrame, seen: DataFrame | None) -> DataFrame:
-    seg = P.segments(P.parse_call_lines(batch_lines), SEEN_FIELDS).select(*P.KEY, *SEEN_FIELDS)
-    if seen is not None:
-        seg = seg.join(seen.select(*P.KEY), P.KEY, "left_anti")
-    return seg
+SEEN_SCHEMA = f"segstart_utc string, callid int, anslogin string, talktime int, {BATCH} long, date string"
 
 
 def agent_daily_load(segments: DataFrame) -> DataFrame:
@@ -37,19 +32,22 @@ def agent_daily_load(segments: DataFrame) -> DataFrame:
 def run_agent_load(spark: SparkSession, landing: str, schema, state: str, checkpoint: str,
                    files_per_batch: int = 50) -> DataFrame:
     """Consume landed call files; returns the per-agent daily totals."""
-    from pyspark.errors import AnalysisException
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        try:
-            seen = spark.read.parquet(state).where(F.col(BATCH) < batch_id)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            seen = None
-        write_batch(new_segments(df, seen), state, batch_id)
+        batch = P.segments(P.parse_call_lines(df), SEEN_FIELDS).select(*P.KEY, *SEEN_FIELDS).withColumn("date", F.substring("segstart_utc", 1, 10)).persist()
+        first, last = batch.agg(F.min("date"), F.max("date")).first()
+        seen = read_stored(spark, state, SEEN_SCHEMA)
+        if seen is not None:
+            # A key tells its date, so only folders of the batch's dates can hold it.
+            seen = seen.where((F.col(BATCH) < batch_id) & (F.col("date").isNull() | F.col("date").between(first, last)))
+            new = batch.join(seen.select(*P.KEY), P.KEY, "left_anti")
+        else:
+            new = batch
+        write_batch(new, state, batch_id, ["date"])
+        batch.unpersist()
 
     run_until_done(landing_stream(spark, landing, schema, files_per_batch), checkpoint, handle)
-    return agent_daily_load(spark.read.parquet(state))
+    return agent_daily_load(spark.read.schema(SEEN_SCHEMA).parquet(state))
 
 
 def run_call_ingest(spark: SparkSession, landing: str, schema, target: str, checkpoint: str,
@@ -58,16 +56,8 @@ def run_call_ingest(spark: SparkSession, landing: str, schema, target: str, chec
     insert-if-absent.  Keys are compared NULL-safely, so a batch replayed
     after a failure adds nothing it already stored; late rows go to the
     partition of their own segment time; no row is dropped for lateness."""
-    from pyspark.errors import AnalysisException
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        try:
-            stored = P.read_segment_table(spark, target)
-            stored.schema  # resolves the path now
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            stored = None
-        P.ingest_calls(df, target, stored, null_safe=True)
+        P.ingest_calls(df, target, read_stored(spark, target, P.segment_table_schema()), null_safe=True)
 
     run_until_done(landing_stream(spark, landing, schema, files_per_batch), checkpoint, handle)

@@ -9,7 +9,7 @@ exactly-once results.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +33,9 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH}={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows to its own folder, replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_path(root, batch_id))
 
 
 def run_until_done(writer, checkpoint: str, fn: Callable[[DataFrame, int], None] | None = None,

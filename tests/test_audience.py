@@ -47,17 +47,33 @@ def test_consent_listed_twice_gives_two_rows(spark):
     assert P.audience_export(snap, consent, "d", dedupe=True).count() == 1
 
 
-def test_history_versions_and_reapply(spark):
+def test_export_for_a_delivered_list(spark, sf001, scratch_dir):
+    spark.read.parquet(f"{sf001}/consent_ids.parquet").write.csv(f"{scratch_dir}/consent")
+    assert_same(J.audience_export_for_list(spark, sf001, f"{scratch_dir}/consent"), sf001, J.AUDIENCE_EXPORT_SQL)
+
+
+def test_snapshot_changes_by_hand(spark):
+    rows = [(1, "a", 0.0, None), (1, "b", -0.0, None), (2, "a", 1.5, "x"), (2, "b", 1.5, "x"), (3, "a", None, "x"), (3, "b", 2.0, None),
+            (4, "a", 1.0, "x"), (5, "b", 1.0, "x")]
+    snap = spark.createDataFrame(rows, "customer_id long, partition_date string, spend double, tier string")
+    assert sorted(map(tuple, P.snapshot_changes(snap, "a", "b").collect())) == [
+        (1, "changed", 1), (2, "same", 0), (3, "changed", 2), (4, "removed", 0), (5, "added", 0)]
+
+
+def test_history_versions_and_reapply(spark, scratch_dir):
     def day(rows):
         return spark.createDataFrame(rows, "customer_id long, rwd_tier string, rwd_points long, clc_stage string, "
                                            "con_email_optin int, con_phone_optin int")
     d1 = day([(1, "GOLD", 10, "a", 1, 0), (2, "BLUE", 1, "b", None, None)])
     d2 = day([(1, "GOLD", 10, "a", 1, 0), (3, "BLUE", 5, "c", 0, 0)])
     d3 = day([(1, "PLATINUM", 10, "a", 1, 0), (2, "BLUE", 1, "b", None, None)])
-    h = P.merge_history(None, d1, "2024-01-01")
-    h = P.merge_history(h, d2, "2024-01-02")
-    h = P.merge_history(h, d2, "2024-01-02")
-    h = P.merge_history(h, d3, "2024-01-03")
+    days = {"2024-01-01": d1, "2024-01-02": d2, "2024-01-03": d3}
+    for date in ("2024-01-01", "2024-01-02", "2024-01-02", "2024-01-03", "2024-01-01"):
+        P.store_snapshots(days[date].withColumn("partition_date", F.lit(date)), f"{scratch_dir}/history")
+    # A merge that was stopped leaves a part without a step.
+    d1.selectExpr("*", "'2024-01-04' AS valid_from", "'x' AS valid_to", "true AS is_current").write.partitionBy(
+        "is_current").parquet(f"{scratch_dir}/history/versions/part=stopped")
+    h = P.stored_history(spark, f"{scratch_dir}/history")
     got = sorted((r["customer_id"], r["valid_from"], r["valid_to"], r["is_current"], r["rwd_tier"]) for r in h.collect())
     assert got == [
         (1, "2024-01-01", "2024-01-03", False, "GOLD"),

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from staylytics.jobs import bookings as B
 from staylytics.jobs import calls as C
+from staylytics.operators.relational import derive_fields
 from staylytics.sinks.csv import write_daily_csv
+from staylytics.sinks.tables import staging_view
 from staylytics.sources.landing import scan_landing_hour
 
 
@@ -72,3 +74,15 @@ def test_amount_quartiles_within_rank_bound(spark, sf001):
         values.setdefault(r[0], []).append(r[1])
     assert set(got) == set(values)
     _check_ranks(values, got, [0.25, 0.5, 0.75])
+
+
+def test_staging_view_lasts_for_the_load(spark):
+    with staging_view(spark.range(3), "landed_ids") as name:
+        assert spark.sql(f"SELECT sum(id) FROM {name}").first()[0] == 3
+    assert not spark.catalog.tableExists("landed_ids")
+
+
+def test_derived_fields_are_null_where_an_input_is(spark):
+    stays = spark.createDataFrame([(2, 3), (None, 4)], "rooms int, nights int")
+    derived = derive_fields(stays, {"room_nights": "rooms * nights", "twice": F.col("nights") * 2})
+    assert sorted(map(tuple, derived.select("room_nights", "twice").collect()), key=str) == [(6, 6), (None, 8)]
