@@ -72,9 +72,10 @@ def parse(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.
         trigger = (lowest & _PLACE).astype(np.int64)
         starts = np.flatnonzero(np.concatenate(([True], trigger[1:] != trigger[:-1])))
         counts = np.diff(np.append(starts, len(trigger)))
-        digest = xxhash.xxh32_intdigest  # beside the 64 bits of the trigger
+        # A short line in ever new surroundings gives one trigger to very many phrases.
+        digest = xxhash.xxh3_64_intdigest
         phrases = [digest(data[a : a + n + LENGTH - 1]) for a, n in zip(starts.tolist(), counts.tolist())]
-        yield hashes[trigger[starts]].view(np.int64), np.array(phrases, np.uint32).view(np.int32), starts + at, counts
+        yield hashes[trigger[starts]].view(np.int64), np.array(phrases, np.uint64).view(np.int64), starts + at, counts
 
 
 def _not_first(trigger: np.ndarray, phrase: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -103,11 +104,11 @@ def _phrases(docs: DataFrame) -> DataFrame:
                 trigger, phrase, start, strings = (np.concatenate([p[i] for p in parts]) for i in range(1, 5))
                 doc_id = np.repeat([p[0] for p in parts], [len(p[1]) for p in parts])
                 known = _not_first(trigger, phrase, doc_id, start)
-                trigger, phrase = np.where(known, doc_id * _SPREAD, trigger), np.where(known, np.int32(0), phrase)
+                trigger, phrase = np.where(known, doc_id * _SPREAD, trigger), np.where(known, 0, phrase)
                 yield pd.DataFrame({"trigger": trigger, "phrase": phrase, "doc_id": doc_id, "start": start, "strings": strings,
                                     "known": known})
 
-    return docs.mapInPandas(cut, "trigger long, phrase int, doc_id long, start long, strings int, known boolean")
+    return docs.mapInPandas(cut, "trigger long, phrase long, doc_id long, start long, strings int, known boolean")
 
 
 def _repeated_suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -113,6 +113,13 @@ def test_repeats_match_brute_force(docs, texts):
     assert len(found) == len(texts) and {r["doc_id"]: tuple(r)[1:] for r in found} == want
 
 
+def test_phrases_with_equal_short_hashes_stay_apart(spark):
+    """The two texts, made up for the test, share a trigger and their 32-bit xxHash, but no string of 100 bytes."""
+    line = "Opening hours are from nine to five, on Sundays from ten to four; ask at the desk for a "
+    docs = spark.createDataFrame([(1, line + "401309035301"), (2, line + "043916540255")], "doc_id long, text string")
+    assert [r["n_removed"] for r in repeated_text.remove_repeats(docs).collect()] == [0, 0]
+
+
 def test_packing_places_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_str(tokenizer_file())
     tokenizer.encode_special_tokens = True
