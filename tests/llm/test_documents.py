@@ -177,6 +177,17 @@ def test_edited_items_are_found_and_others_left_alone():
         assert [h[0] for h in found[0]] == [i] and found[1:] == [[], []]
 
 
+def test_long_items_are_found_wherever_they_are_edited():
+    rng = random.Random(3)
+    items = [words(rng, 300).split() for _ in range(12)]
+    index = decontamination.LeakIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+    number = decontamination._WordNumbers(index.vocabulary)
+    for edited in (range(60), range(240, 300), range(0, 300, 5)):
+        texts = [["new" if at in edited else w for at, w in enumerate(item)] for item in items]
+        found = index.search([np.array([number[w] for w in [*words(rng, 30).split(), *t, "end"]], np.int32) for t in texts])
+        assert [[(h[0], h[2], h[3]) for h in hits] for hits in found] == [[(i, 60, 300)] for i in range(12)]
+
+
 def test_leaks_of_odd_rows(spark, docs, texts):
     items = spark.createDataFrame([(1, texts[5][1]), (2, None), (3, texts[50][1])], "item_id long, text string")
     found = docs.select("doc_id", F.explode(decontamination.leaks_in(F.col("text"), items)).alias("x")).select("doc_id", "x.*")
