@@ -59,7 +59,8 @@ def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words: Counter[str] = Counter()
             for text in texts:
                 words.update(_WORD.findall(text.lower()))
-            yield pd.DataFrame({"lang": lang, "term": list(words), "n": list(words.values())})
+            if words:
+                yield pd.DataFrame({"lang": lang, "term": list(words), "n": list(words.values())})
 
 
 def _grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,13 +78,14 @@ def _grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _scores(counts: DataFrame, languages: list[str], totals: dict[str, int], limit: int) -> tuple[dict[str, int], np.ndarray]:
     """Log10 relative frequencies, per language, of the ``limit`` most frequent terms over all languages.
 
-    A language without the term gets a tenth of one occurrence."""
+    A language without the term gets a tenth of one occurrence in the largest
+    language, so that little text is no advantage."""
     in_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
     most = counts.groupBy("term").agg(F.sum("n").alias("total"), *in_language).orderBy(F.desc("total"), "term").limit(limit)
     table = most.toArrow()
     found = np.column_stack([table[f"n{i}"].to_numpy() for i in range(len(languages))]).astype(float)
-    every = np.array([max(1, totals.get(lang, 0)) for lang in languages], dtype=float)
-    return {term: i for i, term in enumerate(table["term"].to_pylist())}, np.log10(np.maximum(found, 0.1) / every)
+    every = np.array([totals[lang] for lang in languages], dtype=float)
+    return {term: i for i, term in enumerate(table["term"].to_pylist())}, np.log10(np.maximum(found / every, 0.1 / every.max()))
 
 
 def train(docs: DataFrame, text_column: str = "text", language_column: str = "lang",
@@ -92,22 +94,25 @@ def train(docs: DataFrame, text_column: str = "text", language_column: str = "la
 
     Rows without a text or a language teach nothing.  Of a language with more
     than ``docs_per_language`` rows an even sample of about that many is read,
-    chosen by a hash of the text.  A table without labelled rows gives a model
-    that knows no language."""
+    chosen by a hash of the text.  The model knows the languages that have words
+    there, which may be none."""
     labelled = docs.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).where(
         "lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in docs.select(F.col(language_column).alias("lang")).where(
-        "lang IS NOT NULL").groupBy("lang").count().collect()}
-    languages = sorted(sizes)
-    if not languages:
-        return LanguageModel([], {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
-    share = F.create_map(*[F.lit(x) for lang in languages
+    nothing = LanguageModel([], {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return nothing
+    share = F.create_map(*[F.lit(x) for lang in sorted(sizes)
                            for x in (lang, min(1_000_000, math.ceil(1e6 * docs_per_language / sizes[lang])))])
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
     shape = "lang string, term string, n long"
     words = sample.mapInPandas(_counted, shape).groupBy("lang", "term").agg(F.sum("n").alias("n")).persist()
     grams = words.mapInPandas(_grams, shape).groupBy("lang", "term").agg(F.sum("n").alias("n"))
     totals = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    languages = sorted(totals)
+    if not languages:
+        words.unpersist()
+        return nothing
     lengths = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(
         F.sum(F.col("n") * (F.length("term") + 2)).alias("n")).collect()}
     known = _scores(words, languages, totals, MODEL_WORDS)

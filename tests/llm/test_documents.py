@@ -163,6 +163,17 @@ def test_languages_of_held_out_texts(spark, data_dir):
     assert [language_id.predict(t, model, {})[0] for t in (None, "", "12 $$", "½")] == ["und"] * 4
 
 
+def test_languages_with_little_text_win_nothing(spark, data_dir):
+    """The languages xa to xc are made up: without a text, without a word and with one short text."""
+    table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("lang", "text").limit(400)
+    few = spark.createDataFrame([("xa", None), ("xb", "12"), ("xc", "Zq vlk")], "lang string, text string")
+    model = language_id.train(table.union(few))
+    assert not {"xa", "xb"} & set(model.languages) and "xc" in model.languages
+    found = [(r["lang"], language_id.predict(r["text"], model, {})[0]) for r in table.where("length(text) > 20").collect()]
+    assert sum(a == b for a, b in found) > 0.95 * len(found)
+    assert language_id.predict("unheardof wordings brontiferous", model, {})[0] != "xc"
+
+
 def test_edited_items_are_found_and_others_left_alone():
     rng = random.Random(2)
     items = [(i, words(rng, rng.randint(10, 60))) for i in range(60)] + [(60, "too short"), (61, "")]
