@@ -20,6 +20,8 @@ from staylytics.workspace import run_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose text shows no language: null, empty or without a letter."""
     model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.language_of(F.col("text"), model)
     return docs.where(found["lang_pred"] != language_id.UNKNOWN)
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from staylytics.llm import (
     decontamination, exact_dedup, language_id, language_model, packing, repeated_text, sharding, simhash,
 )
@@ -174,6 +175,12 @@ def test_languages_with_little_text_win_nothing(spark, data_dir):
     assert language_id.predict("unheardof wordings brontiferous", model, {})[0] != "xc"
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "Some text", None), (2, "12 !", None), (3, None, None), (4, "漢", None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
 def test_edited_items_are_found_and_others_left_alone():
     rng = random.Random(2)
     items = [(i, words(rng, rng.randint(10, 60))) for i in range(60)] + [(60, "too short"), (61, "")]
