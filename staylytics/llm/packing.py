@@ -46,11 +46,14 @@ class TokenBytes(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         parsed = json.loads(tokenizer_json)
-        letters, special = _byte_of_letter(), {t["content"] for t in parsed["added_tokens"]}
-        ranks = {bytes(letters[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        letters = _byte_of_letter()
+        self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in self.special}
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
 
     def _ids(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:

@@ -123,7 +123,6 @@ def test_phrases_with_equal_short_hashes_stay_apart(spark):
 
 def test_packing_places_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_str(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     rows = packing.pack(docs, tokenizer_file(), capacity=256).collect()
     total = sum(len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for _, t in texts)
     assert sum(r["length"] for r in rows) == total
@@ -138,9 +137,8 @@ def test_packing_places_every_token_once(docs, texts):
 
 def test_tokens_are_those_of_the_vocabulary():
     tokenizer = Tokenizer.from_str(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     fast = packing.TokenBytes(tokenizer_file())
-    for text in ["", " ", "a  b \n\n c", "it's we'll", " lead", "trail ", "a\n b\t c", "ß漢 x²½ !?", "<|endoftext|>", "a \n b"]:
+    for text in ["", " ", "a  b \n\n c", "it's we'll", " lead", "trail ", "a\n b\t c", "ß漢 x²½ !?", "<|endoftext|>", "a  <|endoftext|> b", "a<|endoftext|>b c", "a \n b"]:
         assert np.frombuffer(fast.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
