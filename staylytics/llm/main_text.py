@@ -8,7 +8,12 @@ stays because other paragraphs on its path are long.
 
 Elements that declare themselves as something else than content (navigation,
 forms, adverts, comments and the like, by tag, role or class) have no say and
-are left out.  A page that marks its article has its paths there judged together.
+are left out.  A class or id alone says less, as layout wrappers are named after
+what stands beside the content: an element that holds the page's article, or
+most of its text, is judged by its paths.
+
+The paths of an article are judged together, so its short list items and table
+cells stay.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -61,18 +66,40 @@ class _Element:
     path: str
     skipped: bool
     container: str
+    inside: tuple[int, ...]
+
+
+@dataclass
+class Block:
+    """A text with its path, the article it is in, its characters in links and the numbers of the elements around it."""
+
+    path: str
+    container: str
+    text: str
+    linked: int
+    inside: tuple[int, ...]
+
+
+def _named(attributes: str) -> dict[str, str]:
+    if len(attributes) < 4:
+        return {}
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
 
 
-def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
+def _is_aside(tag: str, named: dict[str, str], inside_article: bool) -> bool:
+    """Whether tag, role or style say that an element is no content."""
     if tag in NOT_CONTENT or tag == "header" and not inside_article:
         return True
-    if tag in ("html", "body") or len(attributes) < 4:
+    if tag in ("html", "body"):
         return False
-    named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
     if "hidden" in named or named.get("aria-hidden") == "true" or named.get("role") in NOT_CONTENT_ROLES:
         return True
-    if re.search(r"display\s*:\s*none", named.get("style", "")):
-        return True
+    return bool(re.search(r"display\s*:\s*none", named.get("style", "")))
+
+
+def _has_aside_name(tag: str, named: dict[str, str], inside_article: bool) -> bool:
+    if tag in ("html", "body"):
+        return False
     for name in f"{named.get('class', '')} {named.get('id', '')}".split():
         parts = re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower().replace("_", "-").split("-")
         if parts[0] not in ("has", "with", "no", "without") and not NOT_CONTENT_NAMES.isdisjoint(parts):
@@ -82,17 +109,38 @@ def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
     return False
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, str, int]]:
-    """(path, article it is in, text, characters in links) of the page's blocks, in order."""
-    stack = [_Element("", "", False, "")]
+def blocks(page: str) -> list[Block]:
+    """The page's blocks, in order, without those in elements that are no content."""
+    asides: set[int] = set()
+    holders: set[int] = set()
+    found = list(_read(page, asides, holders))
+
+    def has_article() -> bool:
+        return any(b.container and asides.isdisjoint(b.inside) for b in found)
+
+    if asides and not has_article():
+        asides -= holders
+    if asides and not has_article():
+        sizes = Counter()
+        for block in found:
+            sizes.update(dict.fromkeys(asides.intersection(block.inside), len(block.text)))
+        whole = sum(len(b.text) for b in found)
+        asides -= {n for n, size in sizes.items() if 2 * size > whole}
+    return [b for b in found if asides.isdisjoint(b.inside)]
+
+
+def _read(page: str, asides: set[int], holders: set[int]) -> Iterator[Block]:
+    """All blocks; notes the elements that are asides by name, and those around the page's first article."""
+    stack = [_Element("", "", False, "", ())]
+    count = 0
     pieces: list[str] = []
     linked, at = 0, 0
 
-    def finished() -> Iterator[tuple[str, str, str, int]]:
+    def finished() -> Iterator[Block]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            yield place.path, place.container, text, linked
+            yield Block(place.path, place.container, text, linked, place.inside)
         pieces.clear()
         linked = 0
 
@@ -143,9 +191,20 @@ def blocks(page: str) -> Iterator[tuple[str, str, str, int]]:
         above = stack[-1]
         if match["attributes"].endswith("/>") and tag in ("svg", "path"):
             continue
-        skipped = above.skipped or _is_aside(tag, match["attributes"], bool(above.container))
+        named = {} if above.skipped else _named(match["attributes"])
+        skipped = above.skipped or _is_aside(tag, named, bool(above.container))
+        inside = above.inside
+        if tag in INLINE:
+            skipped = skipped or _has_aside_name(tag, named, bool(above.container))
+        elif not skipped:
+            count += 1
+            if _has_aside_name(tag, named, bool(above.container)):
+                asides.add(count)
+            elif tag in ARTICLE and not holders:
+                holders.update((0, *inside))
+            inside = (*inside, count)
         path = above.path if tag in INLINE else f"{above.path}/{tag}"
-        stack.append(_Element(tag, path, skipped, above.container or (path if tag in ARTICLE else "")))
+        stack.append(_Element(tag, path, skipped, above.container or (path if tag in ARTICLE else ""), inside))
     place = stack[-1]
     yield from finished()
 
@@ -156,15 +215,15 @@ def _mean(sums: dict[str, list[int]], key: str, i: int) -> float:
 
 def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The content blocks of a page, one per line."""
-    found = list(blocks(page or ""))
+    found = blocks(page or "")
     paths: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
     beside: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
     container = {}
-    for path, article, text, linked in found:
-        container[path] = article
-        for sums in (paths[path], beside[path.rpartition("/")[0]]):
-            sums[0] += max(0, len(text) - linked)
-            sums[1] += len(_PUNCTUATION.findall(text))
+    for block in found:
+        container[block.path] = block.container
+        for sums in (paths[block.path], beside[block.path.rpartition("/")[0]]):
+            sums[0] += max(0, len(block.text) - block.linked)
+            sums[1] += len(_PUNCTUATION.findall(block.text))
             sums[2] += 1
     scores = {}
     for path in paths:
@@ -175,7 +234,7 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
         best_in[container[path]] = max(best_in[container[path]], score)
     least = threshold * max(scores.values(), default=0.0)
     kept = {p for p, s in scores.items() if max(s, best_in[container[p]] / 2 if container[p] else 0) >= least}
-    return "\n".join(text for path, _, text, _ in found if path in kept)
+    return "\n".join(b.text for b in found if b.path in kept)
 
 
 def main_text_of(page: Column, threshold: float = THRESHOLD) -> Column:

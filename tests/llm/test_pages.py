@@ -26,6 +26,13 @@ def test_page_without_an_article_element():
     assert main_text.main_text(page).count("\n") == 3 and "Home" not in main_text.main_text(page)
 
 
+def test_wrappers_named_after_a_sidebar_keep_the_article():
+    aside = '<div class="sidebar"><p>Other things, many of them, and more.</p></div>'
+    for tag in ("article", "div"):
+        page = f'<body><div class="content-sidebar-wrap"><{tag}><p>{"A long sentence, for once. " * 9}</p></{tag}>{aside}</div></body>'
+        assert main_text.main_text(page) == ("A long sentence, for once. " * 9).strip()
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "<script>x"), (5, "u", "plain & simple"), (5, "u", "a" * 100_000)]
     found = main_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
