@@ -13,7 +13,8 @@ what stands beside the content: an element that holds the page's article, or
 most of its text, is judged by its paths.
 
 The paths of an article are judged together, so its short list items and table
-cells stay.
+cells stay.  On a page that marks no article, the innermost element with most of
+the text on the best path takes its place.
 """
 
 from __future__ import annotations
@@ -234,7 +235,19 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
         best_in[container[path]] = max(best_in[container[path]], score)
     least = threshold * max(scores.values(), default=0.0)
     kept = {p for p, s in scores.items() if max(s, best_in[container[p]] / 2 if container[p] else 0) >= least}
-    return "\n".join(b.text for b in found if b.path in kept)
+    around = 0 if any(container.values()) else _content_element(found, max(scores, key=scores.get, default=""))
+    return "\n".join(b.text for b in found if b.path in kept or around in b.inside and 2 * b.linked <= len(b.text))
+
+
+def _content_element(found: list[Block], path: str) -> int:
+    """The innermost element with more than half of the text on a path; 0 if there is none."""
+    sizes, whole = Counter(), 0
+    for block in found:
+        if block.path == path:
+            whole += len(block.text)
+            # The element of the block itself holds nothing beside it.
+            sizes.update(dict.fromkeys(block.inside[:-1], len(block.text)))
+    return max((n for n, size in sizes.items() if 2 * size > whole), default=0)
 
 
 def main_text_of(page: Column, threshold: float = THRESHOLD) -> Column:

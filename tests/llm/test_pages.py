@@ -33,6 +33,14 @@ def test_wrappers_named_after_a_sidebar_keep_the_article():
         assert main_text.main_text(page) == ("A long sentence, for once. " * 9).strip()
 
 
+def test_short_items_stay_without_an_article_element():
+    prose = f"<p>{'Words, and more words, in a row, of some length. ' * 6}</p>" * 3
+    items = "<ul><li>Twenty-five letters here<li>Another one of this kind</ul><table><tr><td>12 rooms</table>"
+    page = f"<body><div><ul><li><a href=a>Home</a></ul></div><div>{prose}{items}</div></body>"
+    assert main_text.main_text(page).split("\n")[3:] == ["Twenty-five letters here", "Another one of this kind", "12 rooms"]
+    assert "Home" not in main_text.main_text(page)
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "<script>x"), (5, "u", "plain & simple"), (5, "u", "a" * 100_000)]
     found = main_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
