@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.llm import decontamination, exact_dedup, language_id, language_model, main_text, packing, repeated_text, sharding, simhash, warc
+from staylytics.llm import decontamination, exact_dedup, language_id, language_model, main_text, manifest, packing, repeated_text, sharding, simhash, warc
 from staylytics.workspace import run_folder
 
 
@@ -95,3 +96,15 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages that stand earlier in the corpus."""
     return repeated_text.remove_repeats(_table(spark, root, "documents"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle manifest of all documents, and which of them still match it after texts of some were lower-cased."""
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    docs = _table(spark, root, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0,
+                     manifest.row_digest(*columns, F.translate("text", ascii_uppercase, ascii_lowercase)))
+    rows = docs.select("doc_id", "source", manifest.row_digest(*columns, "text").alias("leaf"), changed.alias("changed"))
+    proved = manifest.with_proofs(rows).withColumn("folded_root", manifest.folded_root(F.coalesce("changed", "leaf")))
+    return proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
