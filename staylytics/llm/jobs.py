@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.llm import decontamination, exact_dedup, language_id, language_model, main_text, manifest, packing, repeated_text, sharding, simhash, warc
+from staylytics.llm import decontamination, exact_dedup, language_id, language_model, main_text, manifest, packing, repeated_text, sharding, simhash, token_alignment, warc
 from staylytics.workspace import run_folder
 
 
@@ -108,3 +108,9 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
     proved = manifest.with_proofs(rows).withColumn("folded_root", manifest.folded_root(F.coalesce("changed", "leaf")))
     return proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), "folded_root",
                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut every document, and how common its token pairs are."""
+    pieces = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return token_alignment.align(_table(spark, root, "documents"), tokenizer_file(), pieces)
