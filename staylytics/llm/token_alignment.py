@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from tokenizers import Tokenizer
 from staylytics.llm.packing import _byte_of_letter
 from staylytics.workspace import run_folder
 
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 WORDS_PER_BATCH = 500_000
 CHARACTERS_AT_ONCE = 200_000
 
@@ -64,6 +65,10 @@ def _distinct(major: np.ndarray, minor: np.ndarray, weight: np.ndarray | None =
     return major[first], minor[first], np.add.reduceat(weight, first) if len(first) else weight
 
 
+def _spans(offsets: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2)
+
+
 def byte_ends(spans: np.ndarray, lengths: np.ndarray, byte_of: np.ndarray) -> np.ndarray:
     """Where each token ends, in bytes.
 
@@ -93,6 +98,9 @@ class WordAlignments(dict):
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.a_lengths = np.array([len(t) for t in self.a_bytes])
         self.b_lengths = np.array([len(t) for t in self.b_bytes])
+        # Every id as text with what follows it: first ids of a within a group, then its last, then the same for b.
+        sizes = [(len(self.a_bytes), ","), (len(self.a_bytes), "|"), (len(self.b_bytes), ","), (len(self.b_bytes), ";")]
+        self.written = np.array([f"{i}{mark}" for size, mark in sizes for i in range(size)], object)
         self.forget()
 
     def forget(self) -> None:
@@ -140,30 +148,29 @@ class WordAlignments(dict):
             left, right = self._align(words[:half]), self._align(words[half:])
             return tuple(x + y if isinstance(x, list) else np.concatenate([x, y]) for x, y in zip(left, right))
 
-        byte_of = np.r_[0, np.cumsum([len(c.encode()) for c in text])] if len(whole) > len(text) else np.arange(len(text) + 1)
-        b_spans = np.array(b["offsets"]).reshape(-1, 2) + 1
+        letters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        byte_of = np.r_[0, np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))]
+        b_spans = _spans(b["offsets"]) + 1
         b_spans[0, 0] = 0
-        a_ends = byte_ends(np.array(a.offsets), self.a_lengths[a_ids], byte_of)
+        a_ends = byte_ends(_spans(a.offsets), self.a_lengths[a_ids], byte_of)
         b_ends = byte_ends(b_spans, self.b_lengths[b_ids], byte_of)
-        cuts = np.intersect1d(a_ends, b_ends)
-        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        word_ends = byte_of[np.cumsum([len(w) + 1 for w in words])]
         word_of_group = np.searchsorted(word_ends, cuts)
         a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
 
         n_a, n_b = np.bincount(a_group, minlength=len(cuts)), np.bincount(b_group, minlength=len(cuts))
         counts = np.stack([np.bincount(word_of_group, v, len(words)) for v in (n_a, n_b, np.ones(len(cuts)), n_a * n_b)], axis=1)
-        return counts.astype(np.int64), self._texts(a.ids, b["ids"], n_a, n_b, np.bincount(word_of_group, minlength=len(words))), *self._pairs(
-            a_group, a_ids, b_group, b_ids, word_of_group, len(words))
+        texts = self._texts(a_group, a_ids, b_group, b_ids, np.cumsum(counts[:, :2].sum(axis=1)).astype(np.int64))
+        return counts.astype(np.int64), texts, *self._pairs(a_group, a_ids, b_group, b_ids, word_of_group, len(words))
 
-    @staticmethod
-    def _texts(a_ids: list[int], b_ids: list[int], n_a: np.ndarray, n_b: np.ndarray, groups: np.ndarray) -> list[str]:
-        """The groups of each word as text: ids of a, a bar, ids of b."""
-        a, b, at_a, at_b, texts = list(map(str, a_ids)), list(map(str, b_ids)), 0, 0, []
-        for i, j in zip(n_a.tolist(), n_b.tolist()):
-            texts.append(f"{','.join(a[at_a:at_a + i])}|{','.join(b[at_b:at_b + j])}")
-            at_a, at_b = at_a + i, at_b + j
-        ends = np.cumsum(groups).tolist()
-        return [";".join(texts[start:end]) for start, end in zip([0, *ends], ends)]
+    def _texts(self, a_group, a_ids, b_group, b_ids, ends: np.ndarray) -> list[str]:
+        """The groups of each word as text, ids of a before those of b; ``ends`` counts the tokens up to each word's end."""
+        a_last, b_last = np.r_[a_group[1:] != a_group[:-1], True], np.r_[b_group[1:] != b_group[:-1], True]
+        written = np.concatenate([a_ids + a_last * len(self.a_bytes), b_ids + 2 * len(self.a_bytes) + b_last * len(self.b_bytes)])
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        tokens = self.written[written[order]].tolist()
+        return ["".join(tokens[start:end]) for start, end in zip([0, *ends.tolist()], ends.tolist())]
 
     @staticmethod
     def _pairs(a_group, a_ids, b_group, b_ids, word_of_group, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -198,11 +205,11 @@ def _batch(known: WordAlignments, name: str, ids: list, texts: list[list[str]])
     counts = np.stack([np.bincount(doc, known.counts[word, i], len(texts)) for i in range(4)], axis=1).astype(np.int64)
     altered = np.bincount(doc, known.counts[word, 0] < 0, len(texts)) > 0
     counts[altered] = 0
-    hashes = ["" if not words or gone else hashlib.sha256(";".join([known.groups[known[w]] for w in words]).encode()).hexdigest()
+    hashes = ["" if not words or gone else hashlib.sha256("".join([known.groups[known[w]] for w in words])[:-1].encode()).hexdigest()
               for words, gone in zip(texts, altered)]
 
     doc, word, times = _distinct(doc[~altered[doc]], word[~altered[doc]])
-    here = np.unique(word)
+    here = np.flatnonzero(np.bincount(word))
     first = np.cumsum(known.n_pairs) - known.n_pairs
     listed = _repeat_ranges(first[here], known.n_pairs[here])
     pairs, place = np.unique(known.pairs[listed], return_inverse=True)

@@ -104,7 +104,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, tools):
 def test_words_align_as_in_their_text(tools, known, text):
     words = token_alignment.words_of(text)
     known.learn(words)
-    found = ";".join(known.groups[known[w]] for w in words)
+    found = "".join(known.groups[known[w]] for w in words)[:-1]
     if any(known.counts[known[w], 0] < 0 for w in words):
         found = ""
     assert found == ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in whole_text(tools, text))
