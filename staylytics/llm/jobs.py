@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.llm import decontamination, exact_dedup, language_id, language_model, main_text, manifest, packing, repeated_text, sharding, simhash, token_alignment, warc
+from staylytics.llm import decontamination, exact_dedup, language_id, language_model, main_text, manifest, packing, repeated_text, secrets, sharding, simhash, token_alignment, warc
 from staylytics.workspace import run_folder
 
 
@@ -114,3 +114,16 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How a byte-level and a SentencePiece vocabulary cut every document, and how common its token pairs are."""
     pieces = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     return token_alignment.align(_table(spark, root, "documents"), tokenizer_file(), pieces)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest of what the patterns find, and all spans."""
+    docs = _table(spark, root, "documents")
+    found = secrets.find_secrets(docs, secrets.fit(secrets.excerpts(docs)))
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERN_KINDS]
+    of_patterns = F.filter("spans", lambda s: s["kind"].isin(secrets.PATTERN_KINDS))
+    return found.select("doc_id", *counts, F.sha2(written(of_patterns), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
