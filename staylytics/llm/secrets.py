@@ -39,7 +39,7 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 BUCKETS = 4096
 SHORTEST = 8
 
-EXCERPTS = 6000
+EXCERPTS = 4000
 EXCERPT_LENGTH = 240
 STEPS = 120
 WINDOW = 16
@@ -208,10 +208,10 @@ def _expected(scores: np.ndarray, after: np.ndarray, mask: np.ndarray) -> tuple[
     forward, backward = np.empty_like(emit), np.ones_like(emit)
     forward[:, 0] = emit[:, 0] / emit[:, 0].sum(1, keepdims=True)
     for i in range(1, length):
-        f = (forward[:, i - 1, :, None] * move).sum(1) * emit[:, i]
+        f = np.einsum("ni,ij->nj", forward[:, i - 1], move) * emit[:, i]
         forward[:, i] = np.where(mask[:, i, None] > 0, f / f.sum(1, keepdims=True), forward[:, i - 1])
     for i in range(length - 2, -1, -1):
-        b = ((backward[:, i + 1] * emit[:, i + 1])[:, None] * move).sum(2)
+        b = np.einsum("nj,ij->ni", backward[:, i + 1] * emit[:, i + 1], move)
         backward[:, i] = np.where(mask[:, i + 1, None] > 0, b / b.sum(1, keepdims=True), 1)
     share = forward * backward
     left, right = forward[:, :-1].reshape(-1, 3), (emit * backward)[:, 1:].reshape(-1, 3)
