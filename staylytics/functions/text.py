@@ -114,3 +114,27 @@ def json_object(text: Column | str) -> tuple[Column, Column]:
     alone = F.try_variant_get(values, "$[1]", "variant").isNull()
     is_object = F.coalesce(c.rlike(r"^\s*\{") & values.isNotNull() & alone, F.lit(False))
     return F.try_variant_get(values, "$[0]", "variant"), is_object
+
+
+# A number that may stand outside a JSON text's strings, and what leads from one such number to the next.
+MAYBE_NUMBER = r"[:\[,]\s*-?[0-9]"
+NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def object_members(text: Column | str, members: str) -> tuple[Column, Column]:
+    """The named members of a text that is one JSON object, and whether it is one.
+
+    A number is read as it is written, '120.50' and not '120.5', where its
+    member is declared a string: it gets quotes before the parser sees it.
+    Of members with one name the last counts."""
+    c = col_(text)
+
+    def only_element(t: Column, fields: str) -> Column:
+        # As the only element of an array, a text can't carry anything after its first value.
+        return F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<struct<{fields}>>", STRICT_JSON)
+
+    has_numbers = c.rlike(MAYBE_NUMBER)
+    parsed = only_element(F.when(has_numbers, F.regexp_replace(c, NEXT_NUMBER, '$1"$2"')).otherwise(c), members)
+    elements = F.when(has_numbers, F.size(only_element(c, "_: string"))).otherwise(F.size(parsed))
+    return F.get(parsed, F.lit(0)), F.coalesce(c.rlike(r"^\s*\{") & (elements == 1), F.lit(False))

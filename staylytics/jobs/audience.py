@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylytics.jobs.bookings import BOOKING_PARSE_CTES, booking_current_state
+from staylytics.jobs.calls import SEGMENTS_CTE
 from staylytics.operators.components import bipartite_components
 from staylytics.plans import audience as P
+from staylytics.plans.calls import booking_references, parse_call_lines, segments
+from staylytics.sinks.csv import read_export_csv, write_export_csv
 from staylytics.sources.keylist import read_key_list
 from staylytics.sources.tables import read_table
 from staylytics.workspace import run_folder
@@ -35,6 +39,13 @@ def audience_export_for_list(spark: SparkSession, root: str, consent_file: str,
     return P.audience_export(snapshot, read_key_list(spark, consent_file, snapshot, P.KEY), date)
 
 
+def write_audience_export(spark: SparkSession, root: str, consent_file: str, folder: str, date: str = EXPORT_DATE) -> DataFrame:
+    """Write the export for a delivered consent list to ``folder``, replacing what is there, and read it back."""
+    export = audience_export_for_list(spark, root, consent_file, date)
+    write_export_csv(export, folder)
+    return read_export_csv(spark, folder, export.schema)
+
+
 def audience_export_distinct(spark: SparkSession, root: str, date: str = EXPORT_DATE) -> DataFrame:
     """Consenting customers of one snapshot date, once each, with their consent count."""
     day = _snapshot(spark, root).where(F.col("partition_date") == date)
@@ -86,6 +97,13 @@ def customer_web_activity(spark: SparkSession, root: str, date: str = EXPORT_DAT
     return P.customer_web_activity(read_table(spark, root, "web_hits"), _snapshot(spark, root), date)
 
 
+def customer_profile(spark: SparkSession, root: str, date: str = EXPORT_DATE) -> DataFrame:
+    """Loyalty, consent, bookings, web visits and calls of every customer of one snapshot date."""
+    lines = parse_call_lines(read_table(spark, root, "call_lines"))
+    return P.customer_profile(_snapshot(spark, root), _consent(spark, root), booking_current_state(spark, root),
+                              read_table(spark, root, "web_hits"), booking_references(segments(lines, ["asai_uui"])), date)
+
+
 def customer_identity_graph(spark: SparkSession, root: str) -> DataFrame:
     """Cookies and customer ids that co-occur on hits, grouped by connected components."""
     hits = read_table(spark, root, "web_hits")
@@ -175,3 +193,30 @@ SELECT k.customer_id, count(*) AS hits, count(DISTINCT CASE WHEN session_id <> '
 FROM k JOIN customer_snapshot s ON s.customer_id = k.customer_id AND s.partition_date = '2024-06-28'
 GROUP BY k.customer_id
 """
+
+CUSTOMER_PROFILE_SQL = "WITH " + BOOKING_PARSE_CTES + ", " + SEGMENTS_CTE.replace("parsed", "call_rows") + r""",
+booked AS (
+  SELECT TRY_CAST(trim(customer_id, ' ') AS BIGINT) AS customer_id, locator, status, TRY_CAST(net_amount AS DECIMAL(18,2)) AS net_amount
+  FROM cur WHERE regexp_full_match(trim(customer_id, ' '), '[0-9]+')),
+visits AS (
+  SELECT TRY_CAST(trim(customer_ref, ' ') AS BIGINT) AS customer_id, nullif(session_id, '') AS session_id, hit_time
+  FROM web_hits WHERE regexp_full_match(trim(customer_ref, ' '), '[0-9]+')),
+spoken AS (
+  SELECT customer_id, callid FROM seg JOIN booked ON locator = nullif(regexp_extract(asai_uui, 'LOC=([0-9]{12})', 1), ''))
+SELECT s.customer_id, rwd_tier, clc_stage, (s.customer_id IN (SELECT customer_id FROM consent_ids))::INTEGER AS consents,
+  (SELECT count(*) FROM booked b WHERE b.customer_id = s.customer_id AND status = 'R') AS bookings,
+  (SELECT count(*) FROM booked b WHERE b.customer_id = s.customer_id AND status = 'C') AS cancelled,
+  (SELECT coalesce(sum(net_amount), 0) FROM booked b WHERE b.customer_id = s.customer_id AND status = 'R') AS revenue,
+  (SELECT count(*) FROM visits v WHERE v.customer_id = s.customer_id) AS hits,
+  (SELECT count(DISTINCT session_id) FROM visits v WHERE v.customer_id = s.customer_id) AS sessions,
+  (SELECT max(hit_time) FROM visits v WHERE v.customer_id = s.customer_id) AS last_hit,
+  (SELECT count(DISTINCT callid) FROM spoken c WHERE c.customer_id = s.customer_id) AS calls
+FROM customer_snapshot s WHERE partition_date = '2024-06-28'
+"""
+
+# The export as it reads back from its file, where '' and NULL are both nothing.
+_TEXTS = ["golden_id", "crm_id", "con_country", "con_language", "rwd_tier", "rwd_joined", "clc_stage", "clc_last_stay", "beh_channel",
+          "dem_gender", *P.AFFINITIES]
+AUDIENCE_EXPORT_WRITE_SQL = f"""
+SELECT * REPLACE ({', '.join(f"nullif({c}, '') AS {c}" for c in _TEXTS)}) FROM ({AUDIENCE_EXPORT_SQL})
+"""

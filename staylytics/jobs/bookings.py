@@ -58,6 +58,23 @@ def booking_state_load(spark: SparkSession, root: str) -> DataFrame:
     return P.stored_state(spark.read.parquet(folder))
 
 
+def booking_state_merge(spark: SparkSession, root: str, first_run_before: str = "2024-06-15_00") -> DataFrame:
+    """Merge the feed into a stored booking table in two runs, and report what each landing hour brought.
+
+    The first run merges the hours before ``first_run_before``; the second is
+    given all hours and goes on where the first ended."""
+    folder = run_folder(spark, "booking-merge")
+    checked = _checked(spark, root)
+    P.store_versions(checked.where(F.col("landing_hour") < first_run_before), folder)
+    P.store_versions(checked, folder, spark.read.parquet(folder))
+    return P.merge_report(spark.read.parquet(folder), _docs(spark, root))
+
+
+def conversion_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Which current bookings the conversion API never got, refused, or still has to cancel."""
+    return P.reconcile(booking_current_state(spark, root), D.classify_responses(read_table(spark, root, "api_responses")))
+
+
 def _current(spark: SparkSession, root: str, fields: list[str]) -> DataFrame:
     return P.current_versions(_checked(spark, root), fields)
 
@@ -296,3 +313,35 @@ SELECT response_id, order_ref, outcome,
        WHEN outcome = 'api_error' THEN CASE WHEN json_valid(body) THEN json_extract_string(body, '$.error_msg') END END AS message
 FROM c
 """
+
+BOOKING_STATE_MERGE_SQL = "WITH " + BOOKING_PARSE_CTES + """,
+hours AS (SELECT DISTINCT landing_hour AS h FROM booking_docs),
+valid AS (SELECT *, min(landing_hour) OVER (PARTITION BY locator) AS first_landing FROM checked WHERE len(missing) = 0),
+brought AS (
+  SELECT landing_hour AS h, count(*) AS versions, count(DISTINCT CASE WHEN first_landing = landing_hour THEN locator END) AS added,
+    count(DISTINCT CASE WHEN first_landing < landing_hour THEN locator END) AS updated
+  FROM valid GROUP BY 1),
+standing AS (
+  SELECT h, locator, arg_max(struct_pack(status := status, amount := TRY_CAST(net_amount AS DECIMAL(18,2))),
+                             (landing_hour, file_name, line_no)) AS last
+  FROM hours JOIN valid ON landing_hour <= h GROUP BY ALL)
+SELECT h AS landing_hour, coalesce(any_value(versions), 0) AS versions, coalesce(any_value(added), 0) AS added,
+  coalesce(any_value(updated), 0) AS updated, count(locator) AS bookings, count(CASE WHEN last.status = 'R' THEN 1 END) AS open_bookings,
+  coalesce(sum(CASE WHEN last.status = 'R' THEN last.amount END), 0) AS open_amount
+FROM hours LEFT JOIN brought USING (h) LEFT JOIN standing USING (h) GROUP BY h
+"""
+
+CONVERSION_RECONCILIATION_SQL = "WITH " + BOOKING_PARSE_CTES + ", " + RESPONSE_OUTCOME_CTE + """,
+counted AS (
+  SELECT order_ref, count(*) FILTER (request_kind = 'replay') AS sent,
+    count(*) FILTER (request_kind = 'replay' AND outcome = 'ok') AS accepted,
+    count(*) FILTER (request_kind = 'cancel' AND outcome = 'ok') AS cancelled
+  FROM c GROUP BY order_ref),
+both_sides AS (
+  SELECT coalesce(locator, order_ref) AS order_ref, locator, status, TRY_CAST(net_amount AS DECIMAL(18,2)) AS net_amount,
+    coalesce(sent, 0) AS sent, coalesce(accepted, 0) AS accepted, coalesce(cancelled, 0) AS cancelled
+  FROM cur FULL JOIN counted ON locator = order_ref)
+SELECT * EXCLUDE (locator), CASE WHEN locator IS NULL THEN 'unknown' WHEN sent = 0 THEN 'unsent' WHEN accepted = 0 THEN 'refused'
+  WHEN status = 'C' AND cancelled = 0 THEN 'cancel_due' ELSE 'settled' END AS state
+FROM both_sides
+"""

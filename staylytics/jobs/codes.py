@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylytics.plans import codes as P
 from staylytics.sources.tables import read_table
+from staylytics.workspace import run_folder
 
 # The code table whose dictionary is refreshed by default.
 DEFAULT_CODE_TABLE = "ERRORS"
@@ -15,9 +16,11 @@ def _texts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "code_texts")
 
 
-def code_dictionary_refresh(spark: SparkSession, root: str, table_code: str = DEFAULT_CODE_TABLE) -> DataFrame:
-    """Bilingual dictionary of one code table, as written to the dictionary table."""
-    return P.code_dictionary(_texts(spark, root), table_code)
+def code_dictionary_refresh(spark: SparkSession, root: str, table_code: str = DEFAULT_CODE_TABLE,
+                            target: str = "code_dictionary") -> DataFrame:
+    """Replace the dictionary table with the bilingual dictionary of one code table, and read it back."""
+    P.refresh_code_dictionary(spark, _texts(spark, root), table_code, target, run_folder(spark, "dictionary"))
+    return spark.table(target)
 
 
 def code_translation_pairs(spark: SparkSession, root: str) -> DataFrame:

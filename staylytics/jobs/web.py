@@ -83,6 +83,11 @@ def web_traffic_report_write(spark: SparkSession, root: str, rerun_day: str = "2
     return P.tag_grains(*written)
 
 
+def order_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Web orders and revenue by the first and the last medium of the visitor's journey."""
+    return P.touch_attribution(web_hit_normalize(spark, root))
+
+
 # --- reference SQL -----------------------------------------------------------
 
 # Normalized hits, hit facts and both session grains as DuckDB common table
@@ -410,3 +415,22 @@ SELECT field, search_string, count(*) AS rules,
   count(DISTINCT replace_string) + max(CASE WHEN replace_string IS NULL THEN 1 ELSE 0 END) > 1 AS conflict
 FROM rewrite_rules GROUP BY field, search_string HAVING count(*) > 1
 """
+
+ORDER_TOUCH_ATTRIBUTION_SQL = "WITH " + HIT_FACTS_CTES + """,
+touched AS (
+  SELECT cookie, hit_time, page_type, conversion_id, coalesce(price_eur, 0) AS price,
+    nullif(CASE WHEN coalesce(p, '') <> '' THEN 'sem' ELSE medium END, '') AS medium
+  FROM norm_p WHERE cookie IS NOT NULL),
+orders AS (
+  SELECT * FROM touched WHERE page_type = 'reserva | funnel-confirmacion' AND conversion_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY conversion_id ORDER BY hit_time, cookie, price DESC) = 1),
+credited AS (
+  SELECT o.conversion_id, any_value(o.price) AS price,
+    arg_min(t.medium, (t.hit_time, -t.place)) AS first_medium, arg_max(t.medium, (t.hit_time, t.place)) AS last_medium
+  FROM orders o LEFT JOIN (SELECT *, dense_rank() OVER (ORDER BY medium) AS place FROM touched WHERE medium IS NOT NULL) t
+    ON o.cookie = t.cookie AND t.hit_time <= o.hit_time
+  GROUP BY o.conversion_id)
+SELECT medium, sum(f) AS first_orders, sum(f * price) AS first_revenue, sum(1 - f) AS last_orders, sum((1 - f) * price) AS last_revenue
+FROM (SELECT first_medium AS medium, 1 AS f, price FROM credited UNION ALL SELECT last_medium, 0, price FROM credited)
+GROUP BY medium
+"""

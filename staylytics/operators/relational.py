@@ -95,15 +95,14 @@ def repeat_rows(df: DataFrame, count_col: str, at_once: int = COPIES_AT_ONCE) ->
     return lists.withColumn("_copy", F.explode(copies)).drop("_copy", "_list", count_col)
 
 
-def new_rows(batch: DataFrame, target_keys: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
+def new_rows(batch: DataFrame, target_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Batch rows whose key is not yet in the target (insert-if-absent).
 
-    A NULL key part never matches unless ``null_safe``; duplicates within the
-    batch are all kept."""
+    A NULL key part never matches; duplicates within the batch are all kept."""
     tk = target_keys.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
     cond = None
     for k in keys:
-        c = batch[k].eqNullSafe(tk[f"_t_{k}"]) if null_safe else batch[k] == tk[f"_t_{k}"]
+        c = batch[k] == tk[f"_t_{k}"]
         cond = c if cond is None else cond & c
     return batch.join(tk, cond, "left_anti")
 

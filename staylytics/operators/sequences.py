@@ -77,3 +77,21 @@ def consecutive_pairs(df: DataFrame, keys: Sequence[str], ts: str, value: str, b
     repeats = inst.where(F.col("_n") > 1).select(*keys, F.col("_v").alias("from_value"), F.col("_v").alias("to_value"),
                                                  (F.col("_n") - 1).cast("long").alias("n"))
     return into.unionByName(repeats)
+
+
+def latest_before(moments: DataFrame, events: DataFrame, key: str, ts: str, value: str, bucket_seconds: int = 3600) -> DataFrame:
+    """(key, ts, value) for each distinct moment: the value of the key's latest event at or before it.
+
+    Of several events at one time the greatest value counts; a moment before
+    the key's first event has none.  Events with a NULL value are ignored."""
+    told = events.where(F.col(value).isNotNull()).select(key, ts, F.col(value).alias("_v"), F.lit(False).alias("_asked"))
+    asked = moments.select(key, ts, F.lit(None).cast("string").alias("_v"), F.lit(True).alias("_asked"))
+    inst = told.unionByName(asked).groupBy(key, ts).agg(F.max("_v").alias("_v"), F.max("_asked").alias("_asked")) \
+        .withColumn("_b", F.floor(micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long"))
+    in_bucket = Window.partitionBy(key, "_b").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = inst.withColumn("_last", F.last("_v", ignorenulls=True).over(in_bucket)).where("_asked")
+    ends = inst.where("_v IS NOT NULL").groupBy(key, "_b").agg(F.max_by("_v", ts).alias("_end"))
+    by_bucket = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = local.select(key, "_b").distinct().join(ends, [key, "_b"], "full_outer") \
+        .withColumn("_carry", F.last("_end", ignorenulls=True).over(by_bucket)).select(key, "_b", "_carry")
+    return local.join(carried, [key, "_b"], "left").select(key, ts, F.coalesce("_last", "_carry").alias(value))

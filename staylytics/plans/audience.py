@@ -12,10 +12,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylytics.functions.text import concat_with_placeholder, not_blank
+from staylytics.functions.text import concat_with_placeholder, not_blank, nullif_blank
 from staylytics.operators.relational import consent_join, key_counts
 from staylytics.sources.partitions import scan_date_partition
 from staylytics.sources.tables import read_stored
@@ -189,3 +189,37 @@ def customer_web_activity(hits: DataFrame, snapshot: DataFrame, date: str) -> Da
     )
     day = scan_date_partition(snapshot, date).select(KEY, "rwd_tier")
     return g.join(day, KEY, "inner").select(KEY, "hits", "sessions", "confirmations", "last_hit", "rwd_tier")
+
+
+def named_customer(text: str) -> Column:
+    """The customer id that a text of digits names, surrounding spaces aside; otherwise NULL."""
+    digits = F.trim(F.col(text))
+    return F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint"))
+
+
+def customer_profile(snapshot: DataFrame, consent: DataFrame, bookings: DataFrame, hits: DataFrame, calls: DataFrame,
+                     date: str) -> DataFrame:
+    """Every customer of ``date`` with consent, bookings, web visits and calls; counts are 0 without any.
+
+    ``bookings`` is the current state per locator; ``calls`` holds call segments
+    with the ``locator`` they refer to.  Each source is summed up per customer
+    before it meets the snapshot, so a customer with very many rows costs one."""
+    booked = bookings.select(named_customer("customer_id").alias(KEY), "locator", "status", "net_amount").where(F.col(KEY).isNotNull())
+    is_open = F.col("status") == "R"
+    stays = booked.groupBy(KEY).agg(F.count(F.when(is_open, 1)).alias("bookings"), F.count(F.when(F.col("status") == "C", 1)).alias("cancelled"),
+                                    F.sum(F.when(is_open, F.col("net_amount"))).alias("revenue"))
+    visits = hits.select(named_customer("customer_ref").alias(KEY), "session_id", "hit_time").where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("hits"), F.countDistinct(nullif_blank("session_id")).alias("sessions"), F.max("hit_time").alias("last_hit"))
+    spoken = calls.select("locator", "callid").distinct().join(booked.select("locator", KEY), "locator").groupBy(KEY).agg(
+        F.countDistinct("callid").alias("calls"))
+    consenting = consent.select(KEY).distinct().withColumn("consents", F.lit(1))
+    joined = scan_date_partition(snapshot, date).select(KEY, "rwd_tier", "clc_stage")
+    for side in (consenting, stays, visits, spoken):
+        joined = joined.join(side, KEY, "left")
+
+    def count(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).alias(name)
+
+    return joined.select(KEY, "rwd_tier", "clc_stage", count("consents"), count("bookings"), count("cancelled"),
+                         F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+                         count("hits"), count("sessions"), "last_hit", count("calls"))

@@ -2,9 +2,8 @@
 required-field check -> current state per locator, conversion parameters,
 request URLs, audit payloads and stay, revenue, rate and tax views.
 
-Documents are parsed once into Spark's VARIANT type; fields are read from it
-with ``try_variant_get``, so a scalar of any JSON type comes back as its text
-and a malformed line becomes a row with only ``corrupt`` set.  Per-locator
+Documents are parsed once; a scalar of any JSON type comes back as its text,
+as it was written, and a malformed line becomes a row with only ``corrupt`` set.  Per-locator
 state is one sorted aggregation, combined before the shuffle, with ``max_by`` over the landing position.
 """
 
@@ -12,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylytics.functions.text import (
-    DECIMAL_TEXT, form_encode, json_object, not_blank, shortest_double_text, to_int_strict, to_iso_date,
+    DECIMAL_TEXT, form_encode, not_blank, object_members, shortest_double_text, to_int_strict, to_iso_date,
 )
 from staylytics.functions.time import micros_between
 
@@ -71,17 +70,18 @@ def parse_booking_docs(docs: DataFrame, keep_doc: bool = False) -> DataFrame:
     """One row per non-blank line; members as text, rate and tax lists as
     structs, and ``corrupt`` holding the line when it is not one JSON object.
     With ``keep_doc`` the line itself stays as ``doc``."""
-    v, is_obj = json_object("doc")
+    members = ", ".join([*[f"{k}: string" for k, _ in DOC_FIELDS], f"grupoValoracionDiaria: {DAILY_RATES_TYPE}", f"grupoTasas: {TAXES_TYPE}"])
+    v, is_obj = object_members("doc", members)
     src = docs.where(~F.col("doc").rlike(r"^\s*$")).select(*POSITION, "doc", v.alias("_v"), is_obj.alias("_ok"))
 
-    def member(path: str, dtype: str) -> Column:
-        return F.when(F.col("_ok"), F.try_variant_get(F.col("_v"), f"$.{path}", dtype))
+    def member(name: str) -> Column:
+        return F.when(F.col("_ok"), F.col(f"_v.{name}"))
 
     return src.select(
         *POSITION,
-        *[member(k, "string").alias(c) for k, c in DOC_FIELDS],
-        member("grupoValoracionDiaria", DAILY_RATES_TYPE).alias("daily_rates"),
-        member("grupoTasas", TAXES_TYPE).alias("taxes"),
+        *[member(k).alias(c) for k, c in DOC_FIELDS],
+        member("grupoValoracionDiaria").alias("daily_rates"),
+        member("grupoTasas").alias("taxes"),
         F.when(~F.col("_ok"), F.col("doc")).alias("corrupt"),
         *["doc"] * keep_doc,
     )
@@ -180,6 +180,54 @@ def stored_state(stored: DataFrame) -> DataFrame:
     ).select("locator", "versions", "first_landing", "last.*"))
 
 
+def merge_report(stored: DataFrame, hours: DataFrame) -> DataFrame:
+    """What each landing hour brought to a table kept by ``store_versions``, and what stood in it afterwards.
+
+    Hours merge in ascending order, so an hour's last version of a locator is
+    the table's.  Each hour adds its change to the totals before it; ``hours``
+    names those without valid rows too."""
+    last = F.max_by(F.struct("status", F.col("net_amount").try_cast(MONEY).alias("amount")), "file_name").alias("_last")
+    merged = stored.groupBy("landing_hour", "locator").agg(F.sum("versions").alias("versions"), last)
+    is_open = F.coalesce(F.col("_last.status") == "R", F.lit(False))
+    now = merged.withColumns({"_open": is_open.cast("int"), "_amount": F.when(is_open, F.col("_last.amount"))})
+    before = Window.partitionBy("locator").orderBy("landing_hour")
+
+    def change(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)) - F.coalesce(F.lag(name).over(before), F.lit(0))
+
+    steps = now.select("landing_hour", "versions", F.lag("versions").over(before).isNull().cast("int").alias("_new"),
+                       change("_open").alias("_open"), change("_amount").alias("_amount"))
+    brought = steps.groupBy("landing_hour").agg(
+        F.sum("versions").alias("versions"), F.sum("_new").alias("added"), F.sum(1 - F.col("_new")).alias("updated"),
+        F.sum("_open").alias("_open"), F.sum("_amount").alias("_amount"))
+    so_far = Window.orderBy("landing_hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def standing(name: str) -> Column:
+        return F.coalesce(F.sum(name).over(so_far), F.lit(0))
+
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("versions", "added", "updated")]
+    return hours.select("landing_hour").distinct().join(brought, "landing_hour", "left").select(
+        "landing_hour", *counts, standing("added").alias("bookings"), standing("_open").alias("open_bookings"),
+        standing("_amount").cast("decimal(28,2)").alias("open_amount"))
+
+
+def reconcile(state: DataFrame, replies: DataFrame) -> DataFrame:
+    """Current bookings and the conversion API's classified replies, matched from both sides.
+
+    An order is 'unknown' here, 'unsent', 'refused' whenever sent, 'cancel_due'
+    when cancelled here only, or else 'settled'."""
+    is_replay, is_ok = F.col("request_kind") == "replay", F.col("outcome") == "ok"
+    answered = replies.groupBy("order_ref").agg(
+        F.count(F.when(is_replay, 1)).alias("sent"), F.count(F.when(is_replay & is_ok, 1)).alias("accepted"),
+        F.count(F.when((F.col("request_kind") == "cancel") & is_ok, 1)).alias("cancelled"))
+    booked = state.select(F.col("locator").alias("order_ref"), "status", "net_amount", F.lit(True).alias("_booked"))
+    counts = {c: F.coalesce(c, F.lit(0)) for c in ("sent", "accepted", "cancelled")}
+    verdict = (F.when(F.col("_booked").isNull(), "unknown").when(F.col("sent") == 0, "unsent").when(F.col("accepted") == 0, "refused")
+               .when((F.col("status") == "C") & (F.col("cancelled") == 0), "cancel_due").otherwise("settled"))
+    return booked.join(answered, "order_ref", "full_outer").withColumns(counts).select(
+        "order_ref", "status", "net_amount", *counts, verdict.alias("state"))
+
+
 def conversions(checked: DataFrame) -> DataFrame:
     """The conversion parameters of every valid row (no status filter, no de-duplication)."""
     valid = checked.where("is_valid")

@@ -141,11 +141,15 @@ def new_segments(parsed: DataFrame, run_id: str) -> DataFrame:
     return new_rows(batch, stored, KEY).select(*POSITION, "callid", "segstart_utc", "duration", "anslogin")
 
 
+def booking_references(seg: DataFrame) -> DataFrame:
+    """Segments whose user data carries a booking locator, with the ``locator``."""
+    loc = F.regexp_extract(F.col("asai_uui"), LOCATOR_IN_UUI, 1)
+    return seg.withColumn("locator", F.when(loc != F.lit(""), loc)).where(F.col("locator").isNotNull())
+
+
 def booking_link(seg: DataFrame, current_bookings: DataFrame) -> DataFrame:
     """Segments that carry a booking locator, per locator, with the booking's hotel."""
-    loc = F.regexp_extract(F.col("asai_uui"), LOCATOR_IN_UUI, 1)
-    refs = seg.select(F.when(loc != F.lit(""), loc).alias("locator"), "callid", "talktime").where(F.col("locator").isNotNull())
-    g = refs.groupBy("locator").agg(
+    g = booking_references(seg).groupBy("locator").agg(
         F.count(F.lit(1)).alias("segments"),
         F.countDistinct("callid").alias("calls"),
         F.coalesce(F.sum("talktime"), F.lit(0)).cast("long").alias("talk_seconds"),
@@ -166,23 +170,29 @@ def first_landings(parsed: DataFrame) -> DataFrame:
     return parsed.join(first, [*same_key, F.col("landing_hour") > F.col("_first_hour")], "left_anti")
 
 
-def ingest_calls(lines: DataFrame, target_path: str, target: DataFrame | None = None, null_safe: bool = False) -> None:
-    """Insert-if-absent of landed lines into the segment table at ``target_path``.
+def rows_to_insert(lines: DataFrame, target: DataFrame | None = None) -> DataFrame:
+    """The segments of landed lines that the segment table ``target`` lacks, with their partitions.
 
     The lines may span any number of landing hours; see ``first_landings``.
     They are parsed and given their year/month/day/hour partitions from the
     UTC segment start.  Partitions are a function of the key, so only the
     batch's own partitions can hold a match: the stored keys are first reduced
-    to those partitions by a join, then anti-joined.  New rows are appended to
-    their partitions.  The first load has no target.  One writer at a time is
-    assumed."""
+    to those partitions by a join, then anti-joined.  The first load has no
+    target."""
     batch = first_landings(parse_call_lines(lines)).drop(*POSITION).withColumns(time_partitions("segstart_utc"))
     if target is not None:
         hours = batch.select(*[F.col(p).alias(f"_{p}") for p in PARTITIONS]).distinct()
         same_hour = [F.col(p).eqNullSafe(F.col(f"_{p}")) for p in PARTITIONS]
         stored = target.select(*KEY, *PARTITIONS).join(hours, same_hour, "left_semi").select(*KEY)
-        batch = new_rows(batch, stored, KEY, null_safe=null_safe)
-    append_partitioned(batch, target_path, PARTITIONS)
+        batch = new_rows(batch, stored, KEY)
+    return batch
+
+
+def ingest_calls(lines: DataFrame, target_path: str, target: DataFrame | None = None) -> None:
+    """Insert-if-absent of landed lines into the segment table at ``target_path``, read as ``target`` if it exists.
+
+    New rows are appended to their partitions.  One writer at a time is assumed."""
+    append_partitioned(rows_to_insert(lines, target), target_path, PARTITIONS)
 
 
 def segment_table_schema() -> "StructType":

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from staylytics.operators.relational import filter_equals, pair_translations
-from staylytics.sinks.tables import ensure_table, overwrite_table
+from staylytics.sinks.tables import ensure_table, replace_table
 
 SPANISH, ENGLISH = "S", "E"
 # Widths of the dictionary's fixed-width columns.
@@ -47,13 +47,12 @@ def code_dictionary(texts: DataFrame, table_code: str) -> DataFrame:
     ).orderBy("code")
 
 
-def refresh_code_dictionary(spark: SparkSession, texts: DataFrame, table_code: str, target: str) -> None:
-    """Create the dictionary table if absent and replace its whole content
-    (columns matched by position)."""
-    ensure_table(spark, target, DICTIONARY_SCHEMA, comments={
+def refresh_code_dictionary(spark: SparkSession, texts: DataFrame, table_code: str, target: str, folder: str) -> None:
+    """Create the dictionary table if absent and replace its whole content, kept below ``folder``."""
+    ensure_table(spark, target, DICTIONARY_SCHEMA, location=f"{folder}/empty", comments={
         "code": "Code, at most 10 characters", "es_description": "Spanish text, at most 100 characters",
         "en_description": "English text, at most 100 characters"})
-    overwrite_table(code_dictionary(texts, table_code), target)
+    replace_table(code_dictionary(texts, table_code), target, folder)
 
 
 def dictionary_gaps(texts: DataFrame) -> DataFrame:

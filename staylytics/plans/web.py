@@ -12,12 +12,13 @@ then the report on its dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylytics.functions import web as W
-from staylytics.functions.text import first_nonblank
+from staylytics.functions.text import first_nonblank, not_blank, nullif_blank
 from staylytics.operators.relational import lookup_replace
+from staylytics.operators.sequences import latest_before
 
 MONEY = "decimal(18,2)"
 
@@ -165,3 +166,31 @@ def tag_grains(all_report: DataFrame, hotel_report: DataFrame) -> DataFrame:
     a = all_report.withColumn("grain", F.lit("all")).withColumn("hotel_code", F.lit(None).cast("string"))
     h = hotel_report.withColumn("grain", F.lit("hotel"))
     return a.select(*BACKFILL_COLUMNS).unionByName(h.select(*BACKFILL_COLUMNS))
+
+
+def touch_attribution(hits: DataFrame) -> DataFrame:
+    """Orders and revenue by the first and by the last medium of the visitor's journey.
+
+    ``hits`` are normalized.  An order is a conversion id on confirmation hits,
+    at its earliest hit; its touches are the visitor's hits with a medium up to
+    then, across sessions and days.  Orders without one count under NULL."""
+    medium, _ = W.paid_search("url", "medium", "source")
+    seen = hits.where(F.col("cookie").isNotNull())
+    touches = seen.select("cookie", "hit_time", nullif_blank(medium).alias("medium")).where(F.col("medium").isNotNull()) \
+        .groupBy("cookie", "hit_time").agg(F.max("medium").alias("medium"))
+    price = F.coalesce("price_eur", F.lit(0).cast(MONEY))
+    orders = seen.where((F.col("page_type") == W.CONFIRMATION_PAGE) & not_blank("conversion_id")).groupBy("conversion_id").agg(
+        F.min(F.struct("hit_time", "cookie", (-price).alias("debit"))).alias("_o")
+    ).select("_o.cookie", "_o.hit_time", (-F.col("_o.debit")).alias("revenue"))
+    first = touches.groupBy("cookie").agg(F.min(F.struct("hit_time", "medium")).alias("_first"))
+    last = latest_before(orders.select("cookie", "hit_time").distinct(), touches, "cookie", "hit_time", "medium")
+    credited = orders.join(last, ["cookie", "hit_time"], "left").join(first, "cookie", "left").select("revenue", F.explode(F.array(
+        F.struct(F.lit(1).alias("first"), F.when(F.col("_first.hit_time") <= F.col("hit_time"), F.col("_first.medium")).alias("medium")),
+        F.struct(F.lit(0).alias("first"), F.col("medium")))).alias("_t")).select("revenue", "_t.*")
+
+    def total(first: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("first") == first, F.col("revenue"))), F.lit(0)).cast("decimal(28,2)")
+
+    return credited.groupBy("medium").agg(
+        F.count(F.when(F.col("first") == 1, 1)).alias("first_orders"), total(1).alias("first_revenue"),
+        F.count(F.when(F.col("first") == 0, 1)).alias("last_orders"), total(0).alias("last_revenue"))

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-#: Text comes back as it was written, '' apart from NULL.
-DAILY = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Text comes back as it was written: case, white space, quotes and line breaks stay.
+AS_WRITTEN = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: NULL is written as nothing and '' as a pair of quotes; a reader told of another mark for NULL keeps them apart.
+NO_TEXT = "\x00"
+#: The export's fields end at semicolons, and NULL and '' are both written as nothing.
+EXPORT = {**AS_WRITTEN, "sep": ";"}
 
 
 def write_daily_csv(df: DataFrame, root: str, days: Iterable[str], column: str = "partition_date") -> None:
@@ -27,23 +31,27 @@ def write_daily_csv(df: DataFrame, root: str, days: Iterable[str], column: str =
     rows = Observation()
     counts = [F.count(F.when(F.col(column) == day, 1)).alias(day) for day in days]
     (df.observe(rows, *counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .options(**DAILY).partitionBy(column).csv(root))
+       .options(**AS_WRITTEN).partitionBy(column).csv(root))
     empty = df.sparkSession.createDataFrame([], df.drop(column).schema)
     for day in days:
         if not rows.get[day]:
-            empty.write.mode("overwrite").options(**DAILY).csv(f"{root.rstrip('/')}/{column}={day}")
+            empty.write.mode("overwrite").options(**AS_WRITTEN).csv(f"{root.rstrip('/')}/{column}={day}")
 
 
 def read_daily_csv(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All days written by ``write_daily_csv``."""
-    return spark.read.schema(schema).options(**DAILY, multiLine=True).csv(root).select(schema.names)
+    """All days written by ``write_daily_csv``; '' stays apart from NULL."""
+    return spark.read.schema(schema).options(**AS_WRITTEN, multiLine=True, nullValue=NO_TEXT).csv(root).select(schema.names)
 
 
 def write_export_csv(df: DataFrame, path: str) -> None:
     """';'-separated CSV with header, overwriting ``path``; NULL and '' are
-    both written as an empty field."""
-    (df.write.mode("overwrite").option("sep", ";").option("header", True)
-       .option("emptyValue", "").option("nullValue", "").csv(path))
+    both written as an empty field, any other value so that it reads back."""
+    df.write.mode("overwrite").options(**EXPORT, emptyValue="", nullValue="").csv(path)
+
+
+def read_export_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """An export written by ``write_export_csv``; an empty field is NULL."""
+    return spark.read.schema(schema).options(**EXPORT, multiLine=True).csv(path)
 
 
 def csv_field(c) -> F.Column:

@@ -4,9 +4,11 @@ partitioned appends and positional full refreshes."""
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -51,6 +53,16 @@ def append_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
        .partitionBy(*partition_by).parquet(path))
 
 
-def overwrite_table(df: DataFrame, name: str) -> None:
-    """Full refresh of a catalog table; columns match by position."""
-    df.write.insertInto(name, overwrite=True)
+def replace_table(df: DataFrame, name: str, folder: str) -> None:
+    """Give a catalog table a wholly new content; columns match by position.
+
+    The rows are written to a folder of their own below ``folder``, and then
+    the table is pointed to it.  Whoever reads the table meanwhile sees the old
+    rows or the new ones, never a part, and a write that fails changes nothing.
+    Folders of earlier contents stay for such readers."""
+    spark = df.sparkSession
+    schema = spark.table(name).schema
+    version = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.select(*[F.col(f"`{old}`").cast(f.dataType).alias(f.name) for old, f in zip(df.columns, schema, strict=True)]).write.parquet(version)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(name)

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from staylytics.functions.text import not_blank
 from staylytics.plans import calls as P
 from staylytics.sources.tables import read_stored
-from staylytics.streaming.runner import BATCH, landing_stream, run_until_done, write_batch
+from staylytics.streaming.runner import BATCH, commit_batch, committed_batches, landing_stream, run_until_done, write_batch
 
 SEEN_FIELDS = ["anslogin", "talktime"]
 SEEN_SCHEMA = f"segstart_utc string, callid int, anslogin string, talktime int, {BATCH} long, date string"
@@ -50,14 +51,36 @@ def run_agent_load(spark: SparkSession, landing: str, schema, state: str, checkp
     return agent_daily_load(spark.read.schema(SEEN_SCHEMA).parquet(state))
 
 
+def stored_segments(spark: SparkSession, target: str) -> DataFrame | None:
+    """The segment table that ``run_call_ingest`` keeps, or None before its first batch is committed.
+
+    A batch that is being written, or whose writing was stopped, is not part of it."""
+    batches = committed_batches(spark, target)
+    if not batches:
+        return None
+    schema = P.segment_table_schema()
+    stored = spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(target)
+    return stored.where(F.col(BATCH).isin(batches)).select(schema.names)
+
+
 def run_call_ingest(spark: SparkSession, landing: str, schema, target: str, checkpoint: str,
-                    files_per_batch: int = 50) -> None:
-    """Load call files as they land into the time-partitioned segment table,
-    insert-if-absent.  Keys are compared NULL-safely, so a batch replayed
-    after a failure adds nothing it already stored; late rows go to the
-    partition of their own segment time; no row is dropped for lateness."""
+                    files_per_batch: int = 50) -> DataFrame | None:
+    """Load call files as they land into the time-partitioned segment table at
+    ``target``, insert-if-absent, and return the table.
+
+    Each batch has a folder of its own and counts once it is committed.  A
+    batch that was stopped half-way is written anew in its place; one that was
+    committed is not written again.  Late rows go to the partition of their own
+    segment time; no row is dropped for lateness.  Batches are numbered by
+    ``checkpoint``, so a table goes with the checkpoint it was begun with."""
+    if committed_batches(spark, target) and read_stored(spark, f"{checkpoint}/metadata", "id string") is None:
+        raise ValueError(f"{target} holds batches of another checkpoint than {checkpoint}")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        P.ingest_calls(df, target, read_stored(spark, target, P.segment_table_schema()), null_safe=True)
+        if batch_id not in committed_batches(spark, target):
+            new = P.rows_to_insert(df, stored_segments(spark, target))
+            write_batch(new.repartition(*P.PARTITIONS), target, batch_id, P.PARTITIONS)
+            commit_batch(spark, target, batch_id)
 
     run_until_done(landing_stream(spark, landing, schema, files_per_batch), checkpoint, handle)
+    return stored_segments(spark, target)

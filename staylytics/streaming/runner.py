@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from staylytics.sources.tables import read_stored
+
 BATCH = "batch_id"
 ANY_AGE = "36500d"
 
@@ -38,6 +40,17 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_path(root, batch_id))
 
 
+def commit_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Note that a batch is written as a whole; only then do readers of ``root`` see it."""
+    spark.range(1).select(F.lit(batch_id).alias(BATCH)).write.mode("overwrite").parquet(f"{root.rstrip('/')}/_commits/{batch_id:012d}")
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the batches that are written as a whole."""
+    commits = read_stored(spark, f"{root.rstrip('/')}/_commits/*", f"{BATCH} long")
+    return sorted(r[BATCH] for r in commits.collect()) if commits is not None else []
+
+
 def run_until_done(writer, checkpoint: str, fn: Callable[[DataFrame, int], None] | None = None,
                    output_mode: str = "append") -> StreamingQuery:
     """Start a stream with ``foreachBatch(fn)`` that processes everything

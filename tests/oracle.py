@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "web_hits", "rewrite_rules", "call_lines", "booking_docs", "booking_changes", "api_responses",
     "customer_snapshot", "consent_ids", "code_texts", "report_docs", "review_docs",
+    "documents",
 ]
 
 

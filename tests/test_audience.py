@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staylytics.jobs import audience as J
 from staylytics.operators.components import bipartite_components
 from staylytics.plans import audience as P
-from staylytics.sinks.csv import write_export_csv
+from staylytics.sinks.csv import read_export_csv, write_export_csv
 from tests.oracle import assert_same
 
 CASES = [
@@ -20,6 +20,7 @@ CASES = [
     ("audience_segment_counts", J.audience_segment_counts, J.AUDIENCE_SEGMENT_COUNTS_SQL),
     ("affinity_hotel_reach", J.affinity_hotel_reach, J.AFFINITY_HOTEL_REACH_SQL),
     ("customer_web_activity", J.customer_web_activity, J.CUSTOMER_WEB_ACTIVITY_SQL),
+    ("customer_profile", J.customer_profile, J.CUSTOMER_PROFILE_SQL),
 ]
 
 
@@ -123,3 +124,33 @@ def test_repeated_consent_ids_give_their_copies(spark):
     df = spark.createDataFrame([(1, 5), (2, 23), (3, 1)], "k long, c long")
     got = repeat_rows(df, "c", at_once=4).groupBy("k").count().collect()
     assert dict((r["k"], r["count"]) for r in got) == {1: 5, 2: 23, 3: 1}
+
+
+def test_export_reads_back_unchanged(spark, scratch_dir):
+    texts = [None, "", " a ", "  ", "a;b", 'say "x"', '"', '""', "a\nb", "a\r\nb", "\r", "\\", "a\\", "é😀", "\t", "null", "#c", ' "', ";\n\"q\""]
+    rows = [(i, text, i / 3 * 10.0 ** (i * 7 - 60), text) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id long, a string, d double, b string")
+    for _ in range(2):  # a second write replaces the first
+        write_export_csv(df, f"{scratch_dir}/out")
+        back = sorted(map(tuple, read_export_csv(spark, f"{scratch_dir}/out", df.schema).collect()))
+        assert back == [(i, a or None, d, b or None) for i, a, d, b in rows]
+
+
+def test_written_export_for_a_delivered_consent_list(spark, sf0001, scratch_dir):
+    spark.read.parquet(f"{sf0001}/consent_ids.parquet").write.csv(f"{scratch_dir}/consent", header=False)
+    written = J.write_audience_export(spark, sf0001, f"{scratch_dir}/consent", f"{scratch_dir}/export")
+    assert_same(written, sf0001, J.AUDIENCE_EXPORT_WRITE_SQL)
+
+
+def test_profile_reaches_a_customer_by_number_text_and_booking(spark):
+    customers = spark.createDataFrame([(7, "d", "GOLD", "new"), (8, "d", None, None), (9, "other", "x", "y")],
+                                      "customer_id long, partition_date string, rwd_tier string, clc_stage string")
+    bookings = spark.createDataFrame([("L1", " 007 ", "R", 10.5), ("L2", "7", "C", 1.0), ("L3", "7\n", "R", 1.0), ("L4", "+7", "R", 1.0), ("L5", "9" * 30, "R", 1.0)],
+                                     "locator string, customer_id string, status string, net_amount double")
+    hits = spark.createDataFrame([("7", "s", 1), ("07", "s", 3), ("7 ", "", 2), (None, "s", 9), ("x7", "s", 9)],
+                                 "customer_ref string, session_id string, hit_time int")
+    calls = spark.createDataFrame([("L2", 1), ("L2", 1), ("L1", 1), ("L1", 2), ("L9", 3)], "locator string, callid int")
+    consent = spark.createDataFrame([(8,), (8,)], "customer_id long")
+    found = sorted(map(tuple, P.customer_profile(customers, consent, bookings, hits, calls, "d").collect()))
+    assert [tuple(float(v) if i == 6 else v for i, v in enumerate(row)) for row in found] == [
+        (7, "GOLD", "new", 0, 1, 1, 10.5, 3, 1, 3, 2), (8, None, None, 1, 0, 0, 0.0, 0, 0, None, 0)]

@@ -22,6 +22,8 @@ CASES = [
     ("booking_cancel_requests", J.booking_cancel_requests, J.BOOKING_CANCEL_REQUESTS_SQL),
     ("delivery_outcomes", J.delivery_outcomes, J.DELIVERY_OUTCOMES_SQL),
     ("delivery_retry_queue", J.delivery_retry_queue, J.DELIVERY_RETRY_QUEUE_SQL),
+    ("booking_state_merge", J.booking_state_merge, J.BOOKING_STATE_MERGE_SQL),
+    ("conversion_reconciliation", J.conversion_reconciliation, J.CONVERSION_RECONCILIATION_SQL),
 ]
 
 
@@ -95,3 +97,43 @@ def test_merge_by_landing_hours_equals_batch(spark, sf001, scratch_dir):
     got = sorted(tuple(r) for r in state.collect())
     want = sorted(tuple(r) for r in P.current_state(checked).collect())
     assert got == want
+
+
+def test_members_are_read_as_written(spark):
+    docs = [r'{"locator": 120.50, "status": 1e2, "hotelId": -0.0, "pos": true, "checkIn": "a: 1, \"2\" é", "grupoTasas": [{"importeTasa": 7.10}]}',
+            '{"status": "R", "status": "C"}', '{"status": 01}', '{"status": 1} 2', '{"status": 1}, {"status": 2}', "[1]", "7", "null", "{}",
+            '{"status": NaN}', "{'status': 1}", '{"locator": null, "nested": {"status": 5}}']
+    rows = {r["line_no"]: r for r in P.parse_booking_docs(_docs(spark, docs)).collect()}
+    first = rows[1]
+    assert (first["locator"], first["status"], first["hotel_id"], first["pos"], first["check_in"]) == ("120.50", "1e2", "-0.0", "true", 'a: 1, "2" é')
+    assert [t["importeTasa"] for t in first["taxes"]] == ["7.10"]
+    assert rows[2]["status"] == "C"
+    assert [i for i, r in sorted(rows.items()) if r["corrupt"] is None] == [1, 2, 9, 12]
+    assert all(rows[i]["corrupt"] == docs[i - 1] and rows[i]["status"] is None for i in rows if i not in (1, 2, 9, 12))
+    assert rows[12]["status"] is None
+
+
+def test_merged_hours_add_up_to_the_current_state(spark, sf0001, scratch_dir):
+    checked = P.required_check(J.booking_doc_parse(spark, sf0001))
+    for n in range(2):  # merging every hour again changes nothing
+        P.store_versions(checked, scratch_dir, spark.read.parquet(scratch_dir) if n else None)
+    stored = spark.read.parquet(scratch_dir)
+    assert sorted(map(str, P.stored_state(stored).collect())) == sorted(map(str, J.booking_current_state(spark, sf0001).collect()))
+    hours = P.merge_report(stored, checked).orderBy("landing_hour").collect()
+    total = 0
+    for hour in hours:
+        total += hour["added"]
+        assert hour["bookings"] == total
+    assert total == J.booking_current_state(spark, sf0001).count() and sum(h["versions"] for h in hours) == checked.where("is_valid").count()
+
+
+def test_every_state_of_a_reconciled_order(spark):
+    state = spark.createDataFrame([("unsent", "R"), ("refused", "R"), ("due", "C"), ("gone", "C"), ("open", "R"), ("no status", None)],
+                                  "locator string, status string").withColumn("net_amount", F.lit(1).cast("decimal(18,2)"))
+    replies = [("refused", "replay", "api_error"), ("refused", "valid", "ok"), ("due", "replay", "ok"), ("due", "cancel", "http_error"),
+               ("gone", "cancel", "ok"), ("gone", "replay", "ok"), ("gone", "replay", "api_error"), ("open", "replay", "ok"),
+               ("no status", "replay", "ok"), ("elsewhere", "replay", "ok")]
+    found = P.reconcile(state, spark.createDataFrame(replies, "order_ref string, request_kind string, outcome string")).collect()
+    assert {r["order_ref"]: (r["state"], r["sent"], r["accepted"], r["cancelled"]) for r in found} == {
+        "unsent": ("unsent", 0, 0, 0), "refused": ("refused", 1, 0, 0), "due": ("cancel_due", 1, 1, 0), "gone": ("settled", 2, 1, 1),
+        "open": ("settled", 1, 1, 0), "no status": ("settled", 1, 1, 0), "elsewhere": ("unknown", 1, 1, 0)}

@@ -51,13 +51,16 @@ def test_report_csv_follows_each_header(spark, scratch_dir):
     assert text.splitlines() == ["cost,date", '2.5,"a,b"', "1,"]
 
 
-def test_refresh_dictionary_table(spark):
+def test_refreshed_dictionary_is_replaced_whole_while_it_is_read(spark, scratch_dir):
     texts = spark.createDataFrame([
         ("ERRORS", "E1", "S", "uno   "), ("ERRORS", "E1", "E", "one"), ("ERRORS", "E2", "S", "dos"),
         ("ERRORS", "E3", "S", "a"), ("ERRORS", "E3", "S", "b"), ("ERRORS", "E3", "E", "x" * 120),
-        ("WARNINGS", "E1", "E", "other table"), ("ERRORS", "E1", "e", "lower case mark")],
+        ("WARNINGS", "E1", "E", "other table"), ("WARNINGS", "E1", "S", "otra"), ("ERRORS", "E1", "e", "lower case mark")],
         "code_table string, code string, lang string, description string")
-    PC.refresh_code_dictionary(spark, texts, "ERRORS", "code_dictionary_test")
-    PC.refresh_code_dictionary(spark, texts, "ERRORS", "code_dictionary_test")
-    rows = sorted(tuple(r) for r in spark.table("code_dictionary_test").collect())
-    assert rows == [("E1", "uno", "one"), ("E3", "a", "x" * 100), ("E3", "b", "x" * 100)]
+    PC.refresh_code_dictionary(spark, texts, "ERRORS", "code_dictionary_test", scratch_dir)
+    reader = spark.table("code_dictionary_test")
+    old = [("E1", "uno", "one"), ("E3", "a", "x" * 100), ("E3", "b", "x" * 100)]
+    assert sorted(map(tuple, reader.collect())) == old
+    PC.refresh_code_dictionary(spark, texts, "WARNINGS", "code_dictionary_test", scratch_dir)
+    assert sorted(map(tuple, reader.collect())) == old
+    assert [tuple(r) for r in spark.table("code_dictionary_test").collect()] == [("E1", "otra", "other table")]

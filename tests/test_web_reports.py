@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from staylytics.jobs import web as J
+from staylytics.operators.sequences import latest_before
 from tests.oracle import assert_same
 
 CASES = [
@@ -25,6 +29,7 @@ def test_matches_reference_sql(spark, sf001, name, job, sql):
 
 
 AUDITS = [
+    ("order_touch_attribution", J.order_touch_attribution, J.ORDER_TOUCH_ATTRIBUTION_SQL),
     ("campaign_tag_rewrite", J.campaign_tag_rewrite, J.CAMPAIGN_TAG_REWRITE_SQL),
     ("hotel_star_category", J.hotel_star_category, J.HOTEL_STAR_CATEGORY_SQL),
     ("paid_search_attribution", J.paid_search_attribution, J.PAID_SEARCH_ATTRIBUTION_SQL),
@@ -46,8 +51,6 @@ def test_audit_matches_reference_sql(spark, sf001, name, job, sql):
 
 
 def test_approx_visitors_within_bound(spark, sf001):
-    from pyspark.sql import functions as F
-
     approx = J.approx_daily_unique_visitors(spark, sf001)
     hits = spark.read.parquet(f"{sf001}/web_hits.parquet").where(F.col("hotel_code").isNotNull())
     exact = hits.groupBy(F.to_date("hit_time").cast("string").alias("date"), "hotel_code").agg(
@@ -60,8 +63,6 @@ def test_approx_visitors_within_bound(spark, sf001):
 
 
 def test_top_searched_hotels_bound(spark, sf001):
-    from pyspark.sql import functions as F
-
     top = J.approx_top_searched_hotels(spark, sf001).orderBy("rank").collect()
     hits = spark.read.parquet(f"{sf001}/web_hits.parquet")
     counts = dict(hits.where((F.col("page_type") == "reserva | funnel-tarifas") & (F.col("hotel_code") != ""))
@@ -82,8 +83,6 @@ def test_sequences_match_plain_windows_on_odd_rows(spark, data_dir):
     """The bucketed sequence operators equal a plain per-key window on the
     table with nulls, repeated rows and repeated keys."""
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
     from staylytics.plans import web_audit as A
 
     hits = spark.read.parquet(f"{data_dir}/odd/web_hits.parquet")
@@ -107,3 +106,24 @@ def test_sequences_match_plain_windows_on_odd_rows(spark, data_dir):
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("partition_date", "session_id").alias("sessions"))
     got_t = A.session_page_transitions(hits)
     assert sorted(map(tuple, got_t.collect()), key=str) == sorted(map(tuple, plain_t.select(*got_t.columns).collect()), key=str)
+
+
+def test_written_reports_read_back_as_reported(spark, sf0001):
+    written = Counter(map(tuple, J.web_traffic_report_write(spark, sf0001).collect()))
+    reports = J.P.tag_grains(J.web_traffic_report(spark, sf0001), J.web_traffic_report_by_hotel(spark, sf0001))
+    assert written == Counter(map(tuple, reports.collect()))
+    assert any(value == "" for row in written for value in row) and any(value is None for row in written for value in row)
+
+
+def test_latest_before_carries_values_over_empty_hours(spark):
+    # Minutes of one visitor's media; each moment should see the last medium at or before it.
+    events = [("a", 0, "mail"), ("a", 5, None), ("a", 61, "ads"), ("a", 61, "seo"), ("a", 400, "sem"), ("b", 3, "x")]
+    moments = [("a", -1), ("a", 0), ("a", 60), ("a", 61), ("a", 399), ("a", 400), ("a", 9999), ("b", 2), ("c", 5)]
+
+    def table(rows, columns):
+        at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("m") * 60).cast("timestamp_ntz")
+        return spark.createDataFrame(rows, columns).withColumn("ts", at)
+
+    found = latest_before(table(moments, "k string, m int").select("k", "ts"), table(events, "k string, m int, v string"), "k", "ts", "v")
+    got = {(r["k"], r["m"]): r["v"] for r in table(moments, "k string, m int").join(found, ["k", "ts"], "left").collect()}
+    assert got == {(k, m): max(((t, v) for q, t, v in events if q == k and t <= m and v), default=(0, None))[1] for k, m in moments}
