@@ -124,6 +124,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERN_KINDS]
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     of_patterns = F.filter("spans", lambda s: s["kind"].isin(secrets.PATTERN_KINDS))
-    return found.select("doc_id", *counts, F.sha2(written(of_patterns), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, secrets.PATTERN_KINDS), F.sha2(written(of_patterns), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

@@ -79,10 +79,10 @@ def test_odd_rows(spark, split):
     assert secrets.find_secrets(empty, secrets.fit(secrets.excerpts(empty))).count() == 0
 
 
-def test_document_report(spark, sf0001):
-    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
-    rows = document_secrets(spark, sf0001).collect()
-    assert len(rows) == len(texts)
+def test_document_report(spark, sf001):
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    rows = document_secrets(spark, sf001).collect()
+    assert len(rows) == len(texts) and sum(r["n_hex"] for r in rows) > 0
     for row in rows:
         spans = plain_spans(texts[row["doc_id"]])
         written = [f"{kind}:{start}:{end}" for start, end, kind in spans]
