@@ -97,8 +97,8 @@ def copy_report(
 
     Texts are equal when they agree after ASCII white space is deleted; a null
     text is empty, and all empty texts are equal.  Of equal texts the one with
-    the most code points stays, then the smallest id; a null id stays only
-    where every copy has none.  Rows repeated with the same id are counted each
+    the most code points stays, then the smallest id; a null id comes
+    last among the longest.  Rows repeated with the same id are counted each
     and share their decision.  An empty table gives an empty report; further
     columns of the input are ignored.
 
