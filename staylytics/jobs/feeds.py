@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylytics.plans import feeds as P
 from staylytics.sources.tables import read_table
+from staylytics.workspace import run_folder
 
 # Properties and publication dates of the default review selection.
 REVIEW_PROPERTIES = ["1042", "1100"]
@@ -14,12 +15,14 @@ REVIEW_START, REVIEW_END = "2024-06-08", "2024-06-14"
 
 def ad_report_table(spark: SparkSession, root: str) -> DataFrame:
     """Report rows with cells placed by their document's header names."""
-    return P.report_rows(read_table(spark, root, "report_docs"))
+    reports = read_table(spark, root, "report_docs")
+    P.write_reports(reports, run_folder(spark, "ad-reports"))
+    return P.report_rows(reports)
 
 
 def ad_campaign_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Daily impressions, clicks, cost, conversions and click-through rate per campaign."""
-    return P.campaign_daily_metrics(ad_report_table(spark, root))
+    return P.campaign_daily_metrics(P.report_rows(read_table(spark, root, "report_docs")))
 
 
 def review_records(spark: SparkSession, root: str) -> DataFrame:

@@ -62,25 +62,32 @@ def web_traffic_report_merged(spark: SparkSession, root: str) -> DataFrame:
     return P.traffic_rollup(web_sessions(spark, root), by_hotel=False, split_by_revenue=False)
 
 
+def _days(hits: DataFrame) -> list[str]:
+    return [r[0] for r in hits.select("partition_date").distinct().collect()]
+
+
+def _write_reports(hits: DataFrame, rules: DataFrame, folder: str, days: list[str]) -> DataFrame:
+    """Write both reports of ``days`` below ``folder``, and return all that is stored there."""
+    stored = []
+    for grain, report in zip(("all", "hotel"), P.traffic_reports(hits, rules)):
+        write_daily_csv(report, f"{folder}/{grain}", days)
+        stored.append(read_daily_csv(hits.sparkSession, f"{folder}/{grain}", report.schema))
+    return P.tag_grains(*stored)
+
+
 def web_traffic_backfill(spark: SparkSession, root: str, start: str = "2024-06-10", end: str | None = "2024-06-03") -> DataFrame:
-    """Both report grains for an inclusive range of daily partitions given in
-    either order; only the partitions in the range are read."""
-    raw = scan_date_range(_hits(spark, root), start, end)
-    all_report, hotel_report = P.traffic_reports(raw, _rules(spark, root))
-    return P.tag_grains(all_report, hotel_report)
+    """Write both reports of an inclusive range of daily partitions, given in
+    either order, and read them back; only the partitions in the range are read."""
+    hits = scan_date_range(_hits(spark, root), start, end)
+    return _write_reports(hits, _rules(spark, root), run_folder(spark, "traffic-backfill"), _days(hits))
 
 
 def web_traffic_report_write(spark: SparkSession, root: str, rerun_day: str = "2024-06-10") -> DataFrame:
     """Write both daily reports of all days as CSV folders, run one day again and read everything back."""
     folder = run_folder(spark, "traffic-reports")
     hits, rules = _hits(spark, root), _rules(spark, root)
-    days = [r[0] for r in hits.select("partition_date").distinct().collect()]
-    for run in (days, [rerun_day]):
-        reports = P.traffic_reports(hits.where(F.col("partition_date").isin(run)), rules)
-        for grain, report in zip(("all", "hotel"), reports):
-            write_daily_csv(report, f"{folder}/{grain}", run)
-    written = [read_daily_csv(spark, f"{folder}/{grain}", report.schema) for grain, report in zip(("all", "hotel"), reports)]
-    return P.tag_grains(*written)
+    _write_reports(hits, rules, folder, _days(hits))
+    return _write_reports(hits.where(F.col("partition_date") == rerun_day), rules, folder, [rerun_day])
 
 
 def order_touch_attribution(spark: SparkSession, root: str) -> DataFrame:

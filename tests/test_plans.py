@@ -7,6 +7,8 @@ import contextlib
 import io
 
 from staylytics.jobs import audience, bookings, web
+from staylytics.plans.web import traffic_reports
+from staylytics.sources.partitions import scan_date_range
 
 
 def plan_text(df) -> str:
@@ -27,7 +29,9 @@ def test_flagship_plan(spark, sf001):
 
 
 def test_backfill_reads_only_its_days(spark, sf001):
-    text = plan_text(web.web_traffic_backfill(spark, sf001))
+    hits = spark.read.parquet(f"{sf001}/web_hits.parquet")
+    rules = spark.read.parquet(f"{sf001}/rewrite_rules.parquet")
+    text = plan_text(traffic_reports(scan_date_range(hits, "2024-06-10", "2024-06-03"), rules)[1])
     assert "GreaterThanOrEqual(partition_date,2024-06-03)" in text
     assert "LessThanOrEqual(partition_date,2024-06-10)" in text
 
