@@ -79,7 +79,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as web archives to the shared folder, read them back and list their records."""
     folder = run_folder(spark, "archives")
     warc.write_archives(_table(spark, root, "pages"), folder)
-    page_number = r"<urn:page:(\d+)>"
+    page_number = r"<urn:page:(-?\d+)>"
     return warc.salvage(spark, folder).where("record_type IS NOT NULL").select(
         F.regexp_extract("record_id", page_number, 1).try_cast("long").alias("page_id"),
         "payload_bytes", "payload_digest", "record_type",

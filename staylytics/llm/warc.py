@@ -7,7 +7,7 @@ others refer to it.
 
 ``salvage`` reads archives, compressed or plain, whatever their state.  Each
 record must pass its checks: a whole member, a version line, a length that fits
-and matching digests.  After a failed check the reader searches for the next
+and matching digests, as far as their algorithm and spelling are known.  After a failed check the reader searches for the next
 valid member or version line and goes on there; the bytes passed over are
 reported as a quarantined gap.
 """
@@ -30,15 +30,37 @@ from staylytics.workspace import checkpoint_root
 
 REVISIT_FROM = 1000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Spark reads archives whole, up to 2 GB; at this number pages may take 200 KB each, packed.
+RECORDS_PER_ARCHIVE = 10_000
 CHUNK = 1 << 16
 _VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
 _START = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d\r?\n")
+_ALGORITHMS = frozenset(["md5", "sha1", "sha256", "sha512"])
 
 
 def _digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _agrees(stated: str | None, data: bytes) -> bool:
+    """Whether data has a stated digest, in base 32 or hexadecimal; one of another kind can't be checked and is trusted."""
+    name, _, value = (stated or "").partition(":")
+    name, value = name.strip().lower().replace("-", ""), value.strip().rstrip("=")
+    if name not in _ALGORITHMS:
+        return True
+    digest = hashlib.new(name, data).digest()
+    hexed, coded = digest.hex(), base64.b32encode(digest).decode().rstrip("=")
+    return value.lower() == hexed or value.upper() == coded or len(value) not in (len(hexed), len(coded))
+
+
+def _sha1_hex(stated: str) -> str | None:
+    """A stated SHA-1 digest as hexadecimal digits."""
+    found = re.fullmatch(r"sha-?1:\s*(?:([0-9a-f]{40})|([a-z2-7]{32}))", stated.strip(), re.IGNORECASE)
+    if not found:
+        return None
+    return found[1].lower() if found[1] else base64.b32decode(found[2].upper()).hex()
+
+
 def _member(data: bytes) -> bytes:
     """A gzip member that ends in a zero byte."""
     packer = zlib.compressobj(4, wbits=31)
@@ -76,8 +98,8 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = REVISIT_FR
     Of pages with equal payloads of at least ``revisit_from`` bytes the one with
     the largest id is stored whole and the others revisit it.  A null page is an
     empty payload.  Rows without an id can refer to a page but not be referred
-    to; a repeated row is stored each time.  An archive is as large as a
-    partition of the input."""
+    to; a repeated row is stored each time.  An archive holds
+    ``RECORDS_PER_ARCHIVE`` records at most."""
     checkpoint_root(pages.sparkSession)
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
@@ -105,7 +127,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = REVISIT_FR
             yield pd.DataFrame({"member": [m[:-1] for m in packed]})
 
     referred.mapInPandas(members, "member binary").select(F.col("member").cast("string").alias("value")).write.option(
-        "lineSep", "\0").text(folder)
+        "lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder)
 
 
 @dataclass
@@ -147,45 +169,51 @@ def _parse(data: bytes, at: int) -> tuple[Found, int] | None:
     if not size.isdigit() or data[start + int(size) : start + int(size) + 4] != b"\r\n\r\n":
         return None
     block = data[start : start + int(size)]
-    if fields.get("warc-block-digest", _digest(block)) != _digest(block):
+    if not _agrees(fields.get("warc-block-digest"), block):
         return None
     http, split, payload = block.partition(b"\r\n\r\n") if "http" in fields.get("content-type", "") else (b"", b"", block)
     if fields.get("warc-type") == "revisit":
         stated = re.search(rb"(?im)^content-length:\s*(\d+)", http)
-        digest, count, payload = fields.get("warc-payload-digest", ""), int(stated[1]) if stated else None, None
+        hexed, count, payload = _sha1_hex(fields.get("warc-payload-digest", "")), int(stated[1]) if stated else None, None
+    elif _agrees(fields.get("warc-payload-digest"), payload):
+        hexed, count = hashlib.sha1(payload).hexdigest(), len(payload)
     else:
-        digest, count = _digest(payload), len(payload)
-        if fields.get("warc-payload-digest", digest) != digest:
-            return None
-    hexed = base64.b32decode(digest[5:]).hex() if re.fullmatch(r"sha1:[A-Z2-7]{32}", digest) else None
+        return None
     found = Found(at, 0, fields.get("warc-type", "unknown"), fields.get("warc-record-id"), fields.get("warc-target-uri"),
                   fields.get("warc-refers-to"), hexed, count, payload)
     return found, start + int(size) + 4
 
 
-def salvage_bytes(data: bytes) -> Iterator[Found]:
-    """All records of an archive that pass their checks, and the gaps between them, in order."""
+def _records_at(data: bytes, at: int, packed: bool) -> tuple[list[Found], int] | None:
+    """What the member or plain record at an offset holds, and its end; None if there is no sound record."""
+    if not packed or data[at : at + 2] != b"\x1f\x8b":
+        parsed = _parse(data, at)
+        return parsed and ([parsed[0]], parsed[1])
+    whole = _inflate(data, at)
+    inside = list(salvage_bytes(whole[0], packed=False)) if whole else []
+    return (inside, whole[1]) if whole and (not whole[0] or any(f.record_type for f in inside)) else None
+
+
+def salvage_bytes(data: bytes, packed: bool = True) -> Iterator[Found]:
+    """All records of an archive that pass their checks, and the gaps between them, in order.
+
+    Records that share a gzip member, and gaps within one, have the member's
+    place.  Unless ``packed``, only plain records are looked for."""
+    start = _START if packed else _VERSION
     at, lost = 0, None
     while at < len(data):
-        found = None
-        if data[at : at + 2] == b"\x1f\x8b":
-            if (whole := _inflate(data, at)) and not whole[0]:
-                at = whole[1]  # an empty member holds nothing
-                continue
-            if whole and (parsed := _parse(whole[0], 0)) and parsed[1] == len(whole[0]):
-                found, end = parsed[0], whole[1]
-        elif parsed := _parse(data, at):
-            found, end = parsed
-        if found:
-            if lost is not None:
+        if found := _records_at(data, at, packed):
+            records, end = found
+            if records and lost is not None:  # an empty member ends no gap
                 yield Found(lost, at - lost)
                 lost = None
-            found.offset, found.length = at, end - at
-            yield found
+            for entry in records:
+                entry.offset, entry.length = at, end - at
+                yield entry
             at = end
         else:
             lost = at if lost is None else lost
-            following = _START.search(data, at + 1)
+            following = start.search(data, at + 1)
             at = following.start() if following else len(data)
     if lost is not None:
         yield Found(lost, len(data) - lost)

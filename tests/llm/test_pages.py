@@ -75,3 +75,20 @@ def test_records_after_damage_are_salvaged():
         found = list(warc.salvage_bytes(data))
         assert [f.record_id for f in found if f.record_type] == [f"<urn:page:{i}>" for i in (0, 2, 4, 5)]
         assert sum(f.length for f in found) == len(data) and found[0] == warc.Found(0, 4)
+
+
+def test_other_digests_and_shared_members_are_read():
+    """Records as other tools write them: hexadecimal, SHA-256, MD5 and unknown digests, and several records a member."""
+    plain = warc.record(1, "u", b"page" * 300, None, "2024-01-01T00:00:00Z")
+    block = plain.split(b"\r\n\r\n", 1)[1][:-4]
+    stated = b"WARC-Block-Digest: " + warc._digest(block).encode()
+    sound = [f"sha1:{hashlib.sha1(block).hexdigest()}", f"SHA-256:{hashlib.sha256(block).hexdigest()}",
+             f"md5:{hashlib.md5(block).hexdigest().upper()}", "blake3:00ff", "sha1:c3RhdGVkIGluIGJhc2UgNjQ="]
+    others = [plain.replace(stated, b"WARC-Block-Digest: " + d.encode()) for d in sound]
+    wrong = plain.replace(stated, b"WARC-Block-Digest: sha256:" + b"0" * 64)
+    assert [f.record_type for f in warc.salvage_bytes(b"".join(others))] == ["response"] * 5
+    assert [f.record_type for f in warc.salvage_bytes(wrong)] == [None]
+    member = gzip.compress(b"".join([*others, wrong, plain]))
+    found = list(warc.salvage_bytes(b"junk" + member + gzip.compress(b"") + gzip.compress(plain)))
+    assert [f.record_type for f in found] == [None, *["response"] * 5, None, "response", "response"]
+    assert {(f.offset, f.length) for f in found[1:-1]} == {(4, len(member))}
