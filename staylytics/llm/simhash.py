@@ -7,8 +7,8 @@ bits have quarter counts whose differences sum to ``radius`` at most, so all
 other tile pairs are skipped, and the pairs that remain are compared whole with
 numpy exclusive-or and bit counts.  No link is missed and no bucket is capped.
 
-A tile holds ``TILE_ROWS`` fingerprints at most (fuller ones are split), so a
-task never holds more than two tiles.  From each tile pair only a spanning
+Fuller tiles are split into parts of about ``TILE_ROWS`` fingerprints, compared
+two at a time, and a full tile's parts are dealt to tasks in slices.  From each tile pair only a spanning
 forest of its links leaves the task: thousands of mutually near copies give one
 row each instead of all their pairs, and the components stay the same.
 """
@@ -31,6 +31,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SEED = 42
 TILE_ROWS = 2048
+#: Parts of a tile that one task compares with their neighbours.
+SLICE_PARTS = 4
 QUARTER_BASE = 32
 
 
@@ -112,11 +114,17 @@ def linked_fingerprints(prints: DataFrame, radius: int = MAX_DISTANCE) -> DataFr
         .checkpoint()
     )
     steps = F.array(*[F.lit(s) for s in _steps(radius)])
+    slices = F.broadcast(parts.select("tile", F.explode(F.sequence(F.lit(0), F.floor((F.col("parts") - 1) / SLICE_PARTS))).alias("slice")))
     first = tiles.select(
         F.col("tile").alias("tile_a"), F.col("part").alias("part_a"), F.col("prints").alias("prints_a"),
         F.explode(steps).alias("step"),
-    ).withColumn("tile", F.col("tile_a") + F.col("step"))
-    pairs = first.join(tiles, "tile").where((F.col("step") > 0) | (F.col("part_a") <= F.col("part")))
+    ).withColumn("tile", F.col("tile_a") + F.col("step")).join(slices, "tile")
+    second = tiles.withColumn("slice", F.floor(F.col("part") / SLICE_PARTS))
+    # Little data but much work: a fixed number keeps adaptive execution from merging the tasks.
+    session = prints.sparkSession
+    tasks = max(int(session.conf.get("spark.sql.shuffle.partitions")), session.sparkContext.defaultParallelism)
+    pairs = first.repartition(tasks, "tile", "slice").join(second.repartition(tasks, "tile", "slice"), ["tile", "slice"]).where(
+        (F.col("step") > 0) | (F.col("part_a") <= F.col("part")))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
