@@ -6,9 +6,10 @@ them: a row with a cell of its own has a unique text and goes straight through;
 only the rest, possible copies, are shuffled and grouped by the text's SHA-256.
 A false alarm costs one shuffled row and never changes a result.
 
-The bitmaps are the only thing that is broadcast; their size is
-``filter_bits / 8`` bytes at most, whatever the table holds.  When a corpus
-outgrows the filter, more rows take the exact path.
+The filter grows with the table, so that few rows raise a false alarm.  Its
+bitmaps are the only thing that is broadcast, and ``MOST_FILTER_BITS / 8`` bytes
+(128 MB) are their limit.  When a corpus outgrows that, more rows take the exact
+path.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from staylytics.workspace import checkpoint_root
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
-FILTER_BITS = 1 << 28
+#: At this load and two hashes, one row with a unique text in 70 or fewer raises an alarm.
+BITS_PER_ROW = 16
+MOST_FILTER_BITS = 1 << 30
 HASHES = 2
 
 
@@ -30,6 +33,11 @@ def squeezed(text: Column) -> Column:
     return reduce(lambda c, s: F.replace(c, F.lit(s), F.lit("")), ASCII_SPACE, F.coalesce(text, F.lit("")))
 
 
+def filter_size(rows: int) -> int:
+    """Cells of the filter for a table: a power of two."""
+    return min(MOST_FILTER_BITS, 1 << (BITS_PER_ROW * max(1, rows) - 1).bit_length())
+
+
 def _cell(key: Column, seed: int, bits: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(bits)) + 1
 
@@ -59,7 +67,7 @@ def _with_alarm(rows: DataFrame, bitmaps: DataFrame, bits: int) -> DataFrame:
     return rows.withColumn("_alarm", alarm).drop(*[f"_{n}{i}" for n in ("bucket", "bitmap") for i in range(HASHES)])
 
 
-def _resolved(docs: DataFrame, id_column: str, text_column: str, filter_bits: int) -> tuple[DataFrame, DataFrame]:
+def _resolved(docs: DataFrame, id_column: str, text_column: str, filter_bits: int | None) -> tuple[DataFrame, DataFrame]:
     """(_row, _id, _key, _keep, _size): every input row with the id that stays for its text.
 
     Rows that are alone for certain and possible copies come as two tables."""
@@ -71,6 +79,7 @@ def _resolved(docs: DataFrame, id_column: str, text_column: str, filter_bits: in
         F.sha2(squeezed(F.col(text_column)), 256).alias("_key"),
     )
     keys = rows.select("_id", "_chars", "_key").checkpoint()
+    filter_bits = filter_bits or filter_size(keys.count())
     bitmaps = _repeated_cells(keys, filter_bits).checkpoint()
 
     # The largest (length, inverted id) is the longest original with the smallest id; a null id loses.
@@ -91,7 +100,7 @@ def _resolved(docs: DataFrame, id_column: str, text_column: str, filter_bits: in
 
 
 def copy_report(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", filter_bits: int = FILTER_BITS
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", filter_bits: int | None = None
 ) -> DataFrame:
     """One row per document with the document that stays for its text.
 
@@ -114,7 +123,7 @@ def copy_report(
 
 
 def drop_copies(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", filter_bits: int = FILTER_BITS
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", filter_bits: int | None = None
 ) -> DataFrame:
     """One document of each text, with all its columns; rules as in ``copy_report``.
 

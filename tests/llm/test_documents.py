@@ -61,6 +61,11 @@ def test_small_filter_changes_nothing(docs):
     assert few == many
 
 
+def test_filter_grows_with_the_table_up_to_its_limit():
+    sizes = [exact_dedup.filter_size(n) for n in (0, 1, 1000, 10**6, 10**12)]
+    assert sizes == [16, 16, 1 << 14, 1 << 24, exact_dedup.MOST_FILTER_BITS]
+
+
 def test_near_copies_match_all_pairs(docs, texts):
     prints = [(i, simhash.fingerprint(t)) for i, t in texts]
     parent = {p: p for _, p in prints}
@@ -92,7 +97,8 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([(3, a), (7, b), (3, c + "\t")])
 
 
-def test_dense_fingerprints_keep_their_links(spark):
+def test_dense_fingerprints_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE_ROWS", 4)  # full tiles have many parts, in several slices
     rng = np.random.default_rng(0)
     values = np.concatenate([[1 << i for i in range(63)], rng.integers(-(1 << 62), 1 << 62, 200)]).tolist()
     found = simhash.linked_fingerprints(spark.createDataFrame([(v,) for v in values], "print long"), 2).collect()
