@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import tracemalloc
 
 from staylytics.llm import main_text, warc
 
@@ -41,6 +42,38 @@ def test_short_items_stay_without_an_article_element():
     assert "Home" not in main_text.main_text(page)
 
 
+PROSE = "".join(f"<p>Paragraph {i}, with sentences of some length. They go on, and on, as texts of articles do; for a while.</p>" for i in range(5))
+
+
+def test_comments_are_told_by_their_structure():
+    """Made-up opinions of readers, without a name that says comment."""
+    signed = "".join(f'<div class="entry"><b class="user">Ann {i}</b> <p>I do not agree, sorry. Not at all!</p></div>' for i in range(12))
+    unsigned = signed.replace(' class="user"', "")
+    steps = "".join(f'<div class="step"><p>Stir it, then wait for {i} minutes.</p></div>' for i in range(12))
+    for around in ("<article>{}</article>", "<div>{}</div>", "<main><div>{}</div></main>"):
+        for section in (f'<section class="user-opinions"><h2>Opinions</h2>{unsigned}</section>', f"<section>{signed}</section>", signed):
+            assert main_text.main_text(f"<body>{around.format(PROSE + section)}</body>").count("\n") == 4
+        assert main_text.main_text(f"<body>{around.format(PROSE + steps)}</body>").count("\n") == 16
+
+
+def test_ambiguous_names_keep_their_text():
+    for name, lines in (("social-studies", 6), ("share-price", 6), ("social", 5), ("share-buttons", 5)):
+        page = f'<article>{PROSE}<div class="{name}"><p>The school teaches history, too; and maths, of course.</p></div></article>'
+        assert len(main_text.main_text(page).split("\n")) == lines
+    links = f'<article>{PROSE}<div class="social-facebook"><a href="f">Like</a></div></article>'
+    assert "Like" not in main_text.main_text(links)
+
+
+def test_memory_grows_with_the_page_and_not_its_depth():
+    peaks = []
+    for depth in (2_000, 16_000):
+        tracemalloc.start()
+        assert main_text.main_text("<div>some text, here" * depth).count("\n") == depth - 1
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 12 * peaks[0]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "<script>x"), (5, "u", "plain & simple"), (5, "u", "a" * 100_000)]
     found = main_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
