@@ -16,14 +16,19 @@ from staylytics.llm import decontamination, exact_dedup, language_id, packing, s
 from staylytics.llm.jobs import tokenizer_file
 from staylytics.workspace import run_folder
 
+LEAST_SCORE = 0.5
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose text shows no language: null, empty or without a letter."""
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str, languages: list[str] | None = None) -> DataFrame:
+    """Keep documents in the wanted languages: all that labelled documents teach, unless some are named.
+
+    A text must be more likely in its language than in all others together.  One
+    that is null, empty or without a letter has no language."""
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.language_of(F.col("text"), model)
-    return docs.where(found["lang_pred"] != language_id.UNKNOWN)
+    return docs.where(found["lang_pred"].isin(model.languages if languages is None else languages) & (found["score"] >= LEAST_SCORE))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
