@@ -9,8 +9,13 @@ strings have equal triggers, whatever surrounds them.
 
 Phrases with a trigger of their own hold no repeated string and are done.  A
 phrase that occurred before repeats whole.  What remains is the dictionary of
-phrases that share a trigger but differ: their suffixes are sorted to a depth of
-``LENGTH`` bytes, and within equal ones the order of the parse tells the first.
+phrases that share a trigger but differ: a suffix array, sorted byte by byte to a
+depth of ``LENGTH``, brings equal strings together, and their order in the parse
+tells which comes first.
+
+A short common line gives its trigger to ever new phrases.  The strings of such a
+crowded trigger are dealt out in bands by the bytes that all strings of a band
+share, which reach beyond the line, so they don't meet in one task.
 """
 
 from __future__ import annotations
@@ -30,6 +35,10 @@ LENGTH = 100
 GRAM = 32
 #: Bytes parsed at once; places within them fit in the low bits of a sort key.
 SEGMENT = 1 << 23
+#: A trigger with more different phrases in a batch of texts is crowded.
+CROWD = 16
+#: Strings of a band; all of them share ``LENGTH - BAND + 1`` bytes.
+BAND = 8
 #: Comes before all ids.
 NO_ID = -(1 << 63)
 _PLACE = np.uint64((1 << 24) - 1)
@@ -89,13 +98,24 @@ def _not_first(trigger: np.ndarray, phrase: np.ndarray, doc_id: np.ndarray, star
     return later
 
 
+def _crowded(trigger: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases of triggers that have more than ``CROWD`` different ones here, and the first phrase of each trigger."""
+    _, first, which, counts = np.unique(trigger[~known], return_index=True, return_inverse=True, return_counts=True)
+    crowded, leading = np.zeros((2, len(trigger)), bool)
+    new = np.flatnonzero(~known)
+    crowded[new] = counts[which] > CROWD
+    leading[new[first]] = True
+    return crowded, leading
+
+
 def _phrases(docs: DataFrame) -> DataFrame:
     """The phrases of all texts.
 
     Phrases that repeat within a batch of texts are marked ``known``.  They need
     no comparison, so they travel under a key of their document instead of the
     trigger: a passage in a third of all documents sends one row per batch to
-    the task of its trigger."""
+    the task of its trigger.  So do the phrases of a crowded trigger, of which
+    one per batch tells the others that it is crowded."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -104,36 +124,93 @@ def _phrases(docs: DataFrame) -> DataFrame:
                 trigger, phrase, start, strings = (np.concatenate([p[i] for p in parts]) for i in range(1, 5))
                 doc_id = np.repeat([p[0] for p in parts], [len(p[1]) for p in parts])
                 known = _not_first(trigger, phrase, doc_id, start)
-                trigger, phrase = np.where(known, doc_id * _SPREAD, trigger), np.where(known, 0, phrase)
-                yield pd.DataFrame({"trigger": trigger, "phrase": phrase, "doc_id": doc_id, "start": start, "strings": strings,
-                                    "known": known})
+                crowded, leading = _crowded(trigger, known)
+                trigger = np.where(known | crowded & ~leading, doc_id * _SPREAD, trigger)
+                yield pd.DataFrame({"trigger": trigger, "phrase": np.where(known, 0, phrase), "doc_id": doc_id, "start": start,
+                                    "strings": strings, "known": known, "crowded": crowded})
+
+    return docs.mapInPandas(cut, "trigger long, phrase long, doc_id long, start long, strings int, known boolean, crowded boolean")
+
+
+def _bands(phrase: bytes) -> Iterator[tuple[int, int, int]]:
+    """Bands of a phrase's strings: key, first string and number of strings.
+
+    A string's band depends on where its trigger stands in it, so equal strings
+    of any phrases have equal keys."""
+    hashes = gram_hashes(np.frombuffer(phrase[:LENGTH], np.uint8), GRAM) & ~_PLACE
+    trigger, strings = int(hashes.argmin()), len(phrase) - LENGTH + 1
+    first = 0
+    while first < strings:
+        band = (trigger - first) // BAND
+        shared = trigger - band * BAND  # where the last string of a whole band starts
+        end = min(strings, shared + 1)
+        yield xxhash.xxh3_64_intdigest(phrase[shared : shared + LENGTH - BAND + 1], band) - (1 << 63), first, end - first
+        first = end
 
-    return docs.mapInPandas(cut, "trigger long, phrase long, doc_id long, start long, strings int, known boolean")
+
+def _dictionary(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Phrases to compare, with their bytes; of crowded triggers in bands.
+
+    Of equal bands in a batch the first alone is compared; the others have no text."""
+    for frame in frames:
+        rows, earliest = [], {}
+        for doc_id, text, phrases in zip(frame["doc_id"], frame["text"], frame["phrases"]):
+            data = text.encode("utf-8", "replace")
+            for p in phrases:
+                start, phrase = p["start"], data[p["start"] : p["start"] + p["strings"] + LENGTH - 1]
+                if len(phrase) < p["strings"] + LENGTH - 1:
+                    continue  # of another text with this id
+                if not p["crowded"]:
+                    rows.append((p["trigger"], doc_id, start, p["strings"], phrase))
+                    continue
+                for key, first, strings in _bands(phrase):
+                    band = phrase[first : first + strings + LENGTH - 1]
+                    rows.append((key, doc_id, start + first, strings, band))
+                    earliest[key, band] = min(earliest.get((key, band), (doc_id, start + first)), (doc_id, start + first))
+        for i, (key, doc_id, start, strings, band) in enumerate(rows):
+            if earliest.get((key, band), (doc_id, start)) != (doc_id, start):
+                rows[i] = (int(np.int64(doc_id) * _SPREAD), doc_id, start, strings, b"")
+        yield pd.DataFrame(rows, columns=["key", "doc_id", "start", "strings", "text"])
+
+
+def suffix_array(texts: list[bytes], strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``strings`` suffixes of each text, cut to ``LENGTH`` bytes, and their order; equal ones keep theirs."""
+    begins = np.cumsum([0, *map(len, texts)])[:-1]
+    within = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+    joined = np.frombuffer(b"".join(texts), np.uint8)
+    suffixes = np.lib.stride_tricks.sliding_window_view(joined, LENGTH)[np.repeat(begins, strings) + within]
+    suffixes = suffixes.view(f"S{LENGTH}").ravel()
+    return suffixes, np.argsort(suffixes, kind="stable")
 
 
 def _repeated_suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Strings of the dictionary that an earlier place has too; rows come by trigger, then in corpus order."""
-    open_trigger, seen = None, np.zeros(0, np.uint64)
+    """Strings of the dictionary that an earlier place has too; rows come by key, then in corpus order."""
+    open_key, seen = None, np.zeros(0, f"S{LENGTH}")
     for frame in frames:
-        texts = frame["text"].tolist()
+        told = frame["text"].str.len() == 0
+        if told.any():
+            yield frame.loc[told, ["doc_id", "start", "strings"]]
+            frame = frame[~told]
+        if frame.empty:
+            continue
         strings = frame["strings"].to_numpy(np.int64)
-        begins = np.cumsum([0, *map(len, texts)])[:-1]
         row = np.repeat(np.arange(len(frame)), strings)
         within = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
-        trigger, doc_id, start = (frame[c].to_numpy(np.int64)[row] for c in ("trigger", "doc_id", "start"))
-        suffix = gram_hashes(np.frombuffer(b"".join(texts), np.uint8), LENGTH)[begins[row] + within] ^ trigger.view(np.uint64)
+        key, doc_id, start = (frame[c].to_numpy(np.int64)[row] for c in ("key", "doc_id", "start"))
         start = start + within
-        order = np.argsort(suffix, kind="stable")
+        suffix, order = suffix_array(frame["text"].tolist(), strings)
         new = np.concatenate(([True], suffix[order][1:] != suffix[order][:-1]))
+        # Keys come one after the other, so the first of equal strings in the frame is the first in the parse.
         first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
         repeated = np.zeros(len(row), bool)
         repeated[order] = (doc_id[order] != doc_id[first]) | (start[order] != start[first])
-        if open_trigger is not None:
-            repeated |= (trigger == open_trigger) & np.isin(suffix, seen)
-        last = int(trigger[-1])
-        here = np.unique(suffix[trigger == last])
-        seen = np.union1d(seen, here) if last == open_trigger else here
-        open_trigger = last
+        if open_key is not None and key[0] == open_key:
+            at_key = np.flatnonzero(key == open_key)
+            repeated[at_key] |= np.isin(suffix[at_key], seen)
+        last = int(key[-1])
+        here = np.unique(suffix[key == last])
+        seen = np.union1d(seen, here) if last == open_key else here
+        open_key = last
         run = np.flatnonzero(repeated & ~(np.roll(repeated, 1) & (within > 0)))
         if len(run):
             lengths = np.add.reduceat(repeated.astype(np.int64), run)
@@ -184,24 +261,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     judged = _phrases(texts).repartition("trigger").selectExpr(
         "*", "known OR rank() OVER (PARTITION BY trigger, phrase ORDER BY doc_id, start) > 1 AS again",
         "min(phrase) OVER (PARTITION BY trigger) != max(phrase) OVER (PARTITION BY trigger) AS shared",
-    ).where("again OR shared").drop("phrase", "known").checkpoint()
+        "bool_or(crowded) OVER (PARTITION BY trigger) AS in_bands",
+    ).where("again OR shared OR in_bands").drop("phrase", "known", "crowded").checkpoint()
     whole = judged.where("again").select("doc_id", "start", F.col("strings").cast("long").alias("strings"))
 
     open_phrases = judged.where("NOT again").groupBy("doc_id").agg(
-        F.collect_set(F.struct("trigger", "start", "strings")).alias("phrases"))
-
-    def dictionary(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for doc_id, text, phrases in zip(frame["doc_id"], frame["text"], frame["phrases"]):
-                data = text.encode("utf-8", "replace")
-                rows.extend((p["trigger"], doc_id, p["start"], p["strings"], data[p["start"] : p["start"] + p["strings"] + LENGTH - 1])
-                            for p in phrases if p["start"] + p["strings"] + LENGTH - 1 <= len(data))
-            yield pd.DataFrame(rows, columns=["trigger", "doc_id", "start", "strings", "text"])
+        F.collect_set(F.struct("trigger", "start", "strings", F.col("in_bands").alias("crowded"))).alias("phrases"))
 
     entries = texts.join(open_phrases, "doc_id").mapInPandas(
-        dictionary, "trigger long, doc_id long, start long, strings int, text binary")
-    partly = entries.repartition("trigger").sortWithinPartitions("trigger", "doc_id", "start").mapInPandas(
+        _dictionary, "key long, doc_id long, start long, strings int, text binary")
+    partly = entries.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInPandas(
         _repeated_suffixes, "doc_id long, start long, strings long")
     runs = whole.unionByName(partly).groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
     # Both joins read the texts from one exchange by id.

@@ -105,7 +105,7 @@ def test_dense_fingerprints_keep_their_links(spark, monkeypatch):
     assert len({r["a"] for r in found} | {r["b"] for r in found}) == 63
 
 
-def test_repeats_match_brute_force(docs, texts):
+def assert_repeats_match_brute_force(docs, texts):
     seen, want = {}, {}
     for i, text in sorted({t for t in texts}, key=lambda t: (t[0] is not None, t[0] or 0)):
         data = (text or "").encode()
@@ -120,6 +120,24 @@ def test_repeats_match_brute_force(docs, texts):
     assert len(found) == len(texts) and {r["doc_id"]: tuple(r)[1:] for r in found} == want
 
 
+def test_repeats_match_brute_force(docs, texts):
+    assert_repeats_match_brute_force(docs, texts)
+
+
+def test_common_lines_match_brute_force(spark):
+    """Lines of several lengths in ever new surroundings, of which some repeat for a few bytes."""
+    rng = random.Random(8)
+    lines = [words(rng, 40)[:n] for n in (40, 67, 97, 130)]
+    texts = []
+    for i in range(240):
+        beside = [words(random.Random(rng.randrange(60)), 12) for _ in range(2)]
+        texts.append((i, beside[0] + lines[i % 4] + beside[1]))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert_repeats_match_brute_force(docs.repartition(2), texts)
+    prepared = repeated_text._phrases(docs.coalesce(1)).groupBy("trigger").count().agg(F.max("count")).first()[0]
+    assert prepared <= repeated_text.CROWD + 10
+
+
 def test_phrases_with_equal_short_hashes_stay_apart(spark):
     """The two texts, made up for the test, share a trigger and their 32-bit xxHash, but no string of 100 bytes."""
     line = "Opening hours are from nine to five, on Sundays from ten to four; ask at the desk for a "
@@ -185,6 +203,31 @@ def test_unlabelled_documents_stay(spark):
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
 
 
+def test_the_prediction_decides_which_documents_stay(spark):
+    """Two made-up languages; a text of both in equal parts is in neither."""
+    rows = [(i, text, lang) for i in range(0, 40, 2) for i, text, lang in ((i, "oro bolo moro", "xa"), (i + 1, "iti siti kiti", "xb"))]
+    docs = spark.createDataFrame([*rows, (90, "oro bolo", None), (91, "iti kiti", None), (92, "?", "xa")], "doc_id long, text string, lang string")
+
+    def kept(**choice):
+        return {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "", **choice).collect()}
+
+    assert kept() == {*range(40), 90, 91}
+    assert kept(languages=["xb"]) == {*range(1, 40, 2), 91}
+
+
+def test_pipeline_from_end_to_end(spark, scratch_dir):
+    rng = random.Random(5)
+    texts = [words(rng, 400) for _ in range(12)]
+    item = words(rng, 40)
+    rows = [*enumerate(texts), (20, texts[3] + " "), (21, texts[4] + " more"), (22, f"{texts[5][:300]} {item} {words(rng, 50)}"), (23, None), (24, "12 !")]
+    spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, scratch_dir)
+    found = {r["doc_id"] for r in packed.select("doc_id").distinct().collect()}
+    # Of equal texts the longest stays; 21 is a near copy of 4.
+    assert found == {*range(12), 20} - {3}
+
+
 def test_edited_items_are_found_and_others_left_alone():
     rng = random.Random(2)
     items = [(i, words(rng, rng.randint(10, 60))) for i in range(60)] + [(60, "too short"), (61, "")]
