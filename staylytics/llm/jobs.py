@@ -64,9 +64,10 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in eight shards of near-equal bytes."""
-    dealt = sharding.shard_by_bytes(_table(spark, root, "documents"), shards=8)
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    """Write all documents to the shared folder in eight shards of near-equal bytes, read them back and list them."""
+    written = sharding.write_shards(_table(spark, root, "documents"), run_folder(spark, "shards"), shards=8)
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    return written.select("doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -5,7 +5,8 @@ their id.  The splitters between shards are found by counting: each round sums
 the exact bytes below a few candidate keys per splitter, in one aggregation
 whose result is as small as the list of candidates, and narrows every
 splitter's interval to the two candidates around its target.  When all
-splitters are within tolerance, rows move to their shard in one exchange.
+splitters are within tolerance, whole documents move to their shard in one
+exchange.
 
 The id in the key lets a splitter cut through a group of equal texts, so copies
 stay together except where a shard boundary falls among them.
@@ -75,26 +76,34 @@ def shard_by_bytes(
     docs: DataFrame, shards: int = 8, id_column: str = "doc_id", text_column: str = "text",
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Deal all documents into shards of near-equal bytes.
+    """Deal all documents, with their texts, into shards of near-equal bytes.
 
     A document's size is the UTF-8 bytes of its text plus one; a null text has
     none.  Repeated rows with one id and text cannot be told apart and share a
     shard; a null id sorts first.  An empty table gives an empty result, and a
-    table with fewer rows than shards leaves shards empty.  Further columns of
-    the input are ignored.
+    table with fewer rows than shards leaves shards empty.
 
-    Returns (doc_id, size, text_crc32, shard, slot); slots count from 0 in each
-    shard without gaps."""
+    Returns the whole rows with (size, shard, slot), which replace columns of
+    these names; slots count from 0 in each shard without gaps."""
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
-    keyed = docs.select(
-        F.col(id_column).alias("doc_id"),
+    key = [
         (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("high"),
         F.coalesce(F.col(id_column).cast("long"), F.lit(-_HALF)).alias("low"),
-    ).checkpoint()
-    splitters = find_splitters(keyed, shards, tolerance)
-    dealt = keyed.withColumn("shard", _bucket(splitters).cast("int"))
-    return numbered(dealt, ["shard"], ["high", "low"], "slot").select(
-        "doc_id", "size", "text_crc32", "shard", "slot")
+    ]
+    keyed = docs.select(*key).checkpoint()
+    shard = _bucket(find_splitters(keyed, shards, tolerance)).cast("int")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("size", "shard", "slot")]).alias("doc"), *key)
+    return numbered(
+        whole.withColumn("shard", shard), ["shard"], ["high", "low"], "slot", counted=keyed.withColumn("shard", shard),
+    ).select("doc.*", "size", "shard", "slot")
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int = 8, **options) -> DataFrame:
+    """Write all documents to ``folder``, each shard as a Parquet folder ``shard=N`` of its own, and read them back.
+
+    Takes the options of ``shard_by_bytes`` and returns its columns."""
+    dealt = shard_by_bytes(docs, shards, **options)
+    dealt.write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(dealt.schema).parquet(folder).select(*dealt.columns)

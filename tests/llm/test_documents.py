@@ -178,6 +178,15 @@ def test_shards_are_even_and_gapless(spark, docs):
     assert sharding.shard_by_bytes(docs).count() == docs.count()
 
 
+def test_shards_hold_whole_documents(spark, docs, scratch_dir):
+    dealt = sharding.write_shards(docs.withColumn("shard", F.lit("old")), f"{scratch_dir}/shards", shards=3)
+    assert dealt.columns == [*docs.columns, "size", "shard", "slot"]
+    assert sorted(map(str, dealt.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    assert all(r["size"] == len((r["text"] or "").encode()) + 1 for r in dealt.collect())
+    assert {f for f in os.listdir(f"{scratch_dir}/shards") if "=" in f} == {"shard=0", "shard=1", "shard=2"}
+    assert sharding.write_shards(docs.limit(0), f"{scratch_dir}/none").count() == 0
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = language_id.train(table.where("doc_id % 4 != 0"))
