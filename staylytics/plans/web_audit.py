@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staylytics.functions import web as W
 from staylytics.functions.time import micros_between
-from staylytics.functions.text import not_blank, to_iso_date
+from staylytics.functions.text import not_blank, texts_digest, to_iso_date
 from staylytics.operators.relational import rule_slice, sized_broadcast
 from staylytics.operators.sequences import consecutive_pairs, gap_sessions
 from staylytics.plans.web import MEDIUM_RULE, SOURCE_RULE
@@ -158,9 +158,12 @@ def late_hit_audit(hits: DataFrame) -> DataFrame:
 def repeated_hit_audit(hits: DataFrame) -> DataFrame:
     """Per daily partition: rows, distinct rows, repeats and repeated groups.
 
-    Rows are compared on every column (NULLs equal) by grouping on all of
-    them; partial aggregation removes repeats inside each task first."""
-    per_row = hits.groupBy(*hits.columns).agg(F.count(F.lit(1)).alias("_c"))
+    Rows are compared on every column (NULLs equal).  The texts of a row are
+    compared by their common digest, so no URL or user agent is shuffled;
+    partial aggregation removes repeats inside each task first."""
+    texts = [name for name, kind in hits.dtypes if kind == "string" and name != "partition_date"]
+    others = [name for name in hits.columns if name not in texts]
+    per_row = hits.groupBy(*others, texts_digest(*texts).alias("_texts")).agg(F.count(F.lit(1)).alias("_c"))
     return per_row.groupBy("partition_date").agg(
         F.sum("_c").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

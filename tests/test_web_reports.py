@@ -127,3 +127,14 @@ def test_latest_before_carries_values_over_empty_hours(spark):
     found = latest_before(table(moments, "k string, m int").select("k", "ts"), table(events, "k string, m int, v string"), "k", "ts", "v")
     got = {(r["k"], r["m"]): r["v"] for r in table(moments, "k string, m int").join(found, ["k", "ts"], "left").collect()}
     assert got == {(k, m): max(((t, v) for q, t, v in events if q == k and t <= m and v), default=(0, None))[1] for k, m in moments}
+
+
+def test_repeated_hits_are_told_apart_without_moving_their_texts(spark):
+    from staylytics.plans.web_audit import repeated_hit_audit
+
+    rows = [("d", 1, "a", "b"), ("d", 1, "a", "b"), ("d", 2, "a", "b"), ("d", 1, "ab", ""), ("d", 1, "", "ab"), ("d", 1, None, "ab"),
+            ("d", 1, None, "ab"), ("d", 1, "ab", None), ("d", 1, "-", "1:b"), ("d", 1, None, "1:b"), (None, None, None, None), (None, None, None, None)]
+    found = repeated_hit_audit(spark.createDataFrame(rows, "partition_date string, hit_time long, url string, referer string"))
+    assert {tuple(r) for r in found.collect()} == {("d", 10, 8, 2, 2), (None, 2, 1, 1, 1)}
+    moved = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("url#" in line for line in moved), moved
