@@ -2,9 +2,8 @@
 
 Both tokenizers read the same text.  Where a token of each ends at the same
 byte, the text is cut; between two cuts lies a group of tokens that stand for
-each other.  The tokenizers' spans give the ends, but count characters: tokens
-that share a character, or that are single bytes of one, all claim the whole
-of it.  Their ends are found by adding up the bytes they decode to.
+each other.  Tokens end where the bytes that they and all tokens before them
+decode to add up to.
 
 Neither tokenizer joins anything across a single space between two words, so
 words are aligned once and remembered, many at a time.
@@ -19,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +28,22 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from staylytics.llm.packing import _byte_of_letter
+from staylytics.llm.packing import TokenBytes, _byte_of_letter
 from staylytics.workspace import run_folder
 
 REMEMBERED_WORDS = 600_000
 WORDS_PER_BATCH = 500_000
-CHARACTERS_AT_ONCE = 200_000
+CHARACTERS_AT_ONCE = 20_000
+# The faster reader of a fails on about a million white space characters in a row.
+FAST_CHARACTERS = 200_000
+
+#: A pair of tokens is one number; this many of its low bits hold the token of b.
+B_BITS = 24
 
 #: A space between two words, where neither tokenizer joins anything.
 BETWEEN_WORDS = re.compile(r"(?<! ) (?=\S)")
+#: A space that is none of these.
+OTHER_SPACE = re.compile(r" (?:\s|\Z)")
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -46,7 +52,9 @@ def words_of(text: str | None) -> list[str]:
     """The parts of a text that both tokenizers read on their own, each without the space before it."""
     if not text:
         return []
-    first, *words = BETWEEN_WORDS.split(f" {text}")
+    text = f" {text}"
+    # Few texts have other spaces, and plain splitting is faster.
+    first, *words = BETWEEN_WORDS.split(text) if OTHER_SPACE.search(text) else text.split(" ")
     return [first[1:], *words] if first else words
 
 
@@ -58,28 +66,19 @@ def _repeat_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _distinct(major: np.ndarray, minor: np.ndarray, weight: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of two columns in order, with the sum of their weights, or how often each occurs."""
-    order = np.lexsort((minor, major))
-    major, minor = major[order], minor[order]
-    first = np.flatnonzero(np.r_[True, (major[1:] != major[:-1]) | (minor[1:] != minor[:-1])][: len(major)])
-    weight = np.ones(len(major), np.int64) if weight is None else weight[order]
-    return major[first], minor[first], np.add.reduceat(weight, first) if len(first) else weight
-
-
-def _spans(offsets: list[tuple[int, int]]) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2)
-
-
-def byte_ends(spans: np.ndarray, lengths: np.ndarray, byte_of: np.ndarray) -> np.ndarray:
-    """Where each token ends, in bytes.
-
-    ``spans`` are (start, end) in characters, ``lengths`` the bytes each token
-    decodes to, ``byte_of`` the byte at which a character starts."""
-    starts, ends = spans[:, 0], spans[:, 1]
-    inside = (starts == ends) | np.r_[starts[1:] < ends[:-1], False]
-    decoded, found = np.cumsum(lengths), byte_of[ends]
-    settled = np.maximum.accumulate(np.where(inside, -1, np.arange(len(ends))))
-    base = np.where(settled >= 0, found[settled] - decoded[settled], 0)
-    return np.where(inside, base + decoded, found)
+    bits = int(minor.max(initial=0)).bit_length()
+    key = major << bits | minor
+    if weight is None:
+        key = np.sort(key)
+    else:
+        order = np.argsort(key)
+        key, weight = key[order], weight[order]
+    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
+    if weight is None:
+        total = np.diff(np.r_[first, len(key)])
+    else:
+        total = np.add.reduceat(weight, first) if len(first) else weight
+    return key[first] >> bits, key[first] & (1 << bits) - 1, total
 
 
 class WordAlignments(dict):
@@ -89,7 +88,7 @@ class WordAlignments(dict):
 
     def __init__(self, byte_level_json: str, sentencepiece_model: bytes):
         super().__init__()
-        self.a = Tokenizer.from_str(byte_level_json)
+        self.a, self.a_fast = Tokenizer.from_str(byte_level_json), TokenBytes(byte_level_json).encoding
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=sentencepiece_model)
         letters = _byte_of_letter()
@@ -111,7 +110,7 @@ class WordAlignments(dict):
 
     def learn(self, words: list[str]) -> None:
         """Align the words not seen yet."""
-        new = [w for w in dict.fromkeys(words) if w not in self]
+        new = dict.fromkeys(filterfalse(self.__contains__, words))
         # White space at the edges of a text could join with that of its neighbours here.
         joined, size, found = [], 0, []
         for word in new:
@@ -138,24 +137,20 @@ class WordAlignments(dict):
     def _align(self, words: list[str]) -> tuple:
         """Counts, groups, number of pairs, pairs and their links of words that are read as one text."""
         text = " " + " ".join(words)
-        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="offset_mapping")
-        a_ids, b_ids = np.array(a.ids), np.array(b["ids"])
-        whole = text.encode()
-        if b"".join([self.a_bytes[i] for i in a.ids]) != whole or b"".join([self.b_bytes[i] for i in b["ids"]]) != whole:
+        fast = len(text) <= FAST_CHARACTERS
+        a = self.a_fast.encode_ordinary(text) if fast else self.a.encode(text, add_special_tokens=False).ids
+        b, whole = self.b.encode(text[1:]), text.encode()
+        if b"".join([self.a_bytes[i] for i in a]) != whole or b"".join([self.b_bytes[i] for i in b]) != whole:
             if len(words) == 1:
                 return np.full((1, 4), -1), [""], np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
             half = len(words) // 2
             left, right = self._align(words[:half]), self._align(words[half:])
             return tuple(x + y if isinstance(x, list) else np.concatenate([x, y]) for x, y in zip(left, right))
 
-        letters = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        byte_of = np.r_[0, np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))]
-        b_spans = _spans(b["offsets"]) + 1
-        b_spans[0, 0] = 0
-        a_ends = byte_ends(_spans(a.offsets), self.a_lengths[a_ids], byte_of)
-        b_ends = byte_ends(b_spans, self.b_lengths[b_ids], byte_of)
+        a_ids, b_ids = np.array(a), np.array(b)
+        a_ends, b_ends = np.cumsum(self.a_lengths[a_ids]), np.cumsum(self.b_lengths[b_ids])
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        word_ends = byte_of[np.cumsum([len(w) + 1 for w in words])]
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
         word_of_group = np.searchsorted(word_ends, cuts)
         a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
 
@@ -182,7 +177,7 @@ class WordAlignments(dict):
         first_b = np.cumsum(partners) - partners
         each = np.repeat(np.arange(len(a)), partners[group_a])
         other = _repeat_ranges(first_b[group_a], partners[group_a])
-        word, pair, links = _distinct(word_of_group[group_a[each]], a[each] << 32 | b[other], times_a[each] * times_b[other])
+        word, pair, links = _distinct(word_of_group[group_a[each]], a[each] << B_BITS | b[other], times_a[each] * times_b[other])
         return np.bincount(word, minlength=words), pair, links
 
 
@@ -199,14 +194,17 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 def _batch(known: WordAlignments, name: str, ids: list, texts: list[list[str]]) -> list[pa.RecordBatch]:
     """One row per document, its pairs as places in the list of the batch, and one row with that list."""
-    known.learn([w for words in texts for w in words])
-    word = np.fromiter((known[w] for words in texts for w in words), np.int64)
-    doc = np.repeat(np.arange(len(texts)), [len(words) for words in texts])
+    every = list(chain.from_iterable(texts))
+    known.learn(every)
+    places = list(map(known.__getitem__, every))
+    word, ends = np.array(places, np.int64), np.cumsum([len(words) for words in texts])
+    doc = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
     counts = np.stack([np.bincount(doc, known.counts[word, i], len(texts)) for i in range(4)], axis=1).astype(np.int64)
     altered = np.bincount(doc, known.counts[word, 0] < 0, len(texts)) > 0
     counts[altered] = 0
-    hashes = ["" if not words or gone else hashlib.sha256("".join([known.groups[known[w]] for w in words])[:-1].encode()).hexdigest()
-              for words, gone in zip(texts, altered)]
+    hashes = ["" if not words or gone else
+              hashlib.sha256("".join(map(known.groups.__getitem__, places[end - len(words) : end]))[:-1].encode()).hexdigest()
+              for words, gone, end in zip(texts, altered, ends.tolist())]
 
     doc, word, times = _distinct(doc[~altered[doc]], word[~altered[doc]])
     here = np.flatnonzero(np.bincount(word))
@@ -284,7 +282,7 @@ def align(docs: DataFrame, byte_level_json: str, sentencepiece_model: bytes, id_
     asked = found.where("pair IS NOT NULL").select("batch", F.posexplode(F.arrays_zip("pair", "docs")).alias("place", "_p")).select(
         "batch", "place", "_p.pair", "_p.docs")
     counts = asked.groupBy("pair").agg(F.sum("docs").alias("count"))
-    a_token = F.shiftright("pair", 32)
+    a_token = F.shiftright("pair", B_BITS)
     # At most one row for each id of the vocabulary.
     highest = counts.groupBy(a_token.alias("a")).agg(F.max("count").alias("highest"))
     judged = counts.join(F.broadcast(highest), a_token == F.col("a")).select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))

@@ -99,6 +99,15 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, tools):
     assert aligned(spark, []) == []
 
 
+def test_very_long_white_space(tools, known):
+    text = "a" + "\n" * 1_200_000 + "b"
+    words = token_alignment.words_of(text)
+    known.learn(words)
+    a, b = tools
+    found = sum(known.counts[known[w]] for w in words).tolist()
+    assert found[:2] == [len(a.encode(" " + text, add_special_tokens=False).ids), len(b.encode(text))]
+
+
 @settings(max_examples=150, deadline=None)
 @given(text=st.text(st.sampled_from(" \n\t ab1.,é龘👍▁'<>"), min_size=1, max_size=40))
 def test_words_align_as_in_their_text(tools, known, text):
