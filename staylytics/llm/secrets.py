Secret scan query: spend less work on each text and token

Symptom: The secret scan took 623 CPU seconds a GB over 0.51 GB of documents, most of it in Python.
Evidence: Profiling showed three causes: the pattern for assigned names was tried at every letter of every text, the table of all remembered tokens was turned into an array again for each batch, and the search for training excerpts took 43 s of JVM CPU time.
Fix: Match assigned names only in texts that hold one of the words, look at the first letter before trying all names, and remember a token's shape and name as one number, so no table is rebuilt. The spans found stay the same.
Effect: at 0.6 GB of input CPU 662 -> 462 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5350 -> 3175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 100 -> 56 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 347 -> 296 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,7 +26,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
+# Every name begins with one of four letters; looking at that letter first passes over most places in a text.
+ASSIGNED = re.compile(r"""(?=[psta])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
+IN_NAMES = ["password", "passwd", "secret", "token", "key"]
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_KEY = re.compile(r"[0-9a-f]{24,}")
 PATTERN_KINDS = ["assign", "access", "hex"]
@@ -49,7 +51,10 @@ REMEMBERED_TOKENS = 500_000
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of everything the patterns find, in order."""
-    found = [(m.start(), m.end(), "assign") for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 6]
+    # Most texts hold none of the names, and looking for plain words is far cheaper than matching the pattern.
+    found, lower = [], text.lower()
+    if any(name in lower for name in IN_NAMES):
+        found += [(m.start(), m.end(), "assign") for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), m.end(), "access") for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in HEX_KEY.finditer(text)]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
@@ -58,7 +63,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 def shape(token: str) -> int:
     """What a token looks like: kinds of characters, length, and how often letters and digits take turns."""
     if len(token) == 1:
-        return crc32(token.encode()) % 64
+        return crc32(token.encode()) % MARKS
     core, kinds, turns = token.strip(".-_/+"), 0, 0
     rest = core[1:]
     kinds += (core.upper() != core) + 2 * (rest.lower() != rest) + 8 * (not core.isascii())
@@ -66,10 +71,11 @@ def shape(token: str) -> int:
         changes = len(TURN.findall(core))
         kinds += 4 * (changes > 0 or core[:1].isdigit()) + 16 * bool(SIGN.search(core)) + 32 * ("." in core)
         turns = min(changes, 7)
-    return 64 + (kinds * 8 + turns) * 8 + min(len(core) // 4, 7)
+    return MARKS + (kinds * 8 + turns) * 8 + min(len(core) // 4, 7)
 
 
-SHAPES = 64 + 64 * 8 * 8
+MARKS = 64
+SHAPES = MARKS + 64 * 8 * 8
 
 
 def name_of(token: str) -> int:
@@ -95,9 +101,9 @@ class Field:
 
     def scores(self, shapes: np.ndarray, names: np.ndarray, text: np.ndarray) -> np.ndarray:
         """Scores of all tokens; ``names`` has three zeros before and one after the tokens."""
-        out = self.own[shapes] + self.text[text]
+        out = self.own.take(shapes, axis=0) + self.text.take(text, axis=0)
         for weights, offset in zip(self.around, self.OFFSETS):
-            out += weights[names[3 + offset : 3 + offset + len(shapes)]]
+            out += weights.take(names[3 + offset : 3 + offset + len(shapes)], axis=0)
         return out
 
     def certainly_outside(self, scores: np.ndarray) -> np.ndarray:
@@ -220,37 +226,35 @@ def _expected(scores: np.ndarray, after: np.ndarray, mask: np.ndarray) -> tuple[
 
 
 class Tagger(dict):
-    """Finds secrets with a field; remembers shape and name of every token seen, by index."""
+    """Finds secrets with a field; remembers every token seen as one number, its shape times BUCKETS plus its name."""
 
     def __init__(self, field: Field):
         super().__init__()
         self.field = field
-        self.features: list[tuple[int, int, bool]] = [(0, 0, False)]
 
     def __missing__(self, token: str) -> int:
-        self.features.append((shape(token), name_of(token), len(token) == 1))
-        self[token] = len(self.features) - 1
-        return self[token]
+        self[token] = feature = shape(token) * BUCKETS + name_of(token)
+        return feature
 
     def spans(self, texts: list[str]) -> list[list[tuple[int, int]]]:
         """(start, end) of the secrets the field finds in each text."""
         if len(self) > REMEMBERED_TOKENS:
             self.clear()
-            del self.features[1:]
-        # Three empty places before each text keep its neighbours apart.
+        # Three empty places before each text keep its neighbours apart; no token has the name 0.
         found, lengths = [], []
         for text in texts:
             tokens = TOKEN.findall(text)
             found += [0, 0, 0]
             found += map(self.__getitem__, tokens)
             lengths.append(len(tokens))
-        shapes, names, marks = np.array(self.features)[np.array(found, np.int64)].T if found else np.zeros((3, 0), np.int64)
+        shapes, names = np.divmod(np.array(found, np.int64), BUCKETS)
+        marks = (names > 0) & (shapes < MARKS)
         ends = np.cumsum(np.array(lengths, np.int64) + 3)
         starts = ends - lengths
         marked = np.r_[0, np.cumsum(marks)]
         kinds = [text_feature(n, marked[end] - marked[start]) for n, start, end in zip(lengths, starts, ends)]
         scores = self.field.scores(shapes, np.r_[0, 0, 0, names, 0], np.repeat(kinds, np.array(lengths, np.int64) + 3).astype(np.int64))
-        maybe = ~self.field.certainly_outside(scores) & (np.array(found) > 0)
+        maybe = ~self.field.certainly_outside(scores) & (names > 0)
         edges = np.flatnonzero(np.diff(np.r_[False, maybe, False]))
         out: list[list[tuple[int, int]]] = [[] for _ in texts]
         tagged: dict[int, list[tuple[int, int]]] = {}
@@ -277,7 +281,7 @@ def excerpts(docs: DataFrame, text_column: str = "text", most: int = EXCERPTS) -
     Which texts serve depends on their contents alone, so every run learns the same."""
     text = F.col(text_column)
     order = F.xxhash64(text)
-    names = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{16}"
+    names = r"(?i)(?=[psta])(?:(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{16})"
     found, anywhere = F.regexp_instr(text, F.lit(names)), F.pmod(order, F.length(text)) + 1
     out = []
     for place in (F.when(found > 0, F.greatest(found - F.lit(EXCERPT_LENGTH // 2), F.lit(1))), anywhere):

@@ -31,6 +31,28 @@ def test_patterns_find_what_plain_matching_finds(text):
     assert secrets.pattern_spans(text) == plain_spans(text)
 
 
+def test_names_are_matched_only_in_texts_that_hold_one(monkeypatch):
+    read = []
+
+    class Recorded:
+        def finditer(self, text):
+            read.append(text)
+            return re.finditer(ASSIGNED, text, re.A | re.I)
+
+    monkeypatch.setattr(secrets, "ASSIGNED", Recorded())
+    # Made-up values; the second text has a Kelvin sign and the third a long s, which the names don't match.
+    texts = ["İ API_KEY: abc123xyz", "api_\u212aey=abc123xyz", "\u017fecret=abc123xyz", "rooms: 12, price = 80", ""]
+    assert [secrets.pattern_spans(t) for t in texts] == [[(2, 20, "assign")], [], [], [], []]
+    assert read == texts[:2]
+
+
+def test_remembered_tokens_keep_their_shape_and_name():
+    tagger = secrets.Tagger(None)
+    for token in ("a", ";", "é", "...", "Room", "x7Gq-19", "price/night"):
+        assert divmod(tagger[token], secrets.BUCKETS) == (secrets.shape(token), secrets.name_of(token))
+        assert (secrets.shape(token) < secrets.MARKS) == (len(token) == 1) and secrets.name_of(token) > 0
+
+
 @pytest.fixture(scope="module")
 def split(spark, data_dir):
     """A field learned from three quarters of the documents, and the texts of the others."""
