cookie_gap_sessions: find session starts by time bucket and shuffle the hits once

Symptom: The query shuffled 216 MB and read 254 MB for 1.19 million hits, a table of 0.05 GB.
Evidence: The plan had 14 exchanges and 4 sort-merge joins; nearly every hit went through several of them, because each distinct instant was ordered within its bucket and then joined back to the hits.
Fix: Hits of one cookie in a bucket as long as the gap always share a session, so only the first and last instant of each bucket are compared, and the hits are joined to the result by cookie and bucket. A busy cookie is still spread over many tasks.
Effect: at 1 GB of input CPU 581 -> 332 s, shuffle 2.50 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.27 GB, longest task 7 -> 15 s, peak JVM execution memory of a task 352 -> 218 MB; at 6 GB of input CPU 2104 -> 876 s, shuffle 15.97 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 1.61 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 453 -> 436 MB; with hot keys, at 1 GB of input CPU 535 -> 309 s, shuffle 2.50 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.27 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 352 -> 218 MB.

@@ -6,7 +6,7 @@ operators first reduce rows to distinct instants, then order only inside
 (key, time bucket) groups, whose size is bounded by how many distinct
 instants fit in one bucket, and carry state between buckets with a window
 over one row per (key, bucket), whose count is bounded by the time span,
-not by the data volume.
+not by the data volume.  Sessions by gap need no order inside a bucket.
 """
 
 from __future__ import annotations
@@ -30,25 +30,20 @@ def micros(ts: Column | str) -> Column:
 def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     """Add ``_session_start`` (microseconds) to every row: rows of one key
     ordered by time start a new session when more than ``gap_seconds`` after
-    the key's previous row; rows at the same instant share a session."""
+    the key's previous row; rows at the same instant share a session.  Rows
+    without a key or time are left out.
+
+    Rows in one bucket as long as the gap always share a session, so only the
+    first and last instant of each bucket are compared."""
     gap = gap_seconds * 1_000_000
-    inst = df.select(key, micros(ts).alias("_t")).where(F.col("_t").isNotNull()).distinct() \
-        .withColumn("_b", F.floor(F.col("_t") / F.lit(gap)).cast("long"))
-    in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
-    prev = inst.withColumn("_prev", F.lag("_t").over(in_bucket))
-    bucket_max = inst.groupBy(key, "_b").agg(F.max("_t").alias("_pmax")) \
-        .withColumn("_b", F.col("_b") + 1)
-    withp = prev.join(bucket_max, [key, "_b"], "left")
-    pred = F.coalesce("_prev", "_pmax")
-    starts = withp.withColumn("_start", pred.isNull() | ((F.col("_t") - pred) > gap))
-    last_start = starts.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col("_t"))).alias("_ls"))
-    by_bucket = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_start.withColumn("_carry", F.max("_ls").over(by_bucket)).select(key, "_b", "_carry")
-    cum = Window.partitionBy(key, "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    labelled = starts.withColumn("_in", F.max(F.when(F.col("_start"), F.col("_t"))).over(cum)) \
-        .join(carry, [key, "_b"], "left") \
-        .select(key, "_t", F.coalesce("_in", "_carry").alias("_session_start"))
-    return df.withColumn("_t", micros(ts)).join(labelled, [key, "_t"], "inner").drop("_t")
+    rows = df.withColumn("_t", micros(ts)).withColumn("_b", F.col("_t") - F.pmod("_t", F.lit(gap)))
+    buckets = rows.groupBy(key, "_b").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    by_bucket = Window.partitionBy(key).orderBy("_b")
+    pause = F.col("_first") - F.lag("_last").over(by_bucket)
+    starts = buckets.withColumn("_start", F.when(pause.isNull() | (pause > gap), F.col("_first")))
+    so_far = by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    labelled = starts.select(key, "_b", F.max("_start").over(so_far).alias("_session_start"))
+    return rows.join(labelled, [key, "_b"], "inner").drop("_t", "_b")
 
 
 def consecutive_pairs(df: DataFrame, keys: Sequence[str], ts: str, value: str, bucket_seconds: int = 3600) -> DataFrame:

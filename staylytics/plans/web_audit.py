@@ -130,8 +130,8 @@ def cookie_gap_sessions(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     """Sessions rebuilt per cookie by an inactivity gap, across partitions.
 
     A hit more than ``gap_seconds`` after the cookie's previous hit starts a
-    new session; repeated rows share an instant and never split one.  The
-    ordering runs per (cookie, gap-sized time bucket), so a hot cookie is
+    new session; repeated rows share an instant and never split one.  Hits
+    are dealt out by cookie and gap-sized time bucket, so a hot cookie is
     spread over many tasks."""
     labelled = gap_sessions(hits.where(F.col("cookie").isNotNull()).select("cookie", "hit_time", "session_id"),
                             "cookie", "hit_time", gap_seconds)

@@ -45,3 +45,14 @@ def test_audience_reads_one_snapshot_date(spark, sf001):
 def test_booking_requests_stay_in_the_jvm(spark, sf001):
     text = plan_text(bookings.booking_replay_requests(spark, sf001))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_cookie_sessions_shuffle_their_hits_once(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        nodes = [line for line in plan_text(web.cookie_gap_sessions(spark, sf001)).splitlines() if line.startswith("(")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One scan for the hits, one for the first and last instant of each cookie's time buckets.
+    assert sum("Scan parquet" in node for node in nodes) == 2
+    assert sum("Exchange" in node for node in nodes) == 6

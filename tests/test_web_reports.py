@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylytics.jobs import web as J
-from staylytics.operators.sequences import latest_before
+from staylytics.operators.sequences import gap_sessions, latest_before
 from tests.oracle import assert_same
 
 CASES = [
@@ -108,6 +108,19 @@ def test_sequences_match_plain_windows_on_odd_rows(spark, data_dir):
     assert sorted(map(tuple, got_t.collect()), key=str) == sorted(map(tuple, plain_t.select(*got_t.columns).collect()), key=str)
 
 
+def test_gap_sessions_of_odd_rows(spark):
+    # Seconds since 1970 of each row, with the second at which its session starts; 1800 seconds apart is no gap yet.
+    sessions = [("a", [-3601]), ("a", [-1800, -1, 0, 0, 1799, 3599, 5399]), ("a", [7200, 9000, 10_800]), ("a", [12_601]), ("a", [999_999]),
+                ("b", [1799, 1800]), ("", [5, 5])]
+    want = [(key, second, seconds[0] * 1_000_000) for key, seconds in sessions for second in seconds]
+    rows = [(key, second) for key, second, _ in want] + [(None, 5), ("a", None), (None, None)]
+    df = spark.createDataFrame(rows, "key string, second long").withColumn("ts", F.timestamp_seconds("second").cast("timestamp_ntz"))
+    got = gap_sessions(df, "key", "ts", 1800)
+    assert got.columns == ["key", "second", "ts", "_session_start"]
+    assert Counter(map(tuple, got.drop("ts").collect())) == Counter(want)
+    assert gap_sessions(df.where("false"), "key", "ts", 1800).count() == 0
+
+
 def test_written_reports_read_back_as_reported(spark, sf0001):
     written = Counter(map(tuple, J.web_traffic_report_write(spark, sf0001).collect()))
     reports = J.P.tag_grains(J.web_traffic_report(spark, sf0001), J.web_traffic_report_by_hotel(spark, sf0001))
